@@ -86,3 +86,12 @@ def summary_attendance_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 def summary_attendance_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student and class: kitchen counts over the latest 31 days."""
     return summaries.attendance_recent(Reports(spark, tables_dir).attendance)
+
+
+def student_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student and class: names, contracts, attendance and money, built
+    in one plan without publishing (see refresh.build_student_overview)."""
+    r = Reports(spark, tables_dir)
+    return summaries.student_overview(
+        r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables
+    )

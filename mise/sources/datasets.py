@@ -16,6 +16,7 @@ owner's retention policy.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 from collections.abc import Sequence
@@ -31,7 +32,9 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where datasets are published: the argument, else the session setting
     spark.mise.outputDir, else a folder inside spark.checkpoint.dir (the
-    shared folder the cluster names for durable intermediate data)."""
+    shared folder the cluster names for durable intermediate data). Only a
+    local-mode session without either falls back to a private temporary
+    folder."""
     if output_dir:
         return output_dir.rstrip("/")
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -40,6 +43,11 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/") + "/mise-published"
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder; use a private one.
+        folder = tempfile.mkdtemp(prefix="mise-published-")
+        spark.conf.set(OUTPUT_DIR_CONF, folder)
+        return folder
     raise ValueError(
         "no output folder: pass output_dir, or set spark.mise.outputDir or spark.checkpoint.dir"
     )
