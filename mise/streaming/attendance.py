@@ -1,0 +1,134 @@
+"""Keeping the kitchen attendance summary current as attendance pages land.
+
+The summary depends on the latest lesson date anywhere (the anchor of the
+31-day window), which a late page can move, changing groups the page does
+not touch. So the job keeps a compact state instead of the summary itself:
+per (student-class, lesson date), the kitchen counts of each status and of
+presences, plus the latest lesson date seen per batch. Each batch adds its
+counts as a new `batch=<id>` partition; the summary is then re-derived from
+the state with the current anchor and published as a new version. The
+state has one row per student-class and lesson day, far fewer than the
+attendance rows, and the result equals the summary computed once over all
+rows seen.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mise import schemas
+from mise.operators import count_where
+from mise.plans import datasets
+from mise.plans.datasets import ATTENDANCE_STATUSES, PRESENT, RECENT_DAYS
+from mise.sources import fs, pages
+from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
+from mise.streaming.common import earlier_batches, landed_stream, run_available, write_batch_partition
+
+KEYS = ["Unidade", "CodigoAluno", "NomeTurma"]
+SUMMARY = "summary"
+SEED_BATCH = -1
+
+
+def daily_counts(attendance_ds: DataFrame) -> DataFrame:
+    """Kitchen counts per (student-class, lesson date), a null date included."""
+    rows = datasets.kitchen_rows(attendance_ds)
+    return rows.groupBy(*KEYS, "DataAula").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[count_where(F.col("Presente") == s).alias(f"n_{s}") for s in ATTENDANCE_STATUSES],
+        count_where(F.col("Presente").contains(PRESENT)).alias("n_present_like"),
+    )
+
+
+def summary_from_state(daily: DataFrame, anchor) -> DataFrame:
+    """frequencia_sum from the daily counts and the anchor date."""
+    recent = F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)
+    recent_names = dict(zip(ATTENDANCE_STATUSES, schemas.ATTENDANCE_30D_COLUMNS))
+    agg = daily.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("n_present_like") > 0, F.col("DataAula"))).alias("UltimaPresenca"),
+        F.sum("n_present_like").alias("_present"),
+        *[F.sum(f"n_{s}").alias(s) for s in ATTENDANCE_STATUSES],
+        F.sum(F.when(recent, F.col("n_rows")).otherwise(0)).alias("_n_recent"),
+        *[F.sum(F.when(recent, F.col(f"n_{s}")).otherwise(0)).alias(recent_names[s])
+          for s in ATTENDANCE_STATUSES],
+    )
+    has_recent = F.col("_n_recent") > 0
+    return agg.select(
+        *KEYS, "UltimaPresenca",
+        F.when(F.col("_present") > 0, anchor).alias("UltimaFreqLancada"),
+        *[F.col(s).cast("bigint").alias(s) for s in ATTENDANCE_STATUSES],
+        *[F.when(has_recent, F.col(c)).cast("bigint").alias(c) for c in schemas.ATTENDANCE_30D_COLUMNS],
+    )
+
+
+def state_path(root: str) -> str:
+    return f"{root}/daily"
+
+
+def anchor_path(root: str) -> str:
+    return f"{root}/anchor"
+
+
+def applied_path(root: str) -> str:
+    return f"{root}/applied"
+
+
+def _add_to_state(spark: SparkSession, attendance_ds: DataFrame, root: str, batch_id: int) -> None:
+    write_batch_partition(daily_counts(attendance_ds), state_path(root), batch_id)
+    write_batch_partition(
+        attendance_ds.agg(F.max("DataAula").alias("latest")), anchor_path(root), batch_id
+    )
+
+
+def _publish_summary(spark: SparkSession, root: str, batch_id: int) -> None:
+    daily = spark.read.parquet(state_path(root)).where(F.col("batch") <= batch_id)
+    anchor = spark.read.parquet(anchor_path(root)).where(F.col("batch") <= batch_id).agg(
+        F.max("latest")
+    ).scalar()
+    folder = stage_parquet(summary_from_state(daily, anchor), root, SUMMARY, f"batch-{batch_id:010d}")
+    publish(spark, root, SUMMARY, folder)
+
+
+def seed(spark: SparkSession, attendance_report: DataFrame, branches: DataFrame, root: str) -> None:
+    """Start the state from the attendance report table (once)."""
+    if fs.exists(spark, f"{state_path(root)}/batch={SEED_BATCH}") and fs.exists(
+        spark, f"{anchor_path(root)}/batch={SEED_BATCH}"
+    ):
+        return
+    _add_to_state(spark, datasets.attendance(attendance_report, branches), root, SEED_BATCH)
+    _publish_summary(spark, root, SEED_BATCH)
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, branches: DataFrame, root: str, batch_id: int) -> None:
+    batch = batch.where(F.col("report") == "attendance").persist()
+    try:
+        deliveries = pages.first_valid_deliveries(batch)
+        seen = earlier_batches(spark, applied_path(root), batch_id)
+        if seen is not None:
+            deliveries = deliveries.join(seen.select("page_file"), "page_file", "left_anti")
+        deliveries = deliveries.persist()
+        rows = pages.named_rows(pages.bind_rows(deliveries), "attendance")
+        _add_to_state(spark, datasets.attendance(rows, branches), root, batch_id)
+        write_batch_partition(deliveries.select("page_file"), applied_path(root), batch_id)
+        _publish_summary(spark, root, batch_id)
+        deliveries.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def summarise_landed_attendance(spark: SparkSession, source_dir: str, attendance_report: DataFrame,
+                                branches: DataFrame, root: str, checkpoint: str,
+                                max_files_per_trigger: int = 1):
+    """Fold every attendance page available in source_dir into the summary,
+    starting from the attendance report table and resuming from checkpoint."""
+    seed(spark, attendance_report, branches, root)
+    stream = landed_stream(spark, source_dir, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(spark, df, branches, root, i))
+    return run_available(writer, checkpoint)
+
+
+def read_summary(spark: SparkSession, root: str) -> DataFrame:
+    folder = current_folder(spark, root, SUMMARY)
+    if folder is None:
+        raise FileNotFoundError(f"no attendance summary under {root}")
+    return spark.read.parquet(folder_path(root, SUMMARY, folder))

@@ -1,0 +1,70 @@
+"""Applying landed ledger or enrolment pages to their table, batch by batch.
+
+The table is kept as published versions (see mise.sources.datasets). Each
+micro-batch takes the current version, merges the batch's new rows with the
+latest-wins upsert (idempotent, so a replayed batch gives the same table),
+and publishes the result as the next version. Page files applied by an
+earlier batch are skipped, so a re-delivered file changes nothing.
+
+Every batch rewrites the whole table; this suits tables that are small
+next to the attendance history. A table too large for that would be
+partitioned by branch and only the branches a batch touches rewritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mise.operators.upsert import upsert_latest
+from mise.sources import pages
+from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
+from mise.streaming.common import earlier_batches, landed_stream, run_available, write_batch_partition
+
+TABLE = "table"
+
+
+def applied_path(root: str) -> str:
+    return f"{root}/applied"
+
+
+def current_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+    folder = current_folder(spark, root, TABLE)
+    if folder is None:
+        return base
+    return spark.read.parquet(folder_path(root, TABLE, folder))
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, root: str,
+                report: str, key: str, batch_id: int) -> None:
+    batch = batch.where(F.col("report") == report).persist()
+    try:
+        deliveries = pages.first_valid_deliveries(batch)
+        seen = earlier_batches(spark, applied_path(root), batch_id)
+        if seen is not None:
+            deliveries = deliveries.join(seen.select("page_file"), "page_file", "left_anti")
+        deliveries = deliveries.persist()
+        candidates = pages.named_rows(pages.bind_rows(deliveries), report)
+        merged = upsert_latest(current_table(spark, root, base), candidates, key)
+        folder = stage_parquet(merged, root, TABLE, f"batch-{batch_id:010d}")
+        write_batch_partition(deliveries.select("page_file"), applied_path(root), batch_id)
+        publish(spark, root, TABLE, folder)
+        deliveries.unpersist()
+    finally:
+        batch.unpersist()
+
+
+def upsert_landed_pages(spark: SparkSession, source_dir: str, base: DataFrame, root: str,
+                        checkpoint: str, report: str, key: str, max_files_per_trigger: int = 1):
+    """Apply every landed page of `report` available in source_dir to the
+    table (starting from `base`), resuming from checkpoint."""
+    stream = landed_stream(spark, source_dir, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(
+        lambda df, i: apply_batch(spark, df, base, root, report, key, i)
+    )
+    return run_available(writer, checkpoint)
+
+
+def read_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+    """The table as of the last applied batch."""
+    return current_table(spark, root, base)
