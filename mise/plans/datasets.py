@@ -173,7 +173,7 @@ def kitchen_rows(attendance_ds: DataFrame) -> DataFrame:
     )
 
 
-def attendance_summary(attendance_ds: DataFrame) -> DataFrame:
+def attendance_summary(attendance_ds: DataFrame, anchor: Column | None = None) -> DataFrame:
     """frequencia_sum: per student and class, kitchen attendance totals, the
     last 31 days and the last presence.
 
@@ -181,9 +181,9 @@ def attendance_summary(attendance_ds: DataFrame) -> DataFrame:
     outer joins. The anchor A (latest lesson anywhere) is a scalar subquery.
     The recent counts are null, not 0, for a student-class without a recent
     kitchen row; the last presence and the anchor are null for one never
-    present.
+    present. `anchor` overrides A (used when summarising part of the data).
     """
-    anchor = latest_lesson(attendance_ds)
+    anchor = latest_lesson(attendance_ds) if anchor is None else anchor
     rows = kitchen_rows(attendance_ds).select(
         "Unidade", "CodigoAluno", "NomeTurma", "DataAula", "Presente",
         (F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)).alias("_recent"),

@@ -21,12 +21,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from mise import schemas
 from mise.plans import datasets, summaries
 from mise.sources import fs
 from mise.sources.datasets import (
+    current_folder,
     folder_path,
     output_root,
     publish,
@@ -230,3 +232,84 @@ def build_student_overview(spark: SparkSession, tables_dir: str, output_dir: str
     return publish_one(spark, tables_dir, "resumo_alunos_turma", output_dir)
 
 
+
+
+# Upper bound on branches refreshed by one subset run (they are listed on the driver).
+MAX_SUBSET_BRANCHES = 10_000
+
+
+def refresh_branch_subset(
+    spark: SparkSession,
+    tables_dir: str,
+    branch_codes: Sequence[int] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the eight datasets for some branches only.
+
+    Report tables are read for the chosen branches alone (the branch filter
+    reaches the Parquet scan). The rows of other branches are taken
+    unchanged from each dataset's current published version. Table-wide
+    anchors (latest lesson, latest overdue date) are still computed over all
+    branches, so the refreshed rows equal those of a full refresh. By
+    default the chosen branches are those with landed pages. Everything is
+    staged before anything is published, as in a full refresh. Returns one
+    row per dataset with its row and column counts.
+    """
+    t = Tables(spark, tables_dir)
+    if branch_codes is None:
+        found = t.landed_pages.select("branch_code").distinct().limit(MAX_SUBSET_BRANCHES + 1).collect()
+        branch_codes = [r[0] for r in found]
+    codes = sorted(set(branch_codes))
+    if len(codes) > MAX_SUBSET_BRANCHES:
+        raise ValueError("too many branches for a subset refresh; run refresh_reports")
+    labels = [r[0] for r in t.branches.where(F.col("branch_code").isin(codes)).select("branch_label").collect()]
+    root = output_root(spark, output_dir)
+    version = fs.fingerprint(
+        spark, t.paths(*INPUT_TABLES), salt=f"{LOGIC_VERSION}:subset:{','.join(map(str, codes))}"
+    )
+
+    def only(df: DataFrame) -> DataFrame:
+        return df.where(F.col("branch_code").isin(codes))
+
+    anchor = datasets.latest_lesson(datasets.attendance(t.attendance_report, t.branches))
+    cutoff = summaries.latest_due(datasets.debts(t.debt_report, t.branches))
+    staged: dict[str, str] = {}
+
+    def stage(name: str, fresh: DataFrame) -> None:
+        merged = fresh.select(*schemas.DATASETS[name])
+        previous = current_folder(spark, root, name)
+        if previous is not None:
+            kept = spark.read.parquet(folder_path(root, name, previous)).where(
+                ~F.coalesce(F.col("Unidade").isin(labels), F.lit(False))
+            )
+            merged = kept.select(*schemas.DATASETS[name]).unionByName(merged)
+        staged[name] = stage_parquet(merged, root, name, version)
+
+    def fresh_rows(name: str) -> DataFrame:
+        rows = spark.read.parquet(folder_path(root, name, staged[name]))
+        return rows.where(F.col("Unidade").isin(labels))
+
+    stage("cobranca", datasets.payments(only(t.payment_ledger), only(t.payment_detail), t.branches))
+    stage("dividas", datasets.debts(only(t.debt_report), t.branches))
+    stage("cobros", datasets.receivables(only(t.receivable_report), t.branches))
+    stage("det_alunos_curso", datasets.enrolments(only(t.enrolment_report), t.branches))
+    stage("matr_baixas_ativos", datasets.enrolment_flow(fresh_rows("det_alunos_curso")))
+    stage("acad_frequencia", datasets.attendance(only(t.attendance_report), t.branches))
+    stage("frequencia_sum", datasets.attendance_summary(fresh_rows("acad_frequencia"), anchor))
+    stage("resumo_alunos_turma", summaries.student_overview(
+        fresh_rows("det_alunos_curso"), fresh_rows("frequencia_sum"), fresh_rows("cobranca"),
+        fresh_rows("dividas"), fresh_rows("cobros"), cutoff,
+    ))
+    exports = {
+        name: stage_csv(spark.read.parquet(folder_path(root, name, folder)), root, name, version,
+                        drop=schemas.EXPORT_DROPS.get(name, ()))
+        for name, folder in staged.items()
+    }
+    for name, folder in staged.items():
+        publish(spark, root, name, folder)
+        publish(spark, root, name, exports[name], export=True)
+    rows = [
+        (name, spark.read.parquet(folder_path(root, name, folder)).count(), len(schemas.DATASETS[name]))
+        for name, folder in staged.items()
+    ]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)

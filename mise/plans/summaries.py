@@ -7,7 +7,7 @@ gets no row at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise import schemas
@@ -64,15 +64,20 @@ def overdue(debts_ds: DataFrame) -> DataFrame:
     )
 
 
-def upcoming(receivables_ds: DataFrame, debts_ds: DataFrame) -> DataFrame:
+def latest_due(debts_ds: DataFrame) -> Column:
+    """Latest due date of all debts, as a scalar subquery."""
+    return debts_ds.agg(F.max("DataVencimento")).scalar()
+
+
+def upcoming(receivables_ds: DataFrame, debts_ds: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """What each student still has to pay after the latest overdue date.
 
     The cut-off K is the latest due date of all debts (a scalar subquery over
     every branch); only charges due strictly after it count, and with no
     dated debt nothing does. The typical instalment is the most frequent
-    amount, the smallest among ties.
+    amount, the smallest among ties. `cutoff` overrides K.
     """
-    cutoff = debts_ds.agg(F.max("DataVencimento")).scalar()
+    cutoff = latest_due(debts_ds) if cutoff is None else cutoff
     rows = _keys_present(receivables_ds.where(F.col("DataVencimento") > cutoff), STUDENT).select(
         *STUDENT, "DataVencimento",
         parse_money_strict("Saldo", "receivable Saldo").alias("_amount"),
@@ -129,6 +134,7 @@ def student_overview(
     payments_ds: DataFrame,
     debts_ds: DataFrame,
     receivables_ds: DataFrame,
+    cutoff: Column | None = None,
 ) -> DataFrame:
     """resumo_alunos_turma: per student, every name spelling times every
     class, with contracts, attendance and money.
@@ -143,7 +149,7 @@ def student_overview(
         active_contracts(enrolments_ds),
         paid(payments_ds),
         overdue(debts_ds),
-        upcoming(receivables_ds, debts_ds),
+        upcoming(receivables_ds, debts_ds, cutoff),
     ]
     stacked = parts[0]
     for p in parts[1:]:

@@ -79,3 +79,31 @@ def test_csv_export_quotes_and_round_trips(spark, out_dir):
     run = refresh.RefreshRun(spark, folder, out_dir)
     names = {r["Nome"] for r in run.read_export("det_alunos_curso").collect()}
     assert 'Ana, "A"\nSilva' in names
+
+
+def test_branch_subset_refresh_keeps_other_branches(spark, tables, out_dir):
+    from mise.sources.datasets import read_dataset as read
+
+    refresh.refresh_reports(spark, tables, out_dir)
+    full = published(spark, out_dir)
+    # Changing branch S's input and refreshing only N must leave S's rows as published.
+    folder = tempfile.mkdtemp(prefix="mise-subset-") + "/t"
+    golden.write_tables(spark, folder)
+    changed = golden.debts(spark).withColumn("ValorDivida", F.lit("1.00"))
+    changed.write.mode("overwrite").parquet(f"{folder}/debt_report.parquet")
+    refresh.refresh_branch_subset(spark, folder, [1], out_dir)
+    after = published(spark, out_dir)
+    for name in schemas.DATASETS:
+        s_before = {k: v for k, v in full[name].items() if "S" in k}
+        s_after = {k: v for k, v in after[name].items() if "S" in k}
+        assert s_before == s_after, name
+    n_debts = [r for r in read(spark, out_dir, "dividas").collect() if r["Unidade"] == "N"]
+    assert {r["ValorDivida"] for r in n_debts} == {"1.00"}
+
+
+def test_branch_subset_equals_full_refresh_rows(spark, tables, out_dir):
+    full_root = tempfile.mkdtemp(prefix="mise-full-")
+    refresh.refresh_reports(spark, tables, full_root)
+    refresh.refresh_branch_subset(spark, tables, [1], out_dir)
+    refresh.refresh_branch_subset(spark, tables, [2], out_dir)
+    assert published(spark, out_dir) == published(spark, full_root)
