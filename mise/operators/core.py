@@ -58,14 +58,22 @@ def first_in_source_order(
     return df.groupBy(*keys).agg(picked).select(*keys, "_first.*")
 
 
+_SMALL: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast join only after counting that df has at most max_rows.
 
     Above the limit the frame is returned unchanged and the planner picks a
     shuffle join, so a dimension that grows never floods executor memory.
+    The decision is remembered per session, plan and input files, so a
+    dimension used by several joins is counted once and a rewritten one is
+    counted again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _SMALL:
+        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL[key] else df
 
 
 def attach_branch_label(df: DataFrame, branches: DataFrame, name: str = "Unidade") -> DataFrame:

@@ -3,6 +3,7 @@ and merging landed ledger and enrolment rows into their report tables."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +37,16 @@ def append_bound_rows(spark: SparkSession, bound: DataFrame, table_root: str, ba
                 F.col("src_file").alias("page_file")
             ).distinct()
             new = new.join(seen, "page_file", "left_anti")
-    for report in pages.REPORTS:
-        rows = pages.named_rows(new, report).withColumn("batch", F.lit(batch))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch"
-        ).parquet(f"{table_root}/{report}")
+    # Parsed once, written to six tables.
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for report in pages.REPORTS:
+            rows = pages.named_rows(new, report).withColumn("batch", F.lit(batch))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "batch"
+            ).parquet(f"{table_root}/{report}")
+    finally:
+        new.unpersist()
 
 
 def ingest_landed_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

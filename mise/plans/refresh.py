@@ -19,6 +19,7 @@ Consequences:
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ INPUT_TABLES = [
     "receivable_report", "enrolment_report", "attendance_report",
 ]
 RESULT_SCHEMA = "dataset string, row_count bigint, column_count int"
+# Datasets grouped so that each level only reads datasets of earlier levels.
+DEPENDENCY_LEVELS = [
+    ["cobranca", "dividas", "cobros", "det_alunos_curso", "acad_frequencia"],
+    ["matr_baixas_ativos", "frequencia_sum"],
+    ["resumo_alunos_turma"],
+]
 
 
 class StopRequested(RuntimeError):
@@ -125,24 +132,44 @@ class RefreshRun:
         return self.spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
     # -- the run -------------------------------------------------------
-    def run(self, names: Iterable[str] = tuple(schemas.DATASETS), stop_after: int | None = None) -> DataFrame:
+    def run(self, names: Iterable[str] = tuple(schemas.DATASETS), stop_after: int | None = None,
+            parallelism: int = 4) -> DataFrame:
         """Stage every dataset and export, then publish them all.
 
+        Datasets that do not depend on each other are staged concurrently
+        (Spark runs jobs submitted from several driver threads side by side),
+        level by level: the five report datasets, then the flow and the
+        attendance summary, then the overview.
+
         stop_after=n stops the run after n datasets are staged (before
-        publishing), the way an interrupted run would.
+        publishing), the way an interrupted run would; it stages in order.
         """
         names = list(names)
-        for i, name in enumerate(names):
-            if stop_after is not None and i >= stop_after:
-                raise StopRequested(f"stopped after {stop_after} datasets")
-            self.staged(name)
-            self.staged_export(name)
+        if stop_after is not None:
+            for i, name in enumerate(names):
+                if i >= stop_after:
+                    raise StopRequested(f"stopped after {stop_after} datasets")
+                self.staged(name)
+                self.staged_export(name)
+        else:
+            self._stage_levels(names, parallelism)
         for name in names:
             publish(self.spark, self.root, name, self.staged(name))
             publish(self.spark, self.root, name, self.staged_export(name), export=True)
         fs.write_text_new(self.spark, f"{self.journal}/.published", ",".join(names))
         return self.result(names)
 
+    def _stage_levels(self, names: list[str], parallelism: int) -> None:
+        def stage(name: str) -> None:
+            self.staged(name)
+            self.staged_export(name)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for level in DEPENDENCY_LEVELS:
+                todo = [n for n in level if n in names]
+                for future in [pool.submit(stage, n) for n in todo]:
+                    future.result()
+
     def result(self, names: Sequence[str]) -> DataFrame:
         rows = [
             (name, self.read(name).count(), len(schemas.DATASETS[name])) for name in names
