@@ -8,7 +8,9 @@ row applied before, so they are replaced too: applying the same candidates
 twice gives the same table, which makes replays after a failure safe.
 
 The winner per pair is an aggregation (max_by), so candidates are reduced
-per pair on the map side before the shuffle.
+per pair on the map side before the shuffle. Landed candidates are few next
+to the table: their keys are broadcast when a row count shows they are
+small, so the large table is filtered where it is read and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mise.operators.core import broadcast_if_small
+
 VERSION_ORDER = ["landed_at", "src_file", "src_pos"]
 
 
@@ -33,10 +37,16 @@ def upsert_latest(base: DataFrame, candidates: DataFrame, key: str) -> DataFrame
     candidates = candidates.select(*cols)
     winners = latest_per_key(candidates, key)
     appended = candidates.where(F.col(key).isNull())
-    kept = base.join(
-        winners.select("branch_code", key), ["branch_code", key], "left_anti"
-    ).join(candidates.select("src_file", "src_pos"), ["src_file", "src_pos"], "left_anti")
-    return kept.select(*cols).unionByName(winners).unionByName(appended)
+    replaced = broadcast_if_small(winners.select("branch_code", key))
+    kept_keyed = base.where(F.col(key).isNotNull()).join(replaced, ["branch_code", key], "left_anti")
+    applied = broadcast_if_small(appended.select("src_file", "src_pos"))
+    kept_null = base.where(F.col(key).isNull()).join(applied, ["src_file", "src_pos"], "left_anti")
+    return (
+        kept_keyed.select(*cols)
+        .unionByName(kept_null.select(*cols))
+        .unionByName(winners)
+        .unionByName(appended)
+    )
 
 
 def state_transitions(base: DataFrame, candidates: DataFrame, key: str, state: str) -> DataFrame:
@@ -46,12 +56,13 @@ def state_transitions(base: DataFrame, candidates: DataFrame, key: str, state: s
     to_state the winner's; pairs whose state does not change (null-safe,
     case-sensitive) are left out. One row per (from_state, to_state).
     """
-    first = base.where(F.col(key).isNotNull()).groupBy("branch_code", key).agg(
-        F.min_by(F.col(state), F.struct("src_file", "src_pos")).alias("from_state")
-    )
     winners = latest_per_key(candidates.select(*base.columns), key).select(
         "branch_code", key, F.col(state).alias("to_state")
     )
+    touched = broadcast_if_small(winners.select("branch_code", key))
+    first = base.join(touched, ["branch_code", key], "left_semi").groupBy("branch_code", key).agg(
+        F.min_by(F.col(state), F.struct("src_file", "src_pos")).alias("from_state")
+    )
     changed = first.join(winners, ["branch_code", key]).where(
         ~F.col("from_state").eqNullSafe(F.col("to_state"))
     )
