@@ -30,6 +30,25 @@ def _confirmed_paid(payments_ds: DataFrame) -> DataFrame:
     return payments_ds.where((F.col("Estado") == CONFIRMED) & F.col("DataPagamento").isNotNull())
 
 
+def newest_first_order() -> list:
+    """Sort order of the ledger listing: ids that are whole numbers by value,
+    descending; then other ids by text, descending, null last; ties (equal
+    values such as '7' and '007') in source order."""
+    ident = F.col("CodigoCobranca")
+    is_number = F.coalesce(ident.rlike("^[0-9]+$"), F.lit(False))
+    # Digit strings compare by value as (length without leading zeros, digits),
+    # which holds for ids of any length.
+    digits = F.when(is_number, F.regexp_replace(ident, "^0+", ""))
+    return [
+        is_number.desc(),
+        F.length(digits).desc(),
+        digits.desc(),
+        F.when(~is_number, ident).desc_nulls_last(),
+        F.col("src_file").asc(),
+        F.col("src_pos").asc(),
+    ]
+
+
 def ledger_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger of each branch in listing order: newest payment id first.
 
@@ -40,15 +59,7 @@ def ledger_newest_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = attach_branch_label(t.payment_ledger, t.branches).select(
         "Unidade", "CodigoCobranca", "Estado", "Valor", "src_file", "src_pos"
     )
-    numeric = F.when(F.col("CodigoCobranca").rlike("^[0-9]+$"), F.col("CodigoCobranca").cast("decimal(38,0)"))
-    order = [
-        numeric.isNull().asc(),
-        numeric.desc(),
-        F.col("CodigoCobranca").desc_nulls_last(),
-        F.col("src_file").asc(),
-        F.col("src_pos").asc(),
-    ]
-    ranked = positions_in_sorted_groups(ledger, "Unidade", order)
+    ranked = positions_in_sorted_groups(ledger, "Unidade", newest_first_order())
     return ranked.select(
         "Unidade", "position", "CodigoCobranca", "Estado", "Valor", "src_file", "src_pos"
     )

@@ -117,3 +117,15 @@ def test_ledger_newest_first_order(spark):
         assert numeric == sorted(numeric, reverse=True)
     keys = [(r["Unidade"], r["position"]) for r in rows]
     assert keys == sorted(keys, key=lambda k: (k[0] is None, k[0] or "", k[1]))
+
+
+def test_ledger_order_ties_and_text_ids(spark):
+    # Made-up ids: equal numbers written differently tie and keep source order.
+    from mise.operators.ranking import positions_in_sorted_groups
+
+    rows = [("N", "7", 0), ("N", "007", 1), ("N", "10", 2), ("N", "abc", 3), ("N", None, 4),
+            ("N", "abd", 5), ("N", "9" * 45, 6)]
+    df = spark.createDataFrame([(u, c, "f", p) for u, c, p in rows],
+                               "Unidade string, CodigoCobranca string, src_file string, src_pos int")
+    got = [r["src_pos"] for r in positions_in_sorted_groups(df, "Unidade", finance.newest_first_order()).collect()]
+    assert got == [6, 2, 0, 1, 5, 3, 4]
