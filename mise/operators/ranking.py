@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.operators.core import broadcast_if_small
+from mise.session import ensure_checkpoint_dir
 
 
 def positions_in_sorted_groups(
@@ -28,6 +29,7 @@ def positions_in_sorted_groups(
     session's checkpoint folder) so the count pass and the numbering pass
     see the same rows, and a lost executor recomputes nothing upstream.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.orderBy(F.col(group).asc_nulls_last(), *order)
     numbered = sorted_df.select(
         "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_id")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mise.operators import attach_branch_label
 from mise.sources.tables import Tables
+from mise.session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 50
 
@@ -50,6 +51,7 @@ def student_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, label) with label the smallest node of the node's component."""
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):

@@ -26,6 +26,7 @@ from mise.plans import datasets, summaries
 from mise.plans.datasets import latest_lesson
 from mise.plans.reports import Reports
 from mise.schemas import ENROLMENT_COLUMNS
+from mise.session import ensure_checkpoint_dir
 
 HOLD_OUT_DIGITS = r"[01]$"
 NUMERIC_FEATURES = [
@@ -111,6 +112,7 @@ def features(reports: Reports) -> DataFrame:
 
 def withdrawal_risk_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Risk of withdrawal in [0, 1] for every held-out enrolment."""
+    ensure_checkpoint_dir(spark)
     data = features(Reports(spark, tables_dir)).checkpoint()
     train = data.where(~F.col("held_out")).withColumn("label", F.col("withdrawn").cast("double"))
     pipeline = Pipeline(stages=[

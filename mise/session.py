@@ -40,3 +40,27 @@ def apply(spark: SparkSession, **kwargs) -> SparkSession:
     for k, v in recommended_conf(**kwargs).items():
         spark.conf.set(k, v)
     return spark
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder reliable checkpoints go to: the session's spark.checkpoint.dir.
+
+    When the setting was given after the context started, it is passed on to
+    the context here. Only a local-mode session without any setting gets a
+    private temporary folder; a cluster session without one is an error.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    if sc.master.startswith("local"):
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="mise-checkpoints-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
