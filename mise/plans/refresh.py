@@ -316,27 +316,37 @@ def refresh_branch_subset(
         rows = spark.read.parquet(folder_path(root, name, staged[name]))
         return rows.where(F.col("Unidade").isin(labels))
 
-    stage("cobranca", datasets.payments(only(t.payment_ledger), only(t.payment_detail), t.branches))
-    stage("dividas", datasets.debts(only(t.debt_report), t.branches))
-    stage("cobros", datasets.receivables(only(t.receivable_report), t.branches))
-    stage("det_alunos_curso", datasets.enrolments(only(t.enrolment_report), t.branches))
-    stage("matr_baixas_ativos", datasets.enrolment_flow(fresh_rows("det_alunos_curso")))
-    stage("acad_frequencia", datasets.attendance(only(t.attendance_report), t.branches))
-    stage("frequencia_sum", datasets.attendance_summary(fresh_rows("acad_frequencia"), anchor))
-    stage("resumo_alunos_turma", summaries.student_overview(
-        fresh_rows("det_alunos_curso"), fresh_rows("frequencia_sum"), fresh_rows("cobranca"),
-        fresh_rows("dividas"), fresh_rows("cobros"), cutoff,
-    ))
-    exports = {
-        name: stage_csv(spark.read.parquet(folder_path(root, name, folder)), root, name, version,
-                        drop=schemas.EXPORT_DROPS.get(name, ()))
-        for name, folder in staged.items()
+    exports: dict[str, str] = {}
+    builders = {
+        "cobranca": lambda: datasets.payments(only(t.payment_ledger), only(t.payment_detail), t.branches),
+        "dividas": lambda: datasets.debts(only(t.debt_report), t.branches),
+        "cobros": lambda: datasets.receivables(only(t.receivable_report), t.branches),
+        "det_alunos_curso": lambda: datasets.enrolments(only(t.enrolment_report), t.branches),
+        "acad_frequencia": lambda: datasets.attendance(only(t.attendance_report), t.branches),
+        "matr_baixas_ativos": lambda: datasets.enrolment_flow(fresh_rows("det_alunos_curso")),
+        "frequencia_sum": lambda: datasets.attendance_summary(fresh_rows("acad_frequencia"), anchor),
+        "resumo_alunos_turma": lambda: summaries.student_overview(
+            fresh_rows("det_alunos_curso"), fresh_rows("frequencia_sum"), fresh_rows("cobranca"),
+            fresh_rows("dividas"), fresh_rows("cobros"), cutoff,
+        ),
     }
-    for name, folder in staged.items():
-        publish(spark, root, name, folder)
+
+    def stage_with_export(name: str) -> None:
+        stage(name, builders[name]())
+        exports[name] = stage_csv(
+            spark.read.parquet(folder_path(root, name, staged[name])), root, name, version,
+            drop=schemas.EXPORT_DROPS.get(name, ()),
+        )
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for level in DEPENDENCY_LEVELS:
+            for future in [pool.submit(stage_with_export, n) for n in level]:
+                future.result()
+    for name in schemas.DATASETS:
+        publish(spark, root, name, staged[name])
         publish(spark, root, name, exports[name], export=True)
     rows = [
-        (name, spark.read.parquet(folder_path(root, name, folder)).count(), len(schemas.DATASETS[name]))
-        for name, folder in staged.items()
+        (name, spark.read.parquet(folder_path(root, name, staged[name])).count(), len(schemas.DATASETS[name]))
+        for name in schemas.DATASETS
     ]
     return spark.createDataFrame(rows, RESULT_SCHEMA)
