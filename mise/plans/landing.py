@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.operators.upsert import state_transitions, upsert_latest
-from mise.sources import fs, pages
+from mise.schemas import REPORTS
+from mise.sources import batches, fs, pages
 from mise.sources.datasets import folder_path, output_root, publish, stage_parquet
 from mise.sources.tables import Tables
 
@@ -25,30 +26,41 @@ def append_bound_rows(spark: SparkSession, bound: DataFrame, table_root: str, ba
     """Append bound rows to one table per report under table_root, each page
     file once over all batches.
 
-    Rows go to the partition batch=<batch>, written with dynamic partition
-    overwrite, so repeating a batch replaces only its own rows. Page files
-    already bound by an earlier batch are skipped.
+    Each report table is written batch by batch (see mise.sources.batches):
+    a batch already committed is skipped, and page files bound by another
+    batch are left out.
     """
+    todo = [r for r in pages.REPORTS if batch not in batches.committed(spark, f"{table_root}/{r}")]
+    if not todo:
+        return
     new = bound
     for report in pages.REPORTS:
         path = f"{table_root}/{report}"
-        if fs.exists(spark, path):
-            seen = spark.read.parquet(path).where(F.col("batch") != batch).select(
-                F.col("src_file").alias("page_file")
-            ).distinct()
-            new = new.join(seen, "page_file", "left_anti")
-    # Parsed once, written to six tables.
+        others = [k for k in batches.committed(spark, path) if k != batch]
+        seen = batches.read_batches(spark, path, _report_schema(report), others).select(
+            F.col("src_file").alias("page_file")
+        ).distinct()
+        new = new.join(seen, "page_file", "left_anti")
+    # Parsed once, written to each report table.
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for report in pages.REPORTS:
-            rows = pages.named_rows(new, report).withColumn("batch", F.lit(batch))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch"
-            ).parquet(f"{table_root}/{report}")
+        for report in todo:
+            batches.write_batch(pages.named_rows(new, report), f"{table_root}/{report}", batch)
     finally:
         new.unpersist()
 
 
+def read_landed(spark: SparkSession, root: str, report: str) -> DataFrame:
+    """Rows appended so far to one report's landed table under <root>/landed."""
+    return batches.read_batches(spark, f"{root}/landed/{report}", _report_schema(report))
+
+
+def _report_schema(report: str) -> str:
+    _, columns = REPORTS[report]
+    cells = ", ".join(f"`{c}` string" for c in columns)
+    return f"{cells}, branch_code bigint, src_file string, src_pos int, landed_at timestamp_ntz"
+
+
 def ingest_landed_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bind every valid landed page (each page file once, at its earliest
     valid delivery) into report rows of text cells.

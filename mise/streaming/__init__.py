@@ -4,7 +4,7 @@ Each job reads a folder of landed-page Parquet files as a Structured
 Streaming source and handles every micro-batch in foreachBatch. Progress is
 kept in the query's checkpoint folder, so a stopped job resumes after its
 last committed batch. Every write of a batch is keyed by the batch id (a
-`batch=<id>` partition replaced with dynamic partition overwrite, or a new
+committed batch of an append-only table, see mise.sources.batches, or a new
 table version published atomically), so a batch replayed after a failure
-rewrites exactly what it wrote before and nothing is counted twice.
+adds nothing twice and never removes what was written before.
 """

@@ -5,7 +5,7 @@ The summary depends on the latest lesson date anywhere (the anchor of the
 not touch. So the job keeps a compact state instead of the summary itself:
 per (student-class, lesson date), the kitchen counts of each status and of
 presences, plus the latest lesson date seen per batch. Each batch adds its
-counts as a new `batch=<id>` partition; the summary is then re-derived from
+counts as a new batch of the state table; the summary is then re-derived from
 the state with the current anchor and published as a new version. The
 state has one row per student-class and lesson day, far fewer than the
 attendance rows, and the result equals the summary computed once over all
@@ -21,13 +21,18 @@ from mise import schemas
 from mise.operators import count_where
 from mise.plans import datasets
 from mise.plans.datasets import ATTENDANCE_STATUSES, PRESENT, RECENT_DAYS
-from mise.sources import fs, pages
+from mise.sources import batches, pages
 from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
-from mise.streaming.common import earlier_batches, landed_stream, run_available, write_batch_partition
+from mise.streaming.common import APPLIED_SCHEMA, batch_key, earlier_keys, is_done, landed_stream, run_available
 
 KEYS = ["Unidade", "CodigoAluno", "NomeTurma"]
 SUMMARY = "summary"
-SEED_BATCH = -1
+SEED = "seed"
+DAILY_SCHEMA = (
+    "Unidade string, CodigoAluno string, NomeTurma string, DataAula date, n_rows bigint, "
+    "n_Ausente bigint, n_Justificado bigint, n_Presente bigint, n_present_like bigint"
+)
+ANCHOR_SCHEMA = "latest date"
 
 
 def daily_counts(attendance_ds: DataFrame) -> DataFrame:
@@ -73,44 +78,50 @@ def applied_path(root: str) -> str:
     return f"{root}/applied"
 
 
-def _add_to_state(spark: SparkSession, attendance_ds: DataFrame, root: str, batch_id: int) -> None:
-    write_batch_partition(daily_counts(attendance_ds), state_path(root), batch_id)
-    write_batch_partition(
-        attendance_ds.agg(F.max("DataAula").alias("latest")), anchor_path(root), batch_id
-    )
+def _add_to_state(spark: SparkSession, attendance_ds: DataFrame, root: str, key: str) -> None:
+    batches.write_batch(daily_counts(attendance_ds), state_path(root), key)
+    batches.write_batch(attendance_ds.agg(F.max("DataAula").alias("latest")), anchor_path(root), key)
+
 
+def _state_keys(spark: SparkSession, root: str, upto: int | None) -> list[str]:
+    keys = [k for k in batches.committed(spark, state_path(root)) if k == SEED or (
+        k.isdigit() and (upto is None or int(k) <= upto))]
+    return keys
 
-def _publish_summary(spark: SparkSession, root: str, batch_id: int) -> None:
-    daily = spark.read.parquet(state_path(root)).where(F.col("batch") <= batch_id)
-    anchor = spark.read.parquet(anchor_path(root)).where(F.col("batch") <= batch_id).agg(
-        F.max("latest")
-    ).scalar()
-    folder = stage_parquet(summary_from_state(daily, anchor), root, SUMMARY, f"batch-{batch_id:010d}")
+
+def _publish_summary(spark: SparkSession, root: str, upto: int | None) -> None:
+    keys = _state_keys(spark, root, upto)
+    daily = batches.read_batches(spark, state_path(root), DAILY_SCHEMA, keys)
+    anchor = batches.read_batches(spark, anchor_path(root), ANCHOR_SCHEMA, keys).agg(F.max("latest")).scalar()
+    label = SEED if upto is None else f"batch-{upto:010d}"
+    folder = stage_parquet(summary_from_state(daily, anchor), root, SUMMARY, label)
     publish(spark, root, SUMMARY, folder)
 
 
 def seed(spark: SparkSession, attendance_report: DataFrame, branches: DataFrame, root: str) -> None:
     """Start the state from the attendance report table (once)."""
-    if fs.exists(spark, f"{state_path(root)}/batch={SEED_BATCH}") and fs.exists(
-        spark, f"{anchor_path(root)}/batch={SEED_BATCH}"
+    if SEED in batches.committed(spark, state_path(root)) and SEED in batches.committed(
+        spark, anchor_path(root)
     ):
         return
-    _add_to_state(spark, datasets.attendance(attendance_report, branches), root, SEED_BATCH)
-    _publish_summary(spark, root, SEED_BATCH)
+    _add_to_state(spark, datasets.attendance(attendance_report, branches), root, SEED)
+    _publish_summary(spark, root, None)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, branches: DataFrame, root: str, batch_id: int) -> None:
+    if is_done(spark, applied_path(root), batch_id):
+        return
     batch = batch.where(F.col("report") == "attendance").persist()
     try:
-        deliveries = pages.first_valid_deliveries(batch)
-        seen = earlier_batches(spark, applied_path(root), batch_id)
-        if seen is not None:
-            deliveries = deliveries.join(seen.select("page_file"), "page_file", "left_anti")
-        deliveries = deliveries.persist()
+        seen = batches.read_batches(
+            spark, applied_path(root), APPLIED_SCHEMA, earlier_keys(spark, applied_path(root), batch_id)
+        )
+        deliveries = pages.first_valid_deliveries(batch).join(seen, "page_file", "left_anti").persist()
         rows = pages.named_rows(pages.bind_rows(deliveries), "attendance")
-        _add_to_state(spark, datasets.attendance(rows, branches), root, batch_id)
-        write_batch_partition(deliveries.select("page_file"), applied_path(root), batch_id)
+        key = batch_key(batch_id)
+        _add_to_state(spark, datasets.attendance(rows, branches), root, key)
         _publish_summary(spark, root, batch_id)
+        batches.write_batch(deliveries.select("page_file"), applied_path(root), key)
         deliveries.unpersist()
     finally:
         batch.unpersist()

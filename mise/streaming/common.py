@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mise.sources import fs
+from mise.sources import batches
 
 LANDED_SCHEMA = (
     "page_file string, report string, branch_code bigint, fetch_no int, page_no int, "
     "page_count int, landed_at timestamp_ntz, body string"
 )
+APPLIED_SCHEMA = "page_file string"
 
 
 def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -24,24 +24,17 @@ def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     )
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write df as partition batch=<batch_id> of the table at path, replacing
-    only what an earlier attempt of the same batch wrote."""
-    (
-        df.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch")
-        .parquet(path)
-    )
+def batch_key(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def earlier_keys(spark: SparkSession, path: str, batch_id: int) -> list[str]:
+    """Committed micro-batch keys of the table before batch_id."""
+    return [k for k in batches.committed(spark, path) if k.isdigit() and int(k) < batch_id]
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows that batches before batch_id wrote to the table at path."""
-    written = [n for n in fs.list_names(spark, path) if n.startswith("batch=")]
-    if not any(int(n.split("=", 1)[1]) < batch_id for n in written):
-        return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id)
+def is_done(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return batch_key(batch_id) in batches.committed(spark, path)
 
 
 def run_available(query_builder, checkpoint: str) -> StreamingQuery:

@@ -3,8 +3,10 @@
 The table is kept as published versions (see mise.sources.datasets). Each
 micro-batch takes the current version, merges the batch's new rows with the
 latest-wins upsert (idempotent, so a replayed batch gives the same table),
-and publishes the result as the next version. Page files applied by an
-earlier batch are skipped, so a re-delivered file changes nothing.
+publishes the result as the next version, and then records the batch's
+page files as applied. Page files applied by an earlier batch are skipped,
+so a re-delivered file changes nothing; a batch already recorded is skipped
+when replayed.
 
 Every batch rewrites the whole table; this suits tables that are small
 next to the attendance history. A table too large for that would be
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from mise.operators.upsert import upsert_latest
 from mise.sources import pages
 from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
-from mise.streaming.common import earlier_batches, landed_stream, run_available, write_batch_partition
+from mise.sources import batches
+from mise.streaming.common import APPLIED_SCHEMA, batch_key, earlier_keys, is_done, landed_stream, run_available
 
 TABLE = "table"
 
@@ -37,18 +40,19 @@ def current_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, root: str,
                 report: str, key: str, batch_id: int) -> None:
+    if is_done(spark, applied_path(root), batch_id):
+        return
     batch = batch.where(F.col("report") == report).persist()
     try:
-        deliveries = pages.first_valid_deliveries(batch)
-        seen = earlier_batches(spark, applied_path(root), batch_id)
-        if seen is not None:
-            deliveries = deliveries.join(seen.select("page_file"), "page_file", "left_anti")
-        deliveries = deliveries.persist()
+        seen = batches.read_batches(
+            spark, applied_path(root), APPLIED_SCHEMA, earlier_keys(spark, applied_path(root), batch_id)
+        )
+        deliveries = pages.first_valid_deliveries(batch).join(seen, "page_file", "left_anti").persist()
         candidates = pages.named_rows(pages.bind_rows(deliveries), report)
         merged = upsert_latest(current_table(spark, root, base), candidates, key)
         folder = stage_parquet(merged, root, TABLE, f"batch-{batch_id:010d}")
-        write_batch_partition(deliveries.select("page_file"), applied_path(root), batch_id)
         publish(spark, root, TABLE, folder)
+        batches.write_batch(deliveries.select("page_file"), applied_path(root), batch_key(batch_id))
         deliveries.unpersist()
     finally:
         batch.unpersist()

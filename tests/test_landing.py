@@ -64,9 +64,9 @@ def test_ingest_appends_each_page_once(spark, out_dir):
     bound = landing.ingest_landed_pages(spark, d, out_dir)
     total = bound.count()
     landing.ingest_landed_pages(spark, d, out_dir)
-    stored = sum(spark.read.parquet(f"{out_dir}/landed/{r}").count() for r in pages.REPORTS)
+    stored = sum(landing.read_landed(spark, out_dir, r).count() for r in pages.REPORTS)
     assert stored == total
-    ledger = spark.read.parquet(f"{out_dir}/landed/ledger")
+    ledger = landing.read_landed(spark, out_dir, "ledger")
     assert ledger.columns[:2] == ["CodigoCobranca", "Nome"]
     q = landing.quarantine_bad_pages(spark, d, out_dir)
     assert q.columns == ["page_file", "landed_at", "report", "branch_code", "reason"]
