@@ -1,16 +1,18 @@
 """Applying landed ledger or enrolment pages to their table, batch by batch.
 
-The table is kept as published versions (see mise.sources.datasets). Each
-micro-batch takes the current version, merges the batch's new rows with the
-latest-wins upsert (idempotent, so a replayed batch gives the same table),
-publishes the result as the next version, and then records the batch's
-page files as applied. Page files applied by an earlier batch are skipped,
-so a re-delivered file changes nothing; a batch already recorded is skipped
-when replayed.
-
-Every batch rewrites the whole table; this suits tables that are small
-next to the attendance history. A table too large for that would be
-partitioned by branch and only the branches a batch touches rewritten.
+Merge on read. A micro-batch only appends its new candidate rows (the
+bound rows of page files not applied before) to an append-only log; its
+cost grows with the batch, not with the table. The current table is the
+last compacted version with the candidates logged since merged in by the
+latest-wins upsert. That merge broadcasts the winners' keys (after a size
+check) and filters the large table where it is read, so reading does not
+shuffle the table. Every `compact_every` batches the merged table is
+written as a new compacted version (published atomically, never
+overwriting), which bounds the log a reader has to apply.
+
+Replays are safe: a batch already logged is skipped, the log is
+append-only with first-wins commits, and the upsert gives the same table
+when candidates are applied again.
 """
 
 from __future__ import annotations
@@ -19,56 +21,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.operators.upsert import upsert_latest
-from mise.sources import pages
+from mise.sources import batches, pages
 from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
-from mise.sources import batches
-from mise.streaming.common import APPLIED_SCHEMA, batch_key, earlier_keys, is_done, landed_stream, run_available
+from mise.streaming.common import batch_key, earlier_keys, is_done, landed_stream, run_available
 
 TABLE = "table"
+COMPACT_EVERY = 8
 
 
-def applied_path(root: str) -> str:
-    return f"{root}/applied"
+def log_path(root: str) -> str:
+    return f"{root}/candidates"
 
 
-def current_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
+def _log_schema(base: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema.fields)
+
+
+def _compacted(spark: SparkSession, root: str, base: DataFrame) -> tuple[DataFrame, str | None]:
+    """The latest compacted version and the last batch key it includes."""
     folder = current_folder(spark, root, TABLE)
     if folder is None:
-        return base
-    return spark.read.parquet(folder_path(root, TABLE, folder))
+        return base, None
+    upto = folder.split("-")[1]
+    return spark.read.parquet(folder_path(root, TABLE, folder)), upto
+
+
+def read_table(spark: SparkSession, root: str, base: DataFrame, key: str) -> DataFrame:
+    """The table as of the last logged batch."""
+    table, upto = _compacted(spark, root, base)
+    logged = [k for k in batches.committed(spark, log_path(root)) if upto is None or k > upto]
+    candidates = batches.read_batches(spark, log_path(root), _log_schema(base), logged)
+    return upsert_latest(table, candidates, key)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, root: str,
-                report: str, key: str, batch_id: int) -> None:
-    if is_done(spark, applied_path(root), batch_id):
+                report: str, key: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    if not is_done(spark, log_path(root), batch_id):
+        rows = batch.where(F.col("report") == report)
+        applied = batches.read_batches(
+            spark, log_path(root), _log_schema(base), earlier_keys(spark, log_path(root), batch_id)
+        ).select(F.col("src_file").alias("page_file")).distinct()
+        deliveries = pages.first_valid_deliveries(rows).join(applied, "page_file", "left_anti")
+        candidates = pages.named_rows(pages.bind_rows(deliveries), report).select(*base.columns)
+        batches.write_batch(candidates, log_path(root), batch_key(batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        compact(spark, root, base, key, batch_id)
+
+
+def compact(spark: SparkSession, root: str, base: DataFrame, key: str, batch_id: int) -> None:
+    """Write the merged table up to batch_id as a new compacted version."""
+    _, upto = _compacted(spark, root, base)
+    if upto is not None and upto >= batch_key(batch_id):
         return
-    batch = batch.where(F.col("report") == report).persist()
-    try:
-        seen = batches.read_batches(
-            spark, applied_path(root), APPLIED_SCHEMA, earlier_keys(spark, applied_path(root), batch_id)
-        )
-        deliveries = pages.first_valid_deliveries(batch).join(seen, "page_file", "left_anti").persist()
-        candidates = pages.named_rows(pages.bind_rows(deliveries), report)
-        merged = upsert_latest(current_table(spark, root, base), candidates, key)
-        folder = stage_parquet(merged, root, TABLE, f"batch-{batch_id:010d}")
-        publish(spark, root, TABLE, folder)
-        batches.write_batch(deliveries.select("page_file"), applied_path(root), batch_key(batch_id))
-        deliveries.unpersist()
-    finally:
-        batch.unpersist()
+    merged = read_table(spark, root, base, key)
+    folder = stage_parquet(merged, root, TABLE, f"upto-{batch_key(batch_id)}")
+    publish(spark, root, TABLE, folder)
 
 
 def upsert_landed_pages(spark: SparkSession, source_dir: str, base: DataFrame, root: str,
-                        checkpoint: str, report: str, key: str, max_files_per_trigger: int = 1):
+                        checkpoint: str, report: str, key: str, max_files_per_trigger: int = 1,
+                        compact_every: int = COMPACT_EVERY):
     """Apply every landed page of `report` available in source_dir to the
-    table (starting from `base`), resuming from checkpoint."""
+    table that starts as `base`, resuming from checkpoint."""
     stream = landed_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, i: apply_batch(spark, df, base, root, report, key, i)
+        lambda df, i: apply_batch(spark, df, base, root, report, key, i, compact_every)
     )
     return run_available(writer, checkpoint)
-
-
-def read_table(spark: SparkSession, root: str, base: DataFrame) -> DataFrame:
-    """The table as of the last applied batch."""
-    return current_table(spark, root, base)

@@ -57,8 +57,16 @@ def test_ledger_stream_latest_wins_and_redelivery_changes_nothing(spark):
     for i, b in enumerate(batches[1:], 1):
         land(spark, spark.createDataFrame(b, LANDED_SCHEMA), f"{root}/in", f"a{i}")
     upserts.upsert_landed_pages(spark, f"{root}/in", base, f"{root}/out", f"{root}/ck", "ledger", "CodigoCobranca")
-    table = {r["CodigoCobranca"]: r["Estado"] for r in upserts.read_table(spark, f"{root}/out", base).collect()}
+    table = {r["CodigoCobranca"]: r["Estado"]
+             for r in upserts.read_table(spark, f"{root}/out", base, "CodigoCobranca").collect()}
     assert table == {"1": "confirmado", "2": "confirmado"}
+    # Compacting, then replaying the last batch, leaves the table as it is.
+    upserts.compact(spark, f"{root}/out", base, "CodigoCobranca", 2)
+    upserts.apply_batch(spark, spark.createDataFrame(batches[2], LANDED_SCHEMA), base, f"{root}/out",
+                        "ledger", "CodigoCobranca", 2)
+    again = {r["CodigoCobranca"]: r["Estado"]
+             for r in upserts.read_table(spark, f"{root}/out", base, "CodigoCobranca").collect()}
+    assert again == table
 
 
 def test_bind_stream_with_restart_and_replay(spark):
