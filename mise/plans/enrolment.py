@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.operators import count_where
+from mise.operators import attach_branch_label, count_where
 from mise.plans import datasets, summaries
 from mise.plans.reports import Reports
+from mise.sources.tables import Tables
 
 
 
@@ -96,9 +97,6 @@ def student_name_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def students_without_enrolment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students who pay, owe or attend but have no enrolment on record."""
-    from mise.operators import attach_branch_label
-    from mise.sources.tables import Tables
-
     t = Tables(spark, tables_dir)
     sources = {
         "in_payments": t.payment_detail,

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.functions import parse_money_strict
+from mise.functions import parse_date, parse_money_strict
 from mise.operators import attach_branch_label, count_where, sum_or_zero
 from mise.operators.ranking import positions_in_sorted_groups
 from mise.plans import summaries
@@ -262,8 +262,6 @@ def debtor_contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_by_staff_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who registered payment lines: lines, amount, payments and students per
     staff login and month of the line's date."""
-    from mise.functions import parse_date
-
     t = Tables(spark, tables_dir)
     lines = attach_branch_label(t.payment_detail, t.branches).select(
         "Unidade", "Usuario", "CodigoCobranca", "CodigoAluno",

@@ -29,6 +29,7 @@ from mise import schemas
 from mise.plans import datasets, summaries
 from mise.sources import fs
 from mise.sources.datasets import (
+    CSV_OPTIONS,
     current_folder,
     folder_path,
     output_root,
@@ -126,8 +127,6 @@ class RefreshRun:
         return self.spark.read.parquet(folder_path(self.root, name, self.staged(name)))
 
     def read_export(self, name: str) -> DataFrame:
-        from mise.sources.datasets import CSV_OPTIONS
-
         path = folder_path(self.root, name, self.staged_export(name), export=True)
         return self.spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 

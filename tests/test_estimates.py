@@ -1,4 +1,4 @@
-"""Queries without reference SQL: checked against exact or brute-force answers."""
+"""Queries without DuckDB SQL: checked against exact or brute-force answers."""
 
 import math
 from collections import defaultdict

@@ -65,6 +65,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     debts = datasets.debts(shuffled["debt_report"], b)
     rec = datasets.receivables(shuffled["receivable_report"], b)
     overview = summaries.student_overview(enr, datasets.attendance_summary(att), pay, debts, rec)
-    reference = summaries.student_overview(r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables)
-    assert rows_of_spark(overview) == rows_of_spark(reference)
+    unshuffled = summaries.student_overview(r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables)
+    assert rows_of_spark(overview) == rows_of_spark(unshuffled)
     assert rows_of_spark(pay) == rows_of_spark(r.payments)

@@ -43,8 +43,8 @@ def test_rerun_publishes_identical_datasets(spark, tables, out_dir):
 
 
 def test_stopped_run_resumes_to_the_same_result(spark, tables, out_dir):
-    reference_root = tempfile.mkdtemp(prefix="mise-test-ref-")
-    refresh.refresh_reports(spark, tables, reference_root)
+    uninterrupted_root = tempfile.mkdtemp(prefix="mise-test-whole-")
+    refresh.refresh_reports(spark, tables, uninterrupted_root)
     run = refresh.RefreshRun(spark, tables, out_dir)
     with pytest.raises(refresh.StopRequested):
         run.run(stop_after=3)
@@ -54,7 +54,7 @@ def test_stopped_run_resumes_to_the_same_result(spark, tables, out_dir):
     staged_before = run.staged("cobranca")
     refresh.resume_refresh(spark, tables, out_dir)
     assert run.staged("cobranca") == staged_before
-    assert published(spark, out_dir) == published(spark, reference_root)
+    assert published(spark, out_dir) == published(spark, uninterrupted_root)
 
 
 def test_strict_failure_publishes_nothing(spark, out_dir):

@@ -5,7 +5,6 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from mise.operators.upsert import upsert_latest
