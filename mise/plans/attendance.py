@@ -147,10 +147,12 @@ def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per student and class, the longest and the current run of consecutive
     kitchen absences (identical report rows count once).
 
-    Gaps and islands: within a student-class, the difference between a row's
-    position and its position among absences is constant along a run of
-    absences. The windows are partitioned by student-class, whose size is
-    bounded by the lessons of one class.
+    One window per student-class carries a running count of the rows that
+    are not absences; it is constant along a run of absences, so it names
+    the run. The run lengths and the final run (the one with the highest
+    count, which holds the last row) are then plain aggregations that reuse
+    the window's partitioning, so the whole job shuffles once after the
+    de-duplication. A window partition holds the lessons of one class.
     """
     keys = ["Unidade", "CodigoAluno", "NomeTurma"]
     r = Reports(spark, tables_dir)
@@ -159,28 +161,20 @@ def absence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("Unidade").isNotNull() & F.col("CodigoAluno").isNotNull()
         & F.col("NomeTurma").isNotNull() & F.col("DataAula").isNotNull() & _kitchen()
     )
-    rows = att.select(
-        *keys, "DataAula", "HorarioAula", "Presente",
-        F.coalesce(F.col("Presente") == "Ausente", F.lit(False)).alias("_absent"),
-    )
+    absent = F.coalesce(F.col("Presente") == "Ausente", F.lit(False))
     order = [F.col("DataAula").asc_nulls_first(), F.col("HorarioAula").asc_nulls_first(),
              F.col("Presente").asc_nulls_first()]
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    abs_pos = F.row_number().over(Window.partitionBy(*keys, "_absent").orderBy(*order))
-    numbered = rows.select(*keys, "_absent", pos.alias("_pos"), abs_pos.alias("_abs_pos"))
-    runs = numbered.where("_absent").groupBy(*keys, (F.col("_pos") - F.col("_abs_pos")).alias("_run")).agg(
-        F.count(F.lit(1)).alias("_len"), F.max("_pos").alias("_end")
-    )
-    per_class = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("lessons"), F.max("_pos").alias("_last"))
-    per_run = runs.groupBy(*keys).agg(
-        F.max("_len").alias("_longest"), F.max_by("_len", "_end").alias("_final_len"), F.max("_end").alias("_final_end")
-    )
-    joined = per_class.join(per_run, keys, "left")
-    current = F.when(F.col("_final_end") == F.col("_last"), F.col("_final_len")).otherwise(F.lit(0))
-    return joined.select(
-        *keys, "lessons",
-        F.coalesce(F.col("_longest"), F.lit(0)).cast("bigint").alias("longest_run"),
-        F.coalesce(current, F.lit(0)).cast("bigint").alias("current_run"),
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = att.select(
+        *keys, absent.alias("_absent"), F.count_if(~absent).over(upto).alias("_run"),
+    )
+    runs = marked.groupBy(*keys, "_run").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_absent").alias("_len")
+    )
+    return runs.groupBy(*keys).agg(
+        F.sum("_rows").alias("lessons"),
+        F.max("_len").cast("bigint").alias("longest_run"),
+        F.max_by("_len", "_run").cast("bigint").alias("current_run"),
     )
 
 
