@@ -2,14 +2,22 @@
 
 The summary depends on the latest lesson date anywhere (the anchor of the
 31-day window), which a late page can move, changing groups the page does
-not touch. So the job keeps a compact state instead of the summary itself:
-per (student-class, lesson date), the kitchen counts of each status and of
-presences, plus the latest lesson date seen per batch. Each batch adds its
-counts as a new batch of the state table; the summary is then re-derived from
-the state with the current anchor and published as a new version. The
-state has one row per student-class and lesson day, far fewer than the
-attendance rows, and the result equals the summary computed once over all
-rows seen.
+not touch. The job therefore keeps state that any anchor can be applied to:
+
+- totals: per student-class, the kitchen counts of each status, the count
+  of presences and the last present date. These do not depend on the
+  anchor and merge by sum and max, so each batch only logs its own partial
+  totals; a compaction every few batches folds the log into one version.
+- recent: per student-class and lesson day, the same counts, kept only for
+  days on or after the anchor minus 30. The anchor never moves back, so an
+  older day can never count again and leaves the state.
+- anchor: the latest lesson date of each batch.
+
+After each batch the summary is derived from the totals and the recent
+days and published as a new version. A batch's work grows with the batch,
+one window of days and the number of student-classes, not with the history.
+Every write is a committed batch or a new published version, so a replayed
+batch finds its work done and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -26,12 +34,15 @@ from mise.sources.datasets import current_folder, folder_path, publish, stage_pa
 from mise.streaming.common import APPLIED_SCHEMA, batch_key, earlier_keys, is_done, landed_stream, run_available
 
 KEYS = ["Unidade", "CodigoAluno", "NomeTurma"]
+COUNTS = ["n_rows", *[f"n_{s}" for s in ATTENDANCE_STATUSES], "n_present_like"]
 SUMMARY = "summary"
+TOTALS = "totals"
 SEED = "seed"
-DAILY_SCHEMA = (
-    "Unidade string, CodigoAluno string, NomeTurma string, DataAula date, n_rows bigint, "
-    "n_Ausente bigint, n_Justificado bigint, n_Presente bigint, n_present_like bigint"
-)
+COMPACT_EVERY = 8
+KEY_SCHEMA = "Unidade string, CodigoAluno string, NomeTurma string"
+COUNT_SCHEMA = ", ".join(f"{c} bigint" for c in COUNTS)
+TOTALS_SCHEMA = f"{KEY_SCHEMA}, {COUNT_SCHEMA}, last_present date"
+RECENT_SCHEMA = f"{KEY_SCHEMA}, DataAula date, {COUNT_SCHEMA}"
 ANCHOR_SCHEMA = "latest date"
 
 
@@ -45,83 +56,133 @@ def daily_counts(attendance_ds: DataFrame) -> DataFrame:
     )
 
 
-def summary_from_state(daily: DataFrame, anchor) -> DataFrame:
-    """frequencia_sum from the daily counts and the anchor date."""
-    recent = F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)
-    recent_names = dict(zip(ATTENDANCE_STATUSES, schemas.ATTENDANCE_30D_COLUMNS))
-    agg = daily.groupBy(*KEYS).agg(
-        F.max(F.when(F.col("n_present_like") > 0, F.col("DataAula"))).alias("UltimaPresenca"),
-        F.sum("n_present_like").alias("_present"),
-        *[F.sum(f"n_{s}").alias(s) for s in ATTENDANCE_STATUSES],
-        F.sum(F.when(recent, F.col("n_rows")).otherwise(0)).alias("_n_recent"),
-        *[F.sum(F.when(recent, F.col(f"n_{s}")).otherwise(0)).alias(recent_names[s])
-          for s in ATTENDANCE_STATUSES],
+def fold_totals(parts: DataFrame) -> DataFrame:
+    """Merge partial totals (or daily counts with a last_present column)."""
+    return parts.groupBy(*KEYS).agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.max("last_present").alias("last_present")
     )
-    has_recent = F.col("_n_recent") > 0
-    return agg.select(
-        *KEYS, "UltimaPresenca",
-        F.when(F.col("_present") > 0, anchor).alias("UltimaFreqLancada"),
-        *[F.col(s).cast("bigint").alias(s) for s in ATTENDANCE_STATUSES],
+
+
+def summary_from_state(totals: DataFrame, recent: DataFrame, anchor) -> DataFrame:
+    """frequencia_sum from the totals, the recent days and the anchor date."""
+    names = dict(zip(ATTENDANCE_STATUSES, schemas.ATTENDANCE_30D_COLUMNS))
+    in_window = recent.where(F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)).groupBy(*KEYS).agg(
+        F.sum("n_rows").alias("_n_recent"),
+        *[F.sum(f"n_{s}").alias(names[s]) for s in ATTENDANCE_STATUSES],
+    )
+    joined = totals.join(in_window, KEYS, "left")
+    has_recent = F.coalesce(F.col("_n_recent"), F.lit(0)) > 0
+    return joined.select(
+        *KEYS,
+        F.col("last_present").alias("UltimaPresenca"),
+        F.when(F.col("n_present_like") > 0, anchor).alias("UltimaFreqLancada"),
+        *[F.col(f"n_{s}").cast("bigint").alias(s) for s in ATTENDANCE_STATUSES],
         *[F.when(has_recent, F.col(c)).cast("bigint").alias(c) for c in schemas.ATTENDANCE_30D_COLUMNS],
     )
 
 
-def state_path(root: str) -> str:
-    return f"{root}/daily"
+def _path(root: str, part: str) -> str:
+    return f"{root}/{part}"
+
+
+def _order(key: str) -> int:
+    return -1 if key == SEED else int(key)
+
 
+def _keys_upto(spark: SparkSession, path: str, upto: int) -> list[str]:
+    return [k for k in batches.committed(spark, path) if _order(k) <= upto]
 
-def anchor_path(root: str) -> str:
-    return f"{root}/anchor"
 
+def _anchor(spark: SparkSession, root: str, upto: int):
+    keys = _keys_upto(spark, _path(root, "anchor"), upto)
+    return batches.read_batches(spark, _path(root, "anchor"), ANCHOR_SCHEMA, keys).agg(F.max("latest")).scalar()
 
-def applied_path(root: str) -> str:
-    return f"{root}/applied"
 
+def _totals(spark: SparkSession, root: str, upto: int) -> DataFrame:
+    """Totals up to batch `upto`: the last compaction plus the log after it."""
+    folder = current_folder(spark, root, TOTALS)
+    done = -2
+    parts = []
+    if folder is not None:
+        done = _order(folder.split("-")[1])
+        if done <= upto:
+            parts.append(spark.read.parquet(folder_path(root, TOTALS, folder)))
+        else:
+            done = -2
+    keys = [k for k in _keys_upto(spark, _path(root, "totals"), upto) if _order(k) > done]
+    parts.append(batches.read_batches(spark, _path(root, "totals"), TOTALS_SCHEMA, keys))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return fold_totals(merged)
 
-def _add_to_state(spark: SparkSession, attendance_ds: DataFrame, root: str, key: str) -> None:
-    batches.write_batch(daily_counts(attendance_ds), state_path(root), key)
-    batches.write_batch(attendance_ds.agg(F.max("DataAula").alias("latest")), anchor_path(root), key)
 
+def _recent(spark: SparkSession, root: str, before: int) -> DataFrame:
+    """The recent-day state left by the latest batch before `before`."""
+    keys = [k for k in batches.committed(spark, _path(root, "recent")) if _order(k) < before]
+    if not keys:
+        return spark.createDataFrame([], RECENT_SCHEMA)
+    last = max(keys, key=_order)
+    return batches.read_batches(spark, _path(root, "recent"), RECENT_SCHEMA, [last])
 
-def _state_keys(spark: SparkSession, root: str, upto: int | None) -> list[str]:
-    keys = [k for k in batches.committed(spark, state_path(root)) if k == SEED or (
-        k.isdigit() and (upto is None or int(k) <= upto))]
-    return keys
+
+def _apply_rows(spark: SparkSession, attendance_ds: DataFrame, root: str, key: str) -> None:
+    """Fold one batch of typed attendance rows into the state and publish."""
+    order = _order(key)
+    daily = daily_counts(attendance_ds).persist()
+    try:
+        batches.write_batch(attendance_ds.agg(F.max("DataAula").alias("latest")), _path(root, "anchor"), key)
+        partial = fold_totals(daily.withColumn(
+            "last_present", F.when(F.col("n_present_like") > 0, F.col("DataAula"))
+        ))
+        batches.write_batch(partial.select(*TOTALS_SCHEMA_COLUMNS), _path(root, "totals"), key)
+        anchor = _anchor(spark, root, order)
+        recent = _recent(spark, root, order).unionByName(daily.select(*RECENT_COLUMNS))
+        recent = recent.where(F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)).groupBy(
+            *KEYS, "DataAula"
+        ).agg(*[F.sum(c).alias(c) for c in COUNTS])
+        batches.write_batch(recent, _path(root, "recent"), key)
+        if order >= 0 and (order + 1) % COMPACT_EVERY == 0:
+            _compact_totals(spark, root, order)
+        totals = _totals(spark, root, order)
+        recent_now = batches.read_batches(spark, _path(root, "recent"), RECENT_SCHEMA, [key])
+        summary = summary_from_state(totals, recent_now, anchor)
+        folder = stage_parquet(summary, root, SUMMARY, f"upto-{key}")
+        publish(spark, root, SUMMARY, folder)
+    finally:
+        daily.unpersist()
 
 
-def _publish_summary(spark: SparkSession, root: str, upto: int | None) -> None:
-    keys = _state_keys(spark, root, upto)
-    daily = batches.read_batches(spark, state_path(root), DAILY_SCHEMA, keys)
-    anchor = batches.read_batches(spark, anchor_path(root), ANCHOR_SCHEMA, keys).agg(F.max("latest")).scalar()
-    label = SEED if upto is None else f"batch-{upto:010d}"
-    folder = stage_parquet(summary_from_state(daily, anchor), root, SUMMARY, label)
-    publish(spark, root, SUMMARY, folder)
+TOTALS_SCHEMA_COLUMNS = [*KEYS, *COUNTS, "last_present"]
+RECENT_COLUMNS = [*KEYS, "DataAula", *COUNTS]
+
+
+def _compact_totals(spark: SparkSession, root: str, order: int) -> None:
+    folder = current_folder(spark, root, TOTALS)
+    if folder is not None and _order(folder.split("-")[1]) >= order:
+        return
+    compacted = stage_parquet(_totals(spark, root, order), root, TOTALS, f"upto-{batch_key(order)}")
+    publish(spark, root, TOTALS, compacted)
 
 
 def seed(spark: SparkSession, attendance_report: DataFrame, branches: DataFrame, root: str) -> None:
     """Start the state from the attendance report table (once)."""
-    if SEED in batches.committed(spark, state_path(root)) and SEED in batches.committed(
-        spark, anchor_path(root)
-    ):
+    if SEED in batches.committed(spark, _path(root, "recent")):
         return
-    _add_to_state(spark, datasets.attendance(attendance_report, branches), root, SEED)
-    _publish_summary(spark, root, None)
+    _apply_rows(spark, datasets.attendance(attendance_report, branches), root, SEED)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, branches: DataFrame, root: str, batch_id: int) -> None:
-    if is_done(spark, applied_path(root), batch_id):
+    applied = _path(root, "applied")
+    if is_done(spark, applied, batch_id):
         return
     batch = batch.where(F.col("report") == "attendance").persist()
     try:
-        seen = batches.read_batches(
-            spark, applied_path(root), APPLIED_SCHEMA, earlier_keys(spark, applied_path(root), batch_id)
-        )
+        seen = batches.read_batches(spark, applied, APPLIED_SCHEMA, earlier_keys(spark, applied, batch_id))
         deliveries = pages.first_valid_deliveries(batch).join(seen, "page_file", "left_anti").persist()
         rows = pages.named_rows(pages.bind_rows(deliveries), "attendance")
-        key = batch_key(batch_id)
-        _add_to_state(spark, datasets.attendance(rows, branches), root, key)
-        _publish_summary(spark, root, batch_id)
-        batches.write_batch(deliveries.select("page_file"), applied_path(root), key)
+        _apply_rows(spark, datasets.attendance(rows, branches), root, batch_key(batch_id))
+        batches.write_batch(deliveries.select("page_file"), applied, batch_key(batch_id))
         deliveries.unpersist()
     finally:
         batch.unpersist()

@@ -100,3 +100,32 @@ def test_upsert_is_idempotent_on_made_up_rows(spark):
     assert sorted(((r["CodigoCobranca"], r["Estado"]) for r in once.collect()), key=repr) == sorted(
         [("1", "confirmado"), (None, "x"), (None, "y")], key=repr)
     assert rows(upsert_latest(once, cands, "CodigoCobranca")) == rows(once)
+
+
+def test_attendance_summary_follows_a_late_anchor(spark):
+    """A later page moves the 31-day window: groups it does not touch lose
+    their recent counts, as a one-off summary over all rows would show."""
+    from mise import schemas
+    from mise.plans import datasets
+    from mise.streaming import attendance as live
+    from tests import golden
+
+    base = golden.attendance(spark)
+    branches = golden.branches(spark)
+    # Made-up page: one lesson in branch S two months after everything else.
+    cells = ["99", "Nome", "Doc", "Tel", "Disc", "CT", "CC", "T9", "30/06/2019", "09:00",
+             "Cozinha 9", "Prof", "Presente"]
+    body = '{"aaData": [[' + ",".join(f'"{c}"' for c in cells) + ']]}'
+    page = [("attendance/branch=2/run=1/page-00001.json", "attendance", 2, 1, 1, 1,
+             dt.datetime(2019, 7, 1), body)]
+    root = tempfile.mkdtemp(prefix="mise-live-")
+    land(spark, spark.createDataFrame(page, LANDED_SCHEMA), f"{root}/in", "a0")
+    live.summarise_landed_attendance(spark, f"{root}/in", base, branches, f"{root}/out", f"{root}/ck")
+    got = rows(live.read_summary(spark, f"{root}/out").select(*schemas.ATTENDANCE_SUMMARY_COLUMNS))
+    landed = pages.named_rows(pages.bind_pages(spark.createDataFrame(page, LANDED_SCHEMA)), "attendance")
+    every = base.unionByName(landed.select(*base.columns))
+    want = rows(datasets.attendance_summary(datasets.attendance(every, branches)))
+    assert got == want
+    recent = {(r["CodigoAluno"], r["NomeTurma"]): r["Presente_30"]
+              for r in live.read_summary(spark, f"{root}/out").collect()}
+    assert recent[("10", "T1")] is None and recent[("99", "T9")] == 1
