@@ -24,7 +24,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from mise import schemas
 from mise.plans import datasets, summaries
 from mise.sources import fs
@@ -110,7 +109,8 @@ class RefreshRun:
             return fs.read_text(self.spark, marker).strip()
         folder = stage_parquet(self.compute(name), self.root, name, self.run_id)
         fs.write_text_new(self.spark, marker, folder)
-        return folder
+        # The first recorded folder wins if two runs of the same input raced.
+        return fs.read_text(self.spark, marker).strip()
 
     def staged_export(self, name: str) -> str:
         marker = self._marker(name, export=True)
@@ -120,7 +120,7 @@ class RefreshRun:
             self.read(name), self.root, name, self.run_id, drop=schemas.EXPORT_DROPS.get(name, ())
         )
         fs.write_text_new(self.spark, marker, folder)
-        return folder
+        return fs.read_text(self.spark, marker).strip()
 
     def read(self, name: str) -> DataFrame:
         """This run's version of a dataset, read back from its Parquet files."""
