@@ -30,7 +30,8 @@ REPORTS = {
         finance.late_payments_by_month, finance.overdue_by_course, finance.interest_charges_by_branch,
         finance.upcoming_receipts_by_month, finance.branch_financial_position,
         finance.approx_payment_quantiles, finance.debtor_contact_list, finance.payments_by_staff_user,
-        finance.revenue_rollup, enrolment.active_headcount_by_day, enrolment.enrolment_flow_complete,
+        finance.revenue_rollup, finance.revenue_by_course, finance.overdue_aging,
+        enrolment.active_headcount_by_day, enrolment.enrolment_flow_complete,
         enrolment.withdrawals_by_month, enrolment.enrolments_by_cycle, enrolment.class_roster_status,
         enrolment.student_name_spellings, enrolment.students_without_enrolment,
         attendance.attendance_rate_by_class, attendance.attendance_by_shift,

@@ -294,3 +294,44 @@ def revenue_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.lit("total"))
     )
     return rolled.select(level.alias("level"), "Unidade", "year", "revenue", "payments")
+
+
+# Age buckets of overdue charges, in days before the latest overdue date.
+AGING_BUCKETS = [(0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180")]
+AGING_OLDEST = "181+"
+AGING_UNDATED = "sem data"
+
+
+def revenue_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per branch, course (of the payment's detail line) and
+    month of payment; a payment without a course forms its own group."""
+    pay = _confirmed_paid(Reports(spark, tables_dir).payments)
+    return pay.groupBy(
+        "Unidade", "Curso", F.year("DataPagamento").alias("year"), F.month("DataPagamento").alias("month")
+    ).agg(
+        sum_or_zero("Valor", MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("payments"),
+        F.count_distinct("CodigoAluno").alias("students"),
+    )
+
+
+def overdue_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue charges per branch by age: days from each due date to the
+    latest overdue date in the data (the same cut-off as upcoming charges),
+    in buckets 0-30, 31-60, 61-90, 91-180 and 181+; undated charges apart."""
+    debts = Reports(spark, tables_dir).debts
+    cutoff = summaries.latest_due(debts)
+    age = F.datediff(cutoff, F.col("DataVencimento"))
+    bucket = F.when(F.col("DataVencimento").isNull(), F.lit(AGING_UNDATED))
+    for lo, hi, label in AGING_BUCKETS:
+        bucket = bucket.when(age.between(lo, hi), F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGING_OLDEST))
+    rows = debts.select(
+        "Unidade", "CodigoAluno", bucket.alias("bucket"),
+        parse_money_strict("ValorDivida", "debt ValorDivida").alias("_v"),
+    )
+    return rows.groupBy("Unidade", "bucket").agg(
+        F.count(F.lit(1)).alias("charges"),
+        sum_or_zero("_v", MONEY).alias("amount"),
+        F.count_distinct("CodigoAluno").alias("students"),
+    )
