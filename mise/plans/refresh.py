@@ -117,7 +117,8 @@ class RefreshRun:
         if fs.exists(self.spark, marker):
             return fs.read_text(self.spark, marker).strip()
         folder = stage_csv(
-            self.read(name), self.root, name, self.run_id, drop=schemas.EXPORT_DROPS.get(name, ())
+            self.read(name), self.root, name, self.run_id, drop=schemas.EXPORT_DROPS.get(name, ()),
+            order=schemas.EXPORT_ORDER.get(name, ()),
         )
         fs.write_text_new(self.spark, marker, folder)
         return fs.read_text(self.spark, marker).strip()
@@ -334,7 +335,7 @@ def refresh_branch_subset(
         stage(name, builders[name]())
         exports[name] = stage_csv(
             spark.read.parquet(folder_path(root, name, staged[name])), root, name, version,
-            drop=schemas.EXPORT_DROPS.get(name, ()),
+            drop=schemas.EXPORT_DROPS.get(name, ()), order=schemas.EXPORT_ORDER.get(name, ()),
         )
 
     with ThreadPoolExecutor(max_workers=4) as pool:

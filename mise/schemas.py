@@ -95,3 +95,10 @@ DATASETS = {
 
 # Columns left out of a dataset's CSV export (the payments sheet has no course).
 EXPORT_DROPS = {"cobranca": ["Curso"]}
+
+# Key order of the exported summaries (nulls last), as dashboards list them.
+EXPORT_ORDER = {
+    "matr_baixas_ativos": ["Data", "Unidade", "Curso"],
+    "frequencia_sum": ["Unidade", "CodigoAluno", "NomeTurma"],
+    "resumo_alunos_turma": ["Unidade", "CodigoAluno", "Nome", "NomeTurma"],
+}

@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mise.sources import fs
 
@@ -64,10 +65,17 @@ def stage_parquet(df: DataFrame, root: str, name: str, version: str) -> str:
     return folder
 
 
-def stage_csv(df: DataFrame, root: str, name: str, version: str, drop: Sequence[str] = ()) -> str:
-    """Write the CSV export of df (header row, doubled quotes) to a fresh folder."""
+def stage_csv(df: DataFrame, root: str, name: str, version: str, drop: Sequence[str] = (),
+              order: Sequence[str] = ()) -> str:
+    """Write the CSV export of df (header row, doubled quotes) to a fresh folder.
+
+    With `order`, rows are sorted by those columns (nulls last) across the
+    part files, through a range-partitioned sort.
+    """
     folder = f"{version}-{uuid.uuid4().hex[:8]}"
     out = df.drop(*drop) if drop else df
+    if order:
+        out = out.orderBy(*[F.col(c).asc_nulls_last() for c in order])
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(
         f"{_dataset_dir(root, name, True)}/{folder}"
     )

@@ -107,3 +107,11 @@ def test_branch_subset_equals_full_refresh_rows(spark, tables, out_dir):
     refresh.refresh_branch_subset(spark, tables, [1], out_dir)
     refresh.refresh_branch_subset(spark, tables, [2], out_dir)
     assert published(spark, out_dir) == published(spark, full_root)
+
+
+def test_summary_exports_are_in_key_order(spark, tables, out_dir):
+    refresh.refresh_reports(spark, tables, out_dir)
+    run = refresh.RefreshRun(spark, tables, out_dir)
+    rows = run.read_export("frequencia_sum").collect()
+    keys = [(r["Unidade"], r["CodigoAluno"], r["NomeTurma"]) for r in rows]
+    assert keys == sorted(keys)
