@@ -51,6 +51,8 @@ DEPENDENCY_LEVELS = [
     ["matr_baixas_ativos", "frequencia_sum"],
     ["resumo_alunos_turma"],
 ]
+# Datasets staged at once: the widest level.
+STAGING_THREADS = max(len(level) for level in DEPENDENCY_LEVELS)
 
 
 class StopRequested(RuntimeError):
@@ -133,7 +135,7 @@ class RefreshRun:
 
     # -- the run -------------------------------------------------------
     def run(self, names: Iterable[str] = tuple(schemas.DATASETS), stop_after: int | None = None,
-            parallelism: int = 4) -> DataFrame:
+            parallelism: int = STAGING_THREADS) -> DataFrame:
         """Stage every dataset and export, then publish them all.
 
         Datasets that do not depend on each other are staged concurrently
@@ -338,7 +340,7 @@ def refresh_branch_subset(
             drop=schemas.EXPORT_DROPS.get(name, ()), order=schemas.EXPORT_ORDER.get(name, ()),
         )
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=STAGING_THREADS) as pool:
         for level in DEPENDENCY_LEVELS:
             for future in [pool.submit(stage_with_export, n) for n in level]:
                 future.result()
