@@ -68,3 +68,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     unshuffled = summaries.student_overview(r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables)
     assert rows_of_spark(overview) == rows_of_spark(unshuffled)
     assert rows_of_spark(pay) == rows_of_spark(r.payments)
+
+
+def test_branch_partitioned_tables_give_the_same_results(spark):
+    import tempfile
+
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="mise-partitioned-")
+    for table in ["branches", "payment_ledger", "payment_detail", "debt_report", "receivable_report",
+                  "enrolment_report", "attendance_report"]:
+        df = spark.read.parquet(f"{src}/{table}.parquet")
+        writer = df.write if table == "branches" else df.write.partitionBy("branch_code")
+        writer.parquet(f"{folder}/{table}.parquet")
+    flat = reports.student_overview(spark, src)
+    partitioned = reports.student_overview(spark, folder)
+    assert rows_of_spark(partitioned, flat.columns) == rows_of_spark(flat)
+    plan = plan_text(Reports(spark, folder).tables.debt_report.where(F.col("branch_code") == 1054))
+    assert "PartitionFilters: [isnotnull(branch_code" in plan
