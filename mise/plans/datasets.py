@@ -184,11 +184,14 @@ def attendance_summary(attendance_ds: DataFrame, anchor: Column | None = None) -
     present. `anchor` overrides A (used when summarising part of the data).
     """
     anchor = latest_lesson(attendance_ds) if anchor is None else anchor
+    # The anchor is projected once and referred to by name, so the plan
+    # computes its subquery once.
     rows = kitchen_rows(attendance_ds).select(
-        "Unidade", "CodigoAluno", "NomeTurma", "DataAula", "Presente",
-        (F.col("DataAula") >= F.date_sub(anchor, RECENT_DAYS)).alias("_recent"),
+        "Unidade", "CodigoAluno", "NomeTurma", "DataAula", "Presente", anchor.alias("_anchor"),
+    ).select(
+        "*",
+        (F.col("DataAula") >= F.date_sub(F.col("_anchor"), RECENT_DAYS)).alias("_recent"),
         F.col("Presente").contains(PRESENT).alias("_present"),
-        anchor.alias("_anchor"),
     )
     recent_names = dict(zip(ATTENDANCE_STATUSES, schemas.ATTENDANCE_30D_COLUMNS))
     agg = rows.groupBy("Unidade", "CodigoAluno", "NomeTurma").agg(

@@ -144,7 +144,9 @@ def student_overview(
     which saves a shuffle per part. Names and classes repeat per student, so
     they need real full outer joins; the money columns repeat with them.
     """
-    names = enrolments_ds.select(*STUDENT, "Nome").distinct()
+    # Partitioned by student, the distinct names need no second shuffle for
+    # the join below.
+    names = enrolments_ds.select(*STUDENT, "Nome").repartition(*STUDENT).distinct()
     parts = [
         active_contracts(enrolments_ds),
         paid(payments_ds),
@@ -157,7 +159,9 @@ def student_overview(
     measures = ["Contratos_ativos"] + schemas.PAID_MEASURES + schemas.OVERDUE_MEASURES + schemas.UPCOMING_MEASURES
     per_student = stacked.groupBy(*STUDENT).agg(*[F.max(m).alias(m) for m in measures])
     classes = attendance_summary_ds.select(*STUDENT, *schemas.ATTENDANCE_SUMMARY_COLUMNS[2:])
-    joined = names.join(classes, STUDENT, "full").join(per_student, STUDENT, "full")
+    # Names and per-student parts share their partitioning, so they join in
+    # place; full outer joins on one key give the same rows in any order.
+    joined = names.join(per_student, STUDENT, "full").join(classes, STUDENT, "full")
     return joined.select(*schemas.OVERVIEW_COLUMNS)
 
 
