@@ -36,6 +36,46 @@ ATTENDANCE_STATUSES = ["Ausente", "Justificado", "Presente"]
 RECENT_DAYS = 30
 
 
+def payment_key(unit: Column | str, payment_id: Column | str) -> Column:
+    """Branch label and payment id joined by '_'; null when either is null."""
+    unit = F.col(unit) if isinstance(unit, str) else unit
+    payment_id = F.col(payment_id) if isinstance(payment_id, str) else payment_id
+    return F.concat(unit, F.lit("_"), payment_id)
+
+
+def _ledger_columns(payment_date: str) -> list:
+    """The typed ledger columns; the ledger's payment date is named payment_date."""
+    return [
+        "CodigoCobranca", "Nome", "Documento",
+        parse_money_strict("Valor", "ledger Valor").alias("Valor"),
+        "Imputado", "Saldo", "FormaPagamento",
+        F.coalesce(F.col("Conta"), F.lit(DEFAULT_ACCOUNT)).alias("Conta"),
+        parse_date_strict("DataPagamento", "ledger DataPagamento").alias(payment_date),
+        "Periodo",
+        parse_date("DataVencimento").alias("DataVencimento"),
+        "Estado", "Unidade",
+    ]
+
+
+def typed_ledger(ledger: DataFrame, branches: DataFrame) -> DataFrame:
+    """The ledger typed for use: strict payment date, lenient due date,
+    decimal amount, default account; display-text amounts dropped; branch
+    label and the payment key (chave_unica) added."""
+    return attach_branch_label(ledger, branches).select(
+        *_ledger_columns("DataPagamento"),
+        payment_key("Unidade", "CodigoCobranca").alias("chave_unica"),
+    )
+
+
+def typed_detail(detail: DataFrame, branches: DataFrame) -> DataFrame:
+    """Payment detail lines with a typed date, branch label and payment key."""
+    return attach_branch_label(detail, branches).select(
+        *[parse_date(c).alias(c) if c == "Data" else F.col(c) for c in schemas.DETAIL_COLUMNS],
+        "Unidade",
+        payment_key("Unidade", "CodigoCobranca").alias("chave_unica"),
+    )
+
+
 def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataFrame:
     """cobranca: every ledger row enriched from the first detail line of its payment.
 
@@ -57,17 +97,7 @@ def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataF
         "Curso",
         F.lit(True).alias("_matched"),
     )
-    typed = attach_branch_label(ledger, branches).select(
-        "branch_code",
-        "CodigoCobranca", "Nome", "Documento",
-        parse_money_strict("Valor", "ledger Valor").alias("Valor"),
-        "Imputado", "Saldo", "FormaPagamento",
-        F.coalesce(F.col("Conta"), F.lit(DEFAULT_ACCOUNT)).alias("Conta"),
-        parse_date_strict("DataPagamento", "ledger DataPagamento").alias("DataRegistro"),
-        "Periodo",
-        parse_date("DataVencimento").alias("DataVencimento"),
-        "Estado", "Unidade",
-    )
+    typed = attach_branch_label(ledger, branches).select("branch_code", *_ledger_columns("DataRegistro"))
     joined = typed.join(
         first_line,
         (typed["branch_code"] == first_line["_d_branch"])
@@ -88,6 +118,16 @@ def _typed_report(report: DataFrame, branches: DataFrame, columns: list[str], da
     return labelled.select(*cells, "Unidade")
 
 
+def typed_debts(debt_report: DataFrame, branches: DataFrame) -> DataFrame:
+    """The debt report typed, interest lines included."""
+    return _typed_report(debt_report, branches, schemas.DEBT_COLUMNS, ["DataVencimento"])
+
+
+def typed_receivables(receivable_report: DataFrame, branches: DataFrame) -> DataFrame:
+    """The receivable report typed, interest lines included."""
+    return _typed_report(receivable_report, branches, schemas.RECEIVABLE_COLUMNS, ["DataVencimento"])
+
+
 def debts(debt_report: DataFrame, branches: DataFrame) -> DataFrame:
     """dividas: overdue charges without interest lines; amounts stay text.
 

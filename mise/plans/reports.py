@@ -95,3 +95,37 @@ def student_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.student_overview(
         r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables
     )
+
+
+def load_payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment ledger typed, with branch label and payment key."""
+    r = Reports(spark, tables_dir)
+    return datasets.typed_ledger(r.tables.payment_ledger, r.branches)
+
+
+def load_payment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment detail lines typed, with branch label and payment key."""
+    r = Reports(spark, tables_dir)
+    return datasets.typed_detail(r.tables.payment_detail, r.branches)
+
+
+def load_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The debt report typed, interest lines included."""
+    r = Reports(spark, tables_dir)
+    return datasets.typed_debts(r.tables.debt_report, r.branches)
+
+
+def load_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receivable report typed, interest lines included."""
+    r = Reports(spark, tables_dir)
+    return datasets.typed_receivables(r.tables.receivable_report, r.branches)
+
+
+def load_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrolment report typed (the det_alunos_curso rows, not published)."""
+    return Reports(spark, tables_dir).enrolments
+
+
+def load_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The attendance report typed with lesson shift (acad_frequencia rows, not published)."""
+    return Reports(spark, tables_dir).attendance
