@@ -72,7 +72,9 @@ def student_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Students grouped across branches by shared document or e-mail; one row
     per student in a group of two or more, keyed by the group's smallest
     'Unidade|CodigoAluno'."""
-    edges = student_keys(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    # Computed once: used by the propagation and for the node list.
+    edges = student_keys(spark, tables_dir).checkpoint()
     labels = connected_labels(edges)
     nodes = edges.select("node", "Unidade", "CodigoAluno").distinct()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
