@@ -30,9 +30,10 @@ def plan_text(df):
 
 
 @pytest.mark.parametrize("query", PLANS, ids=lambda q: q.__name__)
-def test_no_python_in_plans(spark, query):
+def test_no_python_and_no_pairwise_joins_in_plans(spark, query):
     text = plan_text(query(spark, data_dir("sf0.001")))
-    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas",
+                   "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in text
 
 
