@@ -118,7 +118,7 @@ def withdrawal_risk_model(spark: SparkSession, tables_dir: str, seed: int = 7) -
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="Curso", outputCol="curso_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["curso_ix"], outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                       maxBins=64, seed=seed),
     ])
     model = pipeline.fit(train)
