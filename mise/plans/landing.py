@@ -30,11 +30,11 @@ def append_bound_rows(spark: SparkSession, bound: DataFrame, table_root: str, ba
     a batch already committed is skipped, and page files bound by another
     batch are left out.
     """
-    todo = [r for r in pages.REPORTS if batch not in batches.committed(spark, f"{table_root}/{r}")]
+    todo = [r for r in REPORTS if batch not in batches.committed(spark, f"{table_root}/{r}")]
     if not todo:
         return
     new = bound
-    for report in pages.REPORTS:
+    for report in REPORTS:
         path = f"{table_root}/{report}"
         others = [k for k in batches.committed(spark, path) if k != batch]
         seen = batches.read_batches(spark, path, _report_schema(report), others).select(
