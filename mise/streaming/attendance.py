@@ -44,6 +44,8 @@ COUNT_SCHEMA = ", ".join(f"{c} bigint" for c in COUNTS)
 TOTALS_SCHEMA = f"{KEY_SCHEMA}, {COUNT_SCHEMA}, last_present date"
 RECENT_SCHEMA = f"{KEY_SCHEMA}, DataAula date, {COUNT_SCHEMA}"
 ANCHOR_SCHEMA = "latest date"
+TOTALS_SCHEMA_COLUMNS = [*KEYS, *COUNTS, "last_present"]
+RECENT_COLUMNS = [*KEYS, "DataAula", *COUNTS]
 
 
 def daily_counts(attendance_ds: DataFrame) -> DataFrame:
@@ -153,10 +155,6 @@ def _apply_rows(spark: SparkSession, attendance_ds: DataFrame, root: str, key: s
         daily.unpersist()
 
 
-TOTALS_SCHEMA_COLUMNS = [*KEYS, *COUNTS, "last_present"]
-RECENT_COLUMNS = [*KEYS, "DataAula", *COUNTS]
-
-
 def _compact_totals(spark: SparkSession, root: str, order: int) -> None:
     folder = current_folder(spark, root, TOTALS)
     if folder is not None and _order(folder.split("-")[1]) >= order:
@@ -190,11 +188,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, branches: DataFrame, root
 
 def summarise_landed_attendance(spark: SparkSession, source_dir: str, attendance_report: DataFrame,
                                 branches: DataFrame, root: str, checkpoint: str,
-                                max_files_per_trigger: int = 1):
+                                max_files_per_trigger: int = 1, page_files: bool = False):
     """Fold every attendance page available in source_dir into the summary,
     starting from the attendance report table and resuming from checkpoint."""
     seed(spark, attendance_report, branches, root)
-    stream = landed_stream(spark, source_dir, max_files_per_trigger)
+    stream = landed_stream(spark, source_dir, max_files_per_trigger, page_files)
     writer = stream.writeStream.foreachBatch(lambda df, i: apply_batch(spark, df, branches, root, i))
     return run_available(writer, checkpoint)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.sources import batches
+from mise.sources.pages import PAGE_FILE_OPTIONS, page_file_rows
 
 LANDED_SCHEMA = (
     "page_file string, report string, branch_code bigint, fetch_no int, page_no int, "
@@ -14,14 +15,22 @@ LANDED_SCHEMA = (
 APPLIED_SCHEMA = "page_file string"
 
 
-def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed pages as a stream: Parquet files in source_dir, oldest file first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+                  page_files: bool = False) -> DataFrame:
+    """Landed pages as a stream, oldest file first.
+
+    By default source_dir receives Parquet files in the landed_pages shape;
+    with page_files=True it receives the JSON page files themselves
+    (`<report>/branch=<code>/run=<run>/page-<n>.json`).
+    """
+    reader = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(source_dir)
     )
+    if page_files:
+        files = reader.options(**PAGE_FILE_OPTIONS).text(source_dir)
+        return page_file_rows(files.select("value", "_metadata"))
+    return reader.schema(LANDED_SCHEMA).parquet(source_dir)
 
 
 def batch_key(batch_id: int) -> str:

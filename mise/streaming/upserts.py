@@ -80,10 +80,10 @@ def compact(spark: SparkSession, root: str, base: DataFrame, key: str, batch_id:
 
 def upsert_landed_pages(spark: SparkSession, source_dir: str, base: DataFrame, root: str,
                         checkpoint: str, report: str, key: str, max_files_per_trigger: int = 1,
-                        compact_every: int = COMPACT_EVERY):
+                        compact_every: int = COMPACT_EVERY, page_files: bool = False):
     """Apply every landed page of `report` available in source_dir to the
     table that starts as `base`, resuming from checkpoint."""
-    stream = landed_stream(spark, source_dir, max_files_per_trigger)
+    stream = landed_stream(spark, source_dir, max_files_per_trigger, page_files)
     writer = stream.writeStream.foreachBatch(
         lambda df, i: apply_batch(spark, df, base, root, report, key, i, compact_every)
     )

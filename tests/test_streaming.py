@@ -129,3 +129,29 @@ def test_attendance_summary_follows_a_late_anchor(spark):
     recent = {(r["CodigoAluno"], r["NomeTurma"]): r["Presente_30"]
               for r in live.read_summary(spark, f"{root}/out").collect()}
     assert recent[("10", "T1")] is None and recent[("99", "T9")] == 1
+
+
+def test_bind_stream_reads_json_page_files(spark):
+    """Made-up JSON page files landing in two waves are bound like the table."""
+    import os
+
+    root = tempfile.mkdtemp(prefix="mise-json-stream-")
+
+    def put(name, body):
+        os.makedirs(os.path.dirname(f"{root}/in/{name}"), exist_ok=True)
+        with open(f"{root}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(body)
+
+    put("ledger/branch=7/run=000-001/page-00001.json", '{"aaData": [["1", "a"], ["2", 3.5]]}')
+    put("ledger/branch=7/run=000-001/page-00002.json", "<html></html>")
+    pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck", page_files=True)
+    put("debts/branch=8/run=000-001/page-00001.json", '{"aaData": [["9"]]}')
+    pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck", page_files=True)
+    got = sorted((r["page_file"], r["row_pos"], r["cells"][0], r["cells"][1])
+                 for r in pages_stream.read_bound(spark, f"{root}/out").collect())
+    assert got == [
+        ("debts/branch=8/run=000-001/page-00001.json", 0, "9", None),
+        ("ledger/branch=7/run=000-001/page-00001.json", 0, "1", "a"),
+        ("ledger/branch=7/run=000-001/page-00001.json", 1, "2", "3.5"),
+    ]
+    assert [r["reason"] for r in pages_stream.read_quarantine(spark, f"{root}/out").collect()] == ["not_json"]
