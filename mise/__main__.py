@@ -6,8 +6,8 @@
     python -m mise upsert-ledger TABLES OUTPUT      merge landed ledger rows
     python -m mise upsert-enrolments TABLES OUTPUT  merge landed enrolment rows
     python -m mise report NAME TABLES PATH          write one report as Parquet at PATH
-    python -m mise stream-pages LANDING OUTPUT CHECKPOINT
-                                                    bind landed page files as they arrive
+    python -m mise stream-pages LANDING OUTPUT CHECKPOINT [--page-files]
+                                                    bind landed pages as they arrive
 """
 
 from __future__ import annotations
@@ -66,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("landing")
     p.add_argument("output")
     p.add_argument("checkpoint")
+    p.add_argument("--page-files", action="store_true", help="the landing folder holds JSON page files")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mise {args.command}").getOrCreate()
@@ -84,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream-pages":
         from mise.streaming import pages
 
-        pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint)
+        pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint, page_files=args.page_files)
     return 0
 
 
