@@ -76,6 +76,13 @@ def typed_detail(detail: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+def _with_id_key(df: DataFrame) -> DataFrame:
+    """Adds the payment id as a null-safe key: (_id text or '', _id_null)."""
+    return df.withColumn("_id", F.coalesce(F.col("CodigoCobranca"), F.lit(""))).withColumn(
+        "_id_null", F.col("CodigoCobranca").isNull()
+    )
+
+
 def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataFrame:
     """cobranca: every ledger row enriched from the first detail line of its payment.
 
@@ -85,23 +92,30 @@ def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataF
     null id matching null id within the branch. The ledger's own date
     becomes DataRegistro and the detail date DataPagamento.
     """
+    # Null-safe matching on the id is equality on (text or '', is-null). Both
+    # the first-line aggregation and the join use these key columns, so the
+    # join reuses the aggregation's partitioning instead of shuffling again.
     first_line = first_in_source_order(
-        detail,
-        keys=["branch_code", "CodigoCobranca"],
+        _with_id_key(detail),
+        keys=["branch_code", "_id", "_id_null"],
         values=["CodigoAluno", "Matricula", "Usuario", "Data", "Curso"],
     ).select(
         F.col("branch_code").alias("_d_branch"),
-        F.col("CodigoCobranca").alias("_d_id"),
+        F.col("_id").alias("_d_id"),
+        F.col("_id_null").alias("_d_id_null"),
         "CodigoAluno", "Matricula", "Usuario",
         parse_date("Data").alias("DataPagamento"),
         "Curso",
         F.lit(True).alias("_matched"),
     )
-    typed = attach_branch_label(ledger, branches).select("branch_code", *_ledger_columns("DataRegistro"))
+    typed = _with_id_key(
+        attach_branch_label(ledger, branches).select("branch_code", *_ledger_columns("DataRegistro"))
+    )
     joined = typed.join(
         first_line,
         (typed["branch_code"] == first_line["_d_branch"])
-        & typed["CodigoCobranca"].eqNullSafe(first_line["_d_id"]),
+        & (typed["_id"] == first_line["_d_id"])
+        & (typed["_id_null"] == first_line["_d_id_null"]),
         "left",
     )
     merge = F.when(F.col("_matched"), F.lit("both")).otherwise(F.lit("left_only"))
