@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mise.operators.upsert import state_transitions, upsert_latest
 from mise.schemas import REPORTS
+from mise.session import ensure_checkpoint_dir
 from mise.sources import batches, fs, pages
 from mise.sources.datasets import folder_path, output_root, publish, stage_parquet
 from mise.sources.tables import Tables
@@ -70,7 +71,9 @@ def ingest_landed_pages(spark: SparkSession, tables_dir: str, output_dir: str |
     cannot be bound can be fetched again. Returns the bound rows.
     """
     landed = _landed(spark, tables_dir)
-    bound = pages.bind_pages(landed)
+    ensure_checkpoint_dir(spark)
+    # Parsed once: the report tables and the returned rows read the checkpoint.
+    bound = pages.bind_pages(landed).checkpoint()
     root = output_root(spark, output_dir)
     batch = _version(spark, tables_dir, "landed_pages")
     append_bound_rows(spark, bound, f"{root}/landed", batch)
