@@ -17,6 +17,7 @@ owner's retention policy.
 from __future__ import annotations
 
 import tempfile
+import threading
 import time
 import uuid
 from collections.abc import Sequence
@@ -84,17 +85,31 @@ def stage_csv(df: DataFrame, root: str, name: str, version: str, drop: Sequence[
 
 def current_folder(spark: SparkSession, root: str, name: str, export: bool = False) -> str | None:
     pointers = fs.list_names(spark, f"{_dataset_dir(root, name, export)}/_published")
-    pointers = [p for p in pointers if not p.startswith(".")]
+    pointers = [p for p in pointers if not p.startswith(".") and p.split("-", 1)[0].isdigit()]
     if not pointers:
         return None
-    return pointers[-1].split("-", 1)[1]
+    newest = max(pointers, key=lambda p: (int(p.split("-", 1)[0]), p))
+    return newest.split("-", 1)[1]
+
+
+_last_sequence = 0
+_sequence_lock = threading.Lock()
+
+
+def _next_sequence() -> int:
+    """Increasing publication numbers: the clock in nanoseconds, never repeated
+    within a process, so the newest pointer always sorts last."""
+    global _last_sequence
+    with _sequence_lock:
+        _last_sequence = max(time.time_ns(), _last_sequence + 1)
+        return _last_sequence
 
 
 def publish(spark: SparkSession, root: str, name: str, folder: str, export: bool = False) -> None:
     """Make `folder` the current version of the dataset (or of its export)."""
     if current_folder(spark, root, name, export) == folder:
         return
-    seq = f"{int(time.time() * 1000):013d}"
+    seq = f"{_next_sequence():020d}"
     fs.write_text_new(
         spark, f"{_dataset_dir(root, name, export)}/_published/{seq}-{folder}", folder
     )

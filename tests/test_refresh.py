@@ -115,3 +115,13 @@ def test_summary_exports_are_in_key_order(spark, tables, out_dir):
     rows = run.read_export("frequencia_sum").collect()
     keys = [(r["Unidade"], r["CodigoAluno"], r["NomeTurma"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_newest_publication_wins(spark, out_dir):
+    from mise.sources import fs
+    from mise.sources.datasets import publish
+
+    # A pointer with a shorter sequence number, as older writers made.
+    fs.write_text_new(spark, f"{out_dir}/x/_published/1700000000000-old", "old")
+    publish(spark, out_dir, "x", "new")
+    assert current_folder(spark, out_dir, "x") == "new"
