@@ -20,7 +20,7 @@ def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _version(spark: SparkSession, tables_dir: str, *tables: str) -> str:
-    return fs.fingerprint(spark, Tables(spark, tables_dir).paths(*tables), salt="landing-1")
+    return fs.fingerprint(spark, Tables(spark, tables_dir).paths(*tables), salt="landing-2")
 
 
 def append_bound_rows(spark: SparkSession, bound: DataFrame, table_root: str, batch: str) -> None:

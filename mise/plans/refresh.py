@@ -39,7 +39,7 @@ from mise.sources.datasets import (
 from mise.sources.tables import Tables
 
 # Bump when the meaning of a dataset changes, so old journals are not reused.
-LOGIC_VERSION = "1"
+LOGIC_VERSION = "2"
 INPUT_TABLES = [
     "branches", "payment_ledger", "payment_detail", "debt_report",
     "receivable_report", "enrolment_report", "attendance_report",
