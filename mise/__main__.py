@@ -25,6 +25,8 @@ REPORTS = {
         reports.summary_paid, reports.summary_overdue, reports.summary_upcoming,
         reports.summary_active_contracts, reports.summary_last_presence,
         reports.summary_attendance_totals, reports.summary_attendance_30d, reports.student_overview,
+        reports.load_payment_ledger, reports.load_payment_detail, reports.load_debts,
+        reports.load_receivables, reports.load_enrolments, reports.load_attendance,
         finance.ledger_newest_first, finance.payments_in_date_range, finance.unmatched_payments,
         finance.orphan_payment_lines, finance.monthly_revenue_by_branch, finance.payment_method_mix,
         finance.late_payments_by_month, finance.overdue_by_course, finance.interest_charges_by_branch,
