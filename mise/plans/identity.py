@@ -1,15 +1,11 @@
 """Linking student codes that belong to one person.
 
 Students (branch label, student code) are nodes; every normalised document
-number and e-mail on their rows is a key. Nodes sharing a key are linked,
-and connected components are found by label propagation on the bipartite
-node-key graph: each round, every key takes the smallest label of its
-nodes and every node the smallest label of its keys, until no label
-changes. Rounds grow with the longest chain of links, not with the data.
-Each round is aggregated (min) per key and per node, so a key shared by a
-huge number of nodes is reduced on the map side and never gathered whole;
-no pairs of nodes are ever formed. Labels are checkpointed each round to
-keep the lineage short.
+number and e-mail on their rows is a key. Students sharing a key belong to one
+person, through any chain of such links. Each student is linked to the least
+student of each of its keys, so a key shared by a huge number of students adds
+one link per student and no pairs are formed; the persons are the connected
+components of these links.
 """
 
 from __future__ import annotations
@@ -18,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.operators import attach_branch_label
-from mise.sources.tables import Tables
+from mise.operators.components import connected_components
 from mise.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 50
+from mise.sources.tables import Tables
 
 
 def student_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,23 +44,10 @@ def student_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node of the node's component."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("node", "key").checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        new = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
-        merged = labels.join(new, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = merged.where("_changed").limit(1).count()
-        labels = merged.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+def linked_students(keys: DataFrame) -> DataFrame:
+    """(node, component) of student keys (node, key)."""
+    least = keys.groupBy("key").agg(F.min("node").alias("b"))
+    return connected_components(keys.join(least, "key").select(F.col("node").alias("a"), "b"))
 
 
 def student_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +55,11 @@ def student_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     per student in a group of two or more, keyed by the group's smallest
     'Unidade|CodigoAluno'."""
     ensure_checkpoint_dir(spark)
-    # Computed once: used by the propagation and for the node list.
-    edges = student_keys(spark, tables_dir).checkpoint()
-    labels = connected_labels(edges)
-    nodes = edges.select("node", "Unidade", "CodigoAluno").distinct()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(labels, "node").join(sizes, "label").where(
+    # Computed once: used for the links and for the node list.
+    keys = student_keys(spark, tables_dir).checkpoint()
+    persons = linked_students(keys)
+    nodes = keys.select("node", "Unidade", "CodigoAluno").distinct()
+    sizes = persons.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return nodes.join(persons, "node").join(sizes, "component").where(
         F.col("component_size") >= 2
-    ).select("Unidade", "CodigoAluno", F.col("label").alias("person_key"), "component_size")
+    ).select("Unidade", "CodigoAluno", F.col("component").alias("person_key"), "component_size")

@@ -82,14 +82,11 @@ def test_identity_links_match_union_find(spark, scale):
     assert got
 
 
-def test_identity_chain_through_document_and_email(spark):
-    # Made-up keys: A and B share a document, B and C an e-mail.
-    edges = spark.createDataFrame(
-        [("U|1", "doc:1"), ("U|2", "doc:1"), ("U|2", "mail:x"), ("V|3", "mail:x"), ("W|4", "doc:9")],
-        "node string, key string",
-    )
-    labels = {r["node"]: r["label"] for r in identity.connected_labels(edges).collect()}
-    assert labels == {"U|1": "U|1", "U|2": "U|1", "V|3": "U|1", "W|4": "W|4"}
+def test_long_chain_of_shared_keys_is_one_person(spark):
+    n = 1000
+    keys = [(f"B|{i:04d}", f"doc:{k}") for i in range(n) for k in (i, i + 1)]
+    got = identity.linked_students(spark.createDataFrame(keys, "node string, key string")).collect()
+    assert {r["node"]: r["component"] for r in got} == {f"B|{i:04d}": "B|0000" for i in range(n)}
 
 
 def test_withdrawal_risk_ranks_held_out_enrolments(spark):
