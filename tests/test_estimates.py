@@ -126,3 +126,13 @@ def test_ledger_order_ties_and_text_ids(spark):
                                "Unidade string, CodigoCobranca string, src_file string, src_pos int")
     got = [r["src_pos"] for r in positions_in_sorted_groups(df, "Unidade", finance.newest_first_order()).collect()]
     assert got == [6, 2, 0, 1, 5, 3, 4]
+
+
+def test_identity_chain_through_document_and_email(spark):
+    # Made-up keys: A and B share a document, B and C an e-mail.
+    keys = spark.createDataFrame(
+        [("U|1", "doc:1"), ("U|2", "doc:1"), ("U|2", "mail:x"), ("V|3", "mail:x"), ("W|4", "doc:9")],
+        "node string, key string",
+    )
+    persons = {r["node"]: r["component"] for r in identity.linked_students(keys).collect()}
+    assert persons == {"U|1": "U|1", "U|2": "U|1", "V|3": "U|1", "W|4": "W|4"}
