@@ -23,6 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ TOLERANCE = 1e-4
 BAND_VALUES, BANDS = 4, 14  # a pair at the threshold shares a band with probability 0.9994
 STEP, STEPS = 16, 4  # further values are compared in STEPS steps of STEP
 BLOCK_SETS = 512
+SLICE_WORDS = 1 << 18  # texts are worked on together up to this many words
 SHINGLE_BYTES = 5  # 40 bits: in a pair of texts, no two of some hundred shingles collide
 
 _NO_BUCKET = np.iinfo("i8").max
@@ -97,10 +99,22 @@ def _shingles(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tupl
     return docs[new], found[new]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of whole texts that a worker's memory holds easily."""
+    for batch in batches:
+        words = np.cumsum(pa.compute.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(batch):
+            before = words[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(words, before + SLICE_WORDS, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_values = BANDS * BAND_VALUES + STEP * STEPS
     factors = np.random.default_rng(7).integers(0, 1 << 32, n_values, "u4") | np.uint32(1)
-    for batch in batches:
+    for batch in _slices(batches):
         lists = batch.column(2)
         edges = np.asarray(lists.offsets).astype("i8")
         words = np.asarray(lists.values).view("u8")[edges[0] : edges[-1]]
