@@ -112,31 +112,35 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text (row, doc_id, word hashes) its set; null for a text without words."""
     n_values = BANDS * BAND_VALUES + STEP * STEPS
     factors = np.random.default_rng(7).integers(0, 1 << 32, n_values, "u4") | np.uint32(1)
     for batch in _slices(batches):
-        lists = batch.column(2)
-        edges = np.asarray(lists.offsets).astype("i8")
-        words = np.asarray(lists.values).view("u8")[edges[0] : edges[-1]]
-        counts = np.diff(edges)
-        some = np.flatnonzero(counts)  # an empty text has no shingles and no links
-        docs, found = _shingles(words, (edges[:-1] - edges[0])[some], counts[some])
-        if not len(some):
+        counts = pa.compute.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+        if not counts.all():
+            none = batch.filter(pa.array(counts == 0))
+            nulls = [pa.nulls(len(none), f.type) for f in list(_SETS)[2:]]
+            yield pa.record_batch([*none.columns[:2], *nulls], schema=_SETS)
+            batch = batch.filter(pa.array(counts > 0))
+            counts = counts[counts > 0]
+        if not len(batch):
             continue
-        starts = np.searchsorted(docs, np.arange(len(some)))
+        counts = counts.astype("i8")
+        words = batch.column(2).flatten().to_numpy().view("u8")
+        docs, found = _shingles(words, np.cumsum(counts) - counts, counts)
+        starts = np.searchsorted(docs, np.arange(len(counts)))
         sizes = np.diff(np.append(starts, len(docs)))
         short = (_mixed(found) >> np.uint64(32)).astype("u4")
         values = np.stack([np.minimum.reduceat(short * f, starts) for f in factors], axis=1)
         set_ids = _mixed(np.add.reduceat(_mixed(found + np.uint64(1)), starts)).view("i8")
-        bands = np.zeros((len(some), BANDS), "u8")
+        bands = np.zeros((len(counts), BANDS), "u8")
         for k in range(BAND_VALUES):
             bands = _mixed(bands + values[:, k * BANDS : (k + 1) * BANDS])
         bands = _mixed(bands + np.arange(BANDS, dtype="u8")).view("i8")
         raw = found.astype("<u8").view("u1").reshape(-1, 8)[:, :SHINGLE_BYTES]
         further = np.ascontiguousarray(values[:, BANDS * BAND_VALUES :])
         columns = [
-            batch.column(0).take(pa.array(some)),
-            batch.column(1).take(pa.array(some)),
+            *batch.columns[:2],
             pa.array(set_ids),
             pa.array(sizes.astype("i4")),
             pa.array(list(bands), pa.list_(pa.int64())),
@@ -235,27 +239,28 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["set_id", "other_id", "links"])
 
 
-def _linked_sets(sets: DataFrame) -> DataFrame:
-    """(set_id, other_id, links) from every bucket, of sets with `copies`."""
-    bands = sets.select("set_id", F.posexplode("bands").alias("band", "bucket"))
+def _linked_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(set_id, other_id, links) from every bucket. groups has a text per set (set_id,
+    row, copies); only texts that meet others are moved with their shingles."""
+    sets = texts.select("set_id", "row", "bands").join(groups, ["set_id", "row"])
+    bands = sets.select("set_id", "row", "copies", F.posexplode("bands").alias("band", "bucket"))
     buckets = bands.groupBy("bucket").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("who")
     )
     buckets = buckets.where("members > 1").groupBy("members", "who").agg(F.min("bucket").alias("bucket"))
     n_blocks = F.ceil(F.col("members") / F.lit(BLOCK_SETS)).cast("int")
     met = bands.join(buckets.select("bucket", n_blocks.alias("n_blocks")), "bucket")
-    per_set = met.groupBy("set_id").agg(
+    per_set = met.groupBy("row", "set_id", "copies").agg(
         F.collect_list(F.struct("band", "bucket", "n_blocks")).alias("met")  # at most one per band
     )
-    wide = sets.join(per_set, "set_id").select(
+    wide = texts.select("row", "n_shingles", "values", "shingles").join(per_set, "row").select(
         "set_id", "copies", "n_shingles", "values", "shingles",
         F.expr("transform(met, m -> struct(m.band, m.bucket))").alias("buckets"),
         F.explode("met").alias("m"),
     )
     block = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("m.n_blocks")).cast("int")
-    wide = wide.withColumn("block", block)
     other = F.explode(F.sequence(F.lit(0), F.col("m.n_blocks") - 1))
-    meeting = wide.withColumn("other", other).select(
+    meeting = wide.withColumn("block", block).withColumn("other", other).select(
         F.col("m.bucket").alias("bucket"),
         F.least("block", "other").alias("block_a"),
         F.greatest("block", "other").alias("block_b"),
@@ -268,38 +273,39 @@ def _linked_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _classes(rows: DataFrame) -> DataFrame:
-    """(row, doc_id, class_id, links, keep_row) of rows (row, doc_id, text)."""
+def _classes(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, class_id, n_links, keep_row) per document (row, doc_id, text)."""
     words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    text_sets = staged(
-        rows.select("row", "doc_id", F.coalesce(hashes, F.array().cast("array<bigint>")).alias("words"))
-        .mapInArrow(_make_sets, _SETS_SQL),
-        "shingles",
+    hashes = F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
+    texts = staged(docs.select("row", "doc_id", hashes).mapInArrow(_make_sets, _SETS_SQL), "shingles")
+    groups = texts.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.count("*").alias("copies"), F.min("row").alias("row")
     )
-    groups = text_sets.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
-    sets = text_sets.join(groups, ["set_id", "row"])
-    links = staged(_linked_sets(sets), "links")
+    links = staged(_linked_sets(texts, groups), "links")
     parts = connected_components(links.select(F.col("set_id").alias("a"), F.col("other_id").alias("b")))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    grouped = (
+    sets = (
         groups.select("set_id", "copies")
         .join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(totals, "set_id", "left")
         .select(
             "set_id",
             F.coalesce("component", "set_id").alias("component"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    member = text_sets.select("row", "doc_id", "set_id").join(grouped, "set_id").drop("set_id")
-    first = member.groupBy("component").agg(
+    members = texts.select("row", "doc_id", "set_id").join(sets, "set_id", "left").drop("set_id")
+    first = members.where("component IS NOT NULL").groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     )
-    found = member.join(first, "component").select(
-        "row", F.col("first.doc_id").alias("class_id"), "links", F.col("first.row").alias("keep_row")
+    alone = F.col("first").isNull()
+    return members.join(first, "component", "left").select(
+        "row",
+        "doc_id",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(alone, F.col("row")).otherwise(F.col("first.row")).alias("keep_row"),
     )
-    return found
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:
@@ -312,12 +318,8 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     a class is named after one only if it has no other. Other columns are ignored;
     no documents give no rows.
     """
-    rows = staged(with_row(docs.select(F.col("doc_id").cast("long"), "text"), "row"), "near-copies")
-    return rows.select("row", "doc_id").join(_classes(rows), "row", "left").select(
-        "doc_id",
-        F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
-    )
+    numbered = with_row(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+    return _classes(numbered).select("doc_id", "class_id", "n_links")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
