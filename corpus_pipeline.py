@@ -1,39 +1,67 @@
 """From raw documents to packed training sequences.
 
-Every stage reads what the one before it wrote. All but the last return the columns
-of `documents`; the last returns the packed pieces.
+Every stage reads what the one before it wrote, and first discards the tables that the
+one before it staged. All but the last return the columns of `documents`; the last
+returns the packed pieces.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import exact_copies, mixing, near_copies, packing, queries, rules
-from mise.llm.shared import staged
+from mise.llm.shared import discard, shared_folder, staged_folders, stored
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_left: list[str] = []  # tables that the last stage staged
+
+
+def stage(work: Stage) -> Stage:
+    """A stage that first discards what the one before it staged; its result has been
+    written by then."""
+
+    @wraps(work)
+    def after_last(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        discard(spark, _left)
+        known = len(staged_folders)
+        result = work(spark, docs, tables_dir)
+        _left[:] = staged_folders[known:]
+        return result
+
+    return after_last
 
 
+@stage
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality policy."""
     judged = rules.with_ledger(docs, name="_ledger")
     return judged.where(rules.passes(F.col("_ledger.failures"), queries.POLICY)).drop("_ledger")
 
 
+@stage
 def exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_copies.without_copies(docs)
 
 
+@stage
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     return near_copies.without_near_copies(docs)
 
 
+@stage
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents in the order of the source mixture."""
     return mixing.mixed(docs, mixing.natural_weights(docs, queries.BALANCE))
 
 
+@stage
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of the documents, packed into sequences of 4096 tokens."""
     return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), end_id=2)
@@ -51,6 +79,6 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of tables_dir."""
     docs = queries.documents(spark, tables_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    for name, work in STAGES:
+        docs = stored(work(spark, docs, tables_dir), shared_folder(spark, name.replace(" ", "-")))
     return docs

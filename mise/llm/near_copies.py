@@ -24,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.shared import staged, with_row
@@ -48,12 +48,9 @@ _SETS = pa.schema(
         ("n_shingles", pa.int32()),
         ("bands", pa.list_(pa.int64())),
         ("values", pa.binary()),
-        ("shingles", pa.binary()),
     ]
 )
-_SETS_SQL = (
-    "row long, doc_id long, set_id long, n_shingles int, bands array<long>, values binary, shingles binary"
-)
+_SETS_SQL = "row long, doc_id long, set_id long, n_shingles int, bands array<long>, values binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -137,7 +134,6 @@ def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(BAND_VALUES):
             bands = _mixed(bands + values[:, k * BANDS : (k + 1) * BANDS])
         bands = _mixed(bands + np.arange(BANDS, dtype="u8")).view("i8")
-        raw = found.astype("<u8").view("u1").reshape(-1, 8)[:, :SHINGLE_BYTES]
         further = np.ascontiguousarray(values[:, BANDS * BAND_VALUES :])
         columns = [
             *batch.columns[:2],
@@ -145,11 +141,23 @@ def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(sizes.astype("i4")),
             pa.array(list(bands), pa.list_(pa.int64())),
             pa.array([v.tobytes() for v in further], pa.binary()),
-            pa.array([raw[a : a + n].tobytes() for a, n in zip(starts, sizes)], pa.binary()),
         ]
         yield pa.record_batch(columns, schema=_SETS)
 
 
+def _add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the third column, word hashes of texts with words, by the shingles."""
+    for batch in _slices(batches):
+        counts = pa.compute.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False).astype("i8")
+        words = batch.column(2).flatten().to_numpy().view("u8")
+        docs, found = _shingles(words, np.cumsum(counts) - counts, counts)
+        edges = np.searchsorted(docs, np.arange(len(counts) + 1))
+        raw = found.astype("<u8").view("u1").reshape(-1, 8)[:, :SHINGLE_BYTES]
+        sets = pa.array([raw[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+        columns = [*batch.columns[:2], sets, *batch.columns[3:]]
+        yield pa.record_batch(columns, names=batch.schema.names)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[dict]]:
     """The rows of each group, from batches sorted by their first `keys` columns."""
     key, rows = None, []
@@ -239,11 +247,16 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["set_id", "other_id", "links"])
 
 
-def _linked_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def _word_hashes(text: str) -> Column:
+    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
+
+
+def _linked_sets(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """(set_id, other_id, links) from every bucket. groups has a text per set (set_id,
-    row, copies); only texts that meet others are moved with their shingles."""
-    sets = texts.select("set_id", "row", "bands").join(groups, ["set_id", "row"])
-    bands = sets.select("set_id", "row", "copies", F.posexplode("bands").alias("band", "bucket"))
+    row, copies); shingles are made again only for texts that meet others."""
+    one_each = sets.select("set_id", "row", "bands").join(groups, ["set_id", "row"])
+    bands = one_each.select("set_id", "row", "copies", F.posexplode("bands").alias("band", "bucket"))
     buckets = bands.groupBy("bucket").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("who")
     )
@@ -253,7 +266,12 @@ def _linked_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
     per_set = met.groupBy("row", "set_id", "copies").agg(
         F.collect_list(F.struct("band", "bucket", "n_blocks")).alias("met")  # at most one per band
     )
-    wide = texts.select("row", "n_shingles", "values", "shingles").join(per_set, "row").select(
+    meets = sets.select("row", "n_shingles", "values").join(per_set, "row")
+    described = docs.select("row", "text").join(meets, "row").select(
+        "set_id", "copies", _word_hashes("text").alias("shingles"), "n_shingles", "values", "met"
+    )
+    kinds = described.schema.simpleString()[len("struct<") : -1].replace("shingles:array<bigint>", "shingles:binary", 1)
+    wide = described.mapInArrow(_add_shingles, kinds).select(
         "set_id", "copies", "n_shingles", "values", "shingles",
         F.expr("transform(met, m -> struct(m.band, m.bucket))").alias("buckets"),
         F.explode("met").alias("m"),
@@ -274,14 +292,14 @@ def _linked_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _classes(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, class_id, n_links, keep_row) per document (row, doc_id, text)."""
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    hashes = F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
-    texts = staged(docs.select("row", "doc_id", hashes).mapInArrow(_make_sets, _SETS_SQL), "shingles")
+    """(row, doc_id, class_id, n_links, keep_row) per document of the staged table
+    docs (row, doc_id, text)."""
+    hashed = docs.select("row", "doc_id", _word_hashes("text"))
+    texts = staged(hashed.mapInArrow(_make_sets, _SETS_SQL), "min-hashes")
     groups = texts.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.count("*").alias("copies"), F.min("row").alias("row")
     )
-    links = staged(_linked_sets(texts, groups), "links")
+    links = staged(_linked_sets(docs, texts, groups), "links")
     parts = connected_components(links.select(F.col("set_id").alias("a"), F.col("other_id").alias("b")))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     sets = (
@@ -319,12 +337,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     no documents give no rows.
     """
     numbered = with_row(docs.select(F.col("doc_id").cast("long"), "text"), "row")
-    return _classes(numbered).select("doc_id", "class_id", "n_links")
+    return _classes(staged(numbered, "near-copies")).select("doc_id", "class_id", "n_links")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the least doc_id, with all columns."""
     rows = staged(with_row(docs.select(F.struct("*").alias("doc")), "row"), "near-copies")
     found = _classes(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text")))
-    dropped = found.where("row <> keep_row").select("row")
+    # stored by itself, its size lets Spark decide whether the documents must move
+    dropped = staged(found.where("row <> keep_row").select("row"), "dropped")
     return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -17,6 +17,15 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid4().hex}"
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """df written to a new folder and read from there."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+staged_folders: list[str] = []  # what `staged` wrote in this process and is still there
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """df written to a shared table and read from there.
 
@@ -24,8 +33,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     did it, and each reads only the columns it needs.
     """
     folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    staged_folders.append(folder)
+    return stored(df, folder)
+
+
+def discard(spark: SparkSession, folders: list[str]) -> None:
+    """Delete tables that `staged` wrote in this process. Results that were built on
+    them must have been written by then."""
+    for folder in [f for f in folders if f in staged_folders]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        staged_folders.remove(folder)
 
 
 def with_row(df: DataFrame, name: str = "_row") -> DataFrame:
