@@ -16,7 +16,7 @@ import heapq
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.shared import running_total, staged, with_row
@@ -58,19 +58,19 @@ def cycle(given: Mapping[str, int]) -> list[tuple[str, int, int]]:
     return plan
 
 
-def _streams(spark: SparkSession, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _streams(rows: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sources with a stream of their own (source, stream, per_cycle) and the
     turns of one cycle (stream, k, turn).
 
-    Sources whose weight is at most one turn share stream 0. So fewer than TURNS
-    weights reach the driver, however many sources there are.
+    Sources whose weight is at most one turn, or that have none, share stream 0. So
+    fewer than TURNS weights reach the driver, however many sources there are.
     """
+    spark = rows.sparkSession
     total = targets.agg(F.sum("weight")).first()[0] or 0.0
     large = targets.where(F.col("weight") * TURNS > total).select("source", "weight").collect()
     weights = {str(i + 1): float(r["weight"]) for i, r in enumerate(sorted(large))}
-    shared = total - sum(weights.values())
-    if not weights or shared > total / TURNS / 2:
-        weights["0"] = max(shared, total / TURNS) or 1.0
+    if not weights or not rows.where(~F.col("source").isin([r["source"] for r in large])).isEmpty():
+        weights["0"] = max(total - sum(weights.values()), total / TURNS) or 1.0
     given = turns_of(weights)
     names = [[int(i), r["source"], given[i]] for i, r in zip(weights, sorted(large))]
     turns = [[int(s), k, t] for s, k, t in cycle(given)]
@@ -99,7 +99,7 @@ def natural_weights(docs: DataFrame, exponent: float, text: str = "text", source
 
 def _scheduled(rows: DataFrame, targets: DataFrame, block_bytes: int) -> DataFrame:
     """rows (source, size, _row, ...) with block, release, deadline and turn."""
-    sources, turns = _streams(rows.sparkSession, targets)
+    sources, turns = _streams(rows, targets)
     # both tables have at most TURNS rows
     named = rows.join(F.broadcast(sources.drop("per_cycle")), "source", "left").fillna(0, ["stream"])
     placed = running_total(named, ["stream"], F.col("size"), "_start")
