@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from mise.schemas import MONEY
 
 # Shape of a report date: d/m/yyyy, day and month with 1-2 digits.
-DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-# A plain decimal number: optional sign, digits, optional dot and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# A plain decimal number: optional sign, digits, optional dot and one or two digits.
+# More places would be a thousands separator, which must not pass for a decimal dot.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,10 +55,8 @@ def parse_date_strict(c: Column | str, what: str) -> Column:
 
 
 def parse_money_strict(c: Column | str, what: str) -> Column:
-    """Plain decimal text as decimal(18,2); null stays null; other text fails.
-
-    A third decimal place is rounded half up.
-    """
+    """Decimal text with up to two places as decimal(18,2); null stays null; other
+    text fails."""
     c = _col(c)
     return (
         F.when(c.isNull(), F.lit(None).cast(MONEY))

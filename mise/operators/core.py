@@ -8,7 +8,7 @@
   its rows per key before the shuffle; a hot key never gathers its rows in
   one task, unlike a window sort.
 - attach_branch_label: the branch label (Unidade) of every row, from the
-  branches dimension, broadcast only when its size is checked to be small.
+  branches dimension.
 """
 
 from __future__ import annotations
@@ -58,33 +58,25 @@ def first_in_source_order(
     return df.groupBy(*keys).agg(picked).select(*keys, "_first.*")
 
 
-_SMALL: dict[tuple, bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast join only after counting that df has at most max_rows.
 
     Above the limit the frame is returned unchanged and the planner picks a
     shuffle join, so a dimension that grows never floods executor memory.
-    The decision is remembered per session, plan and input files, so a
-    dimension used by several joins is counted once and a rewritten one is
-    counted again.
     """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SMALL[key] else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def attach_branch_label(df: DataFrame, branches: DataFrame, name: str = "Unidade") -> DataFrame:
     """Add the branch label of each row's branch_code as column `name`.
 
-    A row whose branch is not in the dimension keeps a null label.
+    A row whose branch is not in the dimension keeps a null label. The planner
+    broadcasts the dimension while its files are small.
     """
     labels = branches.select(
         F.col("branch_code").alias("_label_code"),
         F.col("branch_label").alias(name),
     )
-    labels = broadcast_if_small(labels)
     joined = df.join(labels, df["branch_code"] == labels["_label_code"], "left")
     return joined.drop("_label_code")

@@ -3,7 +3,7 @@ load, rooms, students at risk, absence streaks and distinct-student sketches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.operators import count_where
@@ -12,8 +12,7 @@ from mise.plans.datasets import KITCHEN_ROOM, PRESENT, RECENT_DAYS, latest_lesso
 from mise.plans.reports import Reports
 from mise.schemas import ATTENDANCE_COLUMNS
 
-# Upper bound on distinct status texts turned into columns by the pivot.
-MAX_PIVOT_STATUSES = 1_000
+STATUSES = ("Presente", "Ausente", "Justificado")
 
 
 def _status_is(value: str):
@@ -104,25 +103,27 @@ def kitchen_room_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attendance_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per student and class, one count column per status text in the data.
+    """Per student and class, how often each attendance status was marked.
 
-    The status values are found first (a small distinct query, checked
-    against MAX_PIVOT_STATUSES) and passed to the pivot, so the column set
-    follows the data. Rows without a status are counted in `sem_status`.
+    The three statuses that reports define have a column each, lessons without a
+    status are counted in `sem_status`, and every other text, however many there are,
+    in the map `outros` from text to count.
     """
+    keys = ["Unidade", "CodigoAluno", "NomeTurma"]
     att = Reports(spark, tables_dir).attendance.where(
         F.col("Unidade").isNotNull() & F.col("CodigoAluno").isNotNull() & F.col("NomeTurma").isNotNull()
     )
-    statuses = [
-        r["Presente"]
-        for r in att.where(F.col("Presente").isNotNull()).select("Presente").distinct()
-        .orderBy("Presente").limit(MAX_PIVOT_STATUSES + 1).collect()
-    ]
-    if len(statuses) > MAX_PIVOT_STATUSES:
-        raise ValueError(f"more than {MAX_PIVOT_STATUSES} status texts; refusing to pivot")
-    counts = [count_where(F.col("Presente") == s).alias(s) for s in statuses]
-    return att.groupBy("Unidade", "CodigoAluno", "NomeTurma").agg(
-        *counts, count_where(F.col("Presente").isNull()).alias("sem_status")
+    status = F.col("Presente")
+    counted = att.groupBy(*keys, "Presente").agg(F.count("*").alias("n"))
+    other = F.when(status.isNotNull() & ~status.isin(*STATUSES), F.struct("Presente", "n"))
+
+    def total(of: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0))
+
+    return counted.groupBy(*keys).agg(
+        *[total(status == s).alias(s) for s in STATUSES],
+        total(status.isNull()).alias("sem_status"),
+        F.map_from_entries(F.collect_list(other)).alias("outros"),
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from mise import schemas
 from mise.plans import datasets, summaries
+from mise.session import ensure_checkpoint_dir
 from mise.sources import fs
 from mise.sources.datasets import (
     CSV_OPTIONS,
@@ -33,13 +34,14 @@ from mise.sources.datasets import (
     folder_path,
     output_root,
     publish,
+    read_dataset,
     stage_csv,
     stage_parquet,
 )
 from mise.sources.tables import Tables
 
 # Bump when the meaning of a dataset changes, so old journals are not reused.
-LOGIC_VERSION = "2"
+LOGIC_VERSION = "3"
 INPUT_TABLES = [
     "branches", "payment_ledger", "payment_detail", "debt_report",
     "receivable_report", "enrolment_report", "attendance_report",
@@ -261,12 +263,6 @@ def build_student_overview(spark: SparkSession, tables_dir: str, output_dir: str
     return publish_one(spark, tables_dir, "resumo_alunos_turma", output_dir)
 
 
-
-
-# Upper bound on branches refreshed by one subset run (they are listed on the driver).
-MAX_SUBSET_BRANCHES = 10_000
-
-
 def refresh_branch_subset(
     spark: SparkSession,
     tables_dir: str,
@@ -281,24 +277,28 @@ def refresh_branch_subset(
     anchors (latest lesson, latest overdue date) are still computed over all
     branches, so the refreshed rows equal those of a full refresh. By
     default the chosen branches are those with landed pages. Everything is
-    staged before anything is published, as in a full refresh. Returns one
-    row per dataset with its row and column counts.
+    staged before anything is published, as in a full refresh. While a dataset
+    has no published version to keep other branches' rows from, all branches are
+    refreshed. Returns one row per dataset with its row and column counts.
     """
+    root = output_root(spark, output_dir)
+    if any(current_folder(spark, root, name) is None for name in schemas.DATASETS):
+        return refresh_reports(spark, tables_dir, output_dir)
     t = Tables(spark, tables_dir)
     if branch_codes is None:
-        found = t.landed_pages.select("branch_code").distinct().limit(MAX_SUBSET_BRANCHES + 1).collect()
-        branch_codes = [r[0] for r in found]
-    codes = sorted(set(branch_codes))
-    if len(codes) > MAX_SUBSET_BRANCHES:
-        raise ValueError("too many branches for a subset refresh; run refresh_reports")
-    labels = [r[0] for r in t.branches.where(F.col("branch_code").isin(codes)).select("branch_label").collect()]
-    root = output_root(spark, output_dir)
+        chosen = t.landed_pages.select("branch_code").distinct()
+    else:
+        chosen = spark.createDataFrame([(c,) for c in set(branch_codes)], "branch_code bigint")
+    ensure_checkpoint_dir(spark)
+    chosen = chosen.where("branch_code IS NOT NULL").checkpoint()
+    labels = t.branches.join(chosen, "branch_code", "left_semi").select(F.col("branch_label").alias("Unidade"))
+    which = chosen.agg(F.count("*"), F.bit_xor(F.xxhash64("branch_code"))).first()
     version = fs.fingerprint(
-        spark, t.paths(*INPUT_TABLES), salt=f"{LOGIC_VERSION}:subset:{','.join(map(str, codes))}"
+        spark, t.paths(*INPUT_TABLES), salt=f"{LOGIC_VERSION}:subset:{which[0]}:{which[1]}"
     )
 
     def only(df: DataFrame) -> DataFrame:
-        return df.where(F.col("branch_code").isin(codes))
+        return df.join(chosen, "branch_code", "left_semi")
 
     anchor = datasets.latest_lesson(datasets.attendance(t.attendance_report, t.branches))
     cutoff = summaries.latest_due(datasets.debts(t.debt_report, t.branches))
@@ -306,17 +306,14 @@ def refresh_branch_subset(
 
     def stage(name: str, fresh: DataFrame) -> None:
         merged = fresh.select(*schemas.DATASETS[name])
-        previous = current_folder(spark, root, name)
-        if previous is not None:
-            kept = spark.read.parquet(folder_path(root, name, previous)).where(
-                ~F.coalesce(F.col("Unidade").isin(labels), F.lit(False))
-            )
-            merged = kept.select(*schemas.DATASETS[name]).unionByName(merged)
+        previous = read_dataset(spark, root, name)
+        kept = previous.join(labels, "Unidade", "left_anti")
+        merged = kept.select(*schemas.DATASETS[name]).unionByName(merged)
         staged[name] = stage_parquet(merged, root, name, version)
 
     def fresh_rows(name: str) -> DataFrame:
         rows = spark.read.parquet(folder_path(root, name, staged[name]))
-        return rows.where(F.col("Unidade").isin(labels))
+        return rows.join(labels, "Unidade", "left_semi")
 
     exports: dict[str, str] = {}
     builders = {

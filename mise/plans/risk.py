@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,19 +110,35 @@ def features(reports: Reports) -> DataFrame:
     )
 
 
+PRIOR_ENROLMENTS = 20  # a course with few enrolments stays close to the overall rate
+
+
+def course_rates(train: DataFrame) -> DataFrame:
+    """The share of withdrawn training enrolments per course, as one number, so that
+    any number of course spellings can be told apart."""
+    overall = train.select(F.avg("label")).scalar()
+    smoothed = (F.sum("label") + overall * PRIOR_ENROLMENTS) / (F.count("*") + PRIOR_ENROLMENTS)
+    return train.groupBy("Curso").agg(smoothed.alias("course_rate"))
+
+
 def withdrawal_risk_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Risk of withdrawal in [0, 1] for every held-out enrolment."""
     ensure_checkpoint_dir(spark)
     data = features(Reports(spark, tables_dir)).checkpoint()
     train = data.where(~F.col("held_out")).withColumn("label", F.col("withdrawn").cast("double"))
+    rates = course_rates(train).checkpoint()
+
+    def rated(rows: DataFrame) -> DataFrame:
+        # a course without training rows counts as -1, like other unknown features
+        return rows.join(rates, "Curso", "left").fillna(-1.0, ["course_rate"])
+
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="Curso", outputCol="curso_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC_FEATURES + ["curso_ix"], outputCol="features"),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "course_rate"], outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                       maxBins=64, seed=seed),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(data.where(F.col("held_out")))
+    model = pipeline.fit(rated(train))
+    scored = model.transform(rated(data.where(F.col("held_out"))))
     return scored.select(
         "Unidade", "Matricula", "withdrawn",
         vector_to_array("probability")[1].alias("risk"),

@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from mise.sources import fs
 
 OUTPUT_DIR_CONF = "spark.mise.outputDir"
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    # blanks at the ends of a value belong to it
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -132,4 +139,6 @@ def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder = current_folder(spark, root, name, export=True)
     if folder is None:
         raise FileNotFoundError(f"export {name} has not been published under {root}")
-    return spark.read.options(**CSV_OPTIONS).csv(folder_path(root, name, folder, export=True))
+    # A quoted value may hold line breaks. The null value only has to differ from the
+    # empty text: a cell without quotes is null, "" is empty.
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue="\u0000").csv(folder_path(root, name, folder, export=True))
