@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.operators import attach_branch_label, count_where
+from mise.operators import attach_branch_label, count_where, first_in_source_order
 from mise.plans import datasets, summaries
 from mise.plans.reports import Reports
+from mise.schemas import ENROLMENT_COLUMNS
 from mise.sources.tables import Tables
 
 
@@ -121,3 +122,37 @@ def students_without_enrolment(spark: SparkSession, tables_dir: str) -> DataFram
     return per_student.join(enrolled, ["Unidade", "CodigoAluno"], "left_anti").select(
         "Unidade", "CodigoAluno", *sources, "rows"
     )
+
+
+def enrolment_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and month of enrolment, how many enrolments are not yet withdrawn after
+    each further month, up to the latest month on record."""
+    t = Tables(spark, tables_dir)
+    firsts = first_in_source_order(
+        t.enrolment_report,
+        keys=["branch_code", "Matricula"],
+        values=[c for c in ENROLMENT_COLUMNS if c != "Matricula"],
+    )
+    enrolled = datasets.enrolments(firsts, t.branches).where(F.col("DataMatricula").isNotNull())
+    last = enrolled.select(F.max(F.greatest("DataMatricula", "DataBaixa"))).scalar()
+
+    def months(since, until):
+        return (F.year(until) - F.year(since)) * 12 + F.month(until) - F.month(since)
+
+    cohort = F.trunc("DataMatricula", "month").alias("cohort_month")
+    left_after = F.greatest(months("DataMatricula", "DataBaixa"), F.when(F.col("DataBaixa").isNotNull(), 0))
+    counted = enrolled.groupBy("Unidade", cohort, left_after.alias("after")).agg(F.count("*").alias("n"))
+    # a cohort has at most one entry per month
+    cohorts = counted.groupBy("Unidade", "cohort_month").agg(
+        F.sum("n").alias("enrolled"),
+        F.collect_list(F.when(F.col("after").isNotNull(), F.struct("after", "n"))).alias("left"),
+    )
+    by_month = cohorts.withColumn(
+        "month_no", F.explode(F.sequence(F.lit(0), months("cohort_month", last)))
+    )
+    gone = F.expr("aggregate(filter(left, x -> x.after <= month_no), 0L, (sum, x) -> sum + x.n)")
+    retained = F.col("enrolled") - gone
+    return by_month.select(
+        "Unidade", "cohort_month", "month_no", "enrolled", retained.alias("retained"),
+        (retained / F.col("enrolled")).alias("rate"),
+    )

@@ -11,13 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mise.functions import parse_date, parse_money_strict
-from mise.operators import attach_branch_label, count_where, sum_or_zero
+from mise.functions import parse_date, parse_date_strict, parse_money_strict
+from mise.operators import attach_branch_label, count_where, first_in_source_order, sum_or_zero
 from mise.operators.ranking import positions_in_sorted_groups
 from mise.plans import summaries
 from mise.plans.datasets import INTEREST_CONCEPT
 from mise.plans.reports import Reports
-from mise.schemas import MONEY
+from mise.schemas import DETAIL_COLUMNS, MONEY
 from mise.sources.tables import Tables
 
 CONFIRMED = summaries.CONFIRMED
@@ -335,3 +335,67 @@ def overdue_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
         sum_or_zero("_v", MONEY).alias("amount"),
         F.count_distinct("CodigoAluno").alias("students"),
     )
+
+
+def _distinct_lines(t: Tables) -> DataFrame:
+    """Detail lines without repeats: rows equal in all report cells and branch."""
+    return t.payment_detail.select("branch_code", *DETAIL_COLUMNS).distinct()
+
+
+def _ledger_firsts(t: Tables) -> DataFrame:
+    """The first ledger row of each payment that has an id."""
+    return first_in_source_order(
+        t.payment_ledger.where(F.col("CodigoCobranca").isNotNull()),
+        keys=["branch_code", "CodigoCobranca"],
+        values=["Valor", "Estado", "FormaPagamento", "DataPagamento"],
+    ).select(
+        "branch_code",
+        "CodigoCobranca",
+        parse_money_strict("Valor", "ledger Valor").alias("Valor"),
+        "Estado",
+        "FormaPagamento",
+        parse_date_strict("DataPagamento", "ledger DataPagamento").alias("DataRegistro"),
+        F.lit(True).alias("in_ledger"),
+    )
+
+
+def payments_for_student(
+    spark: SparkSession, tables_dir: str, unit: str | None = None, student: str | None = None
+) -> DataFrame:
+    """Every payment that names a student, in any state: what the student's detail lines
+    say and what the ledger says. Without unit (the branch label) and student (the
+    student code), the payments of every student."""
+    t = Tables(spark, tables_dir)
+    lines = attach_branch_label(_distinct_lines(t), t.branches)
+    if unit is not None:
+        lines = lines.where(F.col("Unidade") == unit)
+    if student is not None:
+        lines = lines.where(F.col("CodigoAluno") == student)
+    per_payment = lines.groupBy("branch_code", "Unidade", "CodigoAluno", "CodigoCobranca").agg(
+        F.count("*").alias("lines"),
+        sum_or_zero(parse_money_strict("Valor", "detail Valor"), MONEY).alias("lines_amount"),
+        F.array_sort(F.collect_set("Conceito")).alias("charges"),
+        F.max(parse_date("Data")).alias("last_paid"),
+    )
+    return per_payment.join(_ledger_firsts(t), ["branch_code", "CodigoCobranca"], "left").select(
+        "Unidade", "CodigoAluno", "CodigoCobranca", "lines", "lines_amount", "charges", "last_paid",
+        F.coalesce("in_ledger", F.lit(False)).alias("in_ledger"),
+        "Valor", "Estado", "FormaPagamento", "DataRegistro",
+    )
+
+
+def payment_amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose ledger amount is missing or differs from the sum of their lines."""
+    t = Tables(spark, tables_dir)
+    per_payment = _distinct_lines(t).groupBy("branch_code", "CodigoCobranca").agg(
+        F.count("*").alias("lines"),
+        sum_or_zero(parse_money_strict("Valor", "detail Valor"), MONEY).alias("lines_amount"),
+    )
+    both = _ledger_firsts(t).withColumnRenamed("Valor", "ledger_amount").join(
+        per_payment, ["branch_code", "CodigoCobranca"]
+    )
+    differs = F.col("ledger_amount").isNull() | (F.col("ledger_amount") != F.col("lines_amount"))
+    return attach_branch_label(both.where(differs), t.branches).select(
+        "Unidade", "CodigoCobranca", "Estado", "ledger_amount", "lines", "lines_amount",
+        (F.col("ledger_amount") - F.col("lines_amount")).cast(MONEY).alias("difference"),
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from mise.operators import attach_branch_label
 from mise.operators.components import connected_components
+from mise.plans import reports, summaries
+from mise.schemas import MONEY
 from mise.session import ensure_checkpoint_dir
 from mise.sources.tables import Tables
 
@@ -63,3 +65,47 @@ def student_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nodes.join(persons, "node").join(sizes, "component").where(
         F.col("component_size") >= 2
     ).select("Unidade", "CodigoAluno", F.col("component").alias("person_key"), "component_size")
+
+
+def person_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per person, over all branches and student codes: names, contracts, last
+    kitchen presence, and money paid, overdue and upcoming, each counted once.
+
+    Students whose branch or code is missing cannot be told apart and share a row
+    without a key, so that the money still adds up.
+    """
+    r = reports.Reports(spark, tables_dir)
+    student = ["Unidade", "CodigoAluno"]
+    overview = summaries.student_overview(
+        r.enrolments, r.attendance_summary, r.payments, r.debts, r.receivables
+    )
+    parts = [
+        overview.select(*student).distinct().withColumn("student", F.struct(*student)),
+        r.enrolments.select(*student, "Nome").distinct(),
+        summaries.active_contracts(r.enrolments).select(*student, "Contratos_ativos"),
+        summaries.paid(r.payments).select(*student, "Valor_Pago", "Data_Ultimo_Pago"),
+        summaries.overdue(r.debts).select(*student, "Valor_Vencido"),
+        summaries.upcoming(r.receivables, r.debts).select(*student, "Valor_a_Pagar"),
+        summaries.last_presence(r.attendance).select(*student, "UltimaPresenca"),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    links = student_identity_links(spark, tables_dir).select(*student, F.col("person_key").alias("_linked"))
+    key = F.coalesce("_linked", F.concat("Unidade", F.lit("|"), "CodigoAluno"))
+
+    def total(name: str, kind: str):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind)
+
+    persons = stacked.join(links, student, "left").groupBy(key.alias("person_key")).agg(
+        F.count("student").alias("students"),
+        F.count_distinct("student.Unidade").alias("branches"),
+        F.array_sort(F.collect_set("Nome")).alias("names"),
+        total("Contratos_ativos", "bigint").alias("contracts"),
+        total("Valor_Pago", MONEY).alias("paid"),
+        total("Valor_Vencido", MONEY).alias("overdue"),
+        total("Valor_a_Pagar", MONEY).alias("upcoming"),
+        F.max("Data_Ultimo_Pago").alias("last_payment"),
+        F.max("UltimaPresenca").alias("last_presence"),
+    )
+    return persons.where("students > 0")
