@@ -19,6 +19,7 @@ from mise.functions import (
 )
 from mise.operators import (
     attach_branch_label,
+    broadcast_if_small,
     count_where,
     first_in_source_order,
     not_equal_keep_null,
@@ -76,13 +77,6 @@ def typed_detail(detail: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
-def _with_id_key(df: DataFrame) -> DataFrame:
-    """Adds the payment id as a null-safe key: (_id text or '', _id_null)."""
-    return df.withColumn("_id", F.coalesce(F.col("CodigoCobranca"), F.lit(""))).withColumn(
-        "_id_null", F.col("CodigoCobranca").isNull()
-    )
-
-
 def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataFrame:
     """cobranca: every ledger row enriched from the first detail line of its payment.
 
@@ -92,31 +86,31 @@ def payments(ledger: DataFrame, detail: DataFrame, branches: DataFrame) -> DataF
     null id matching null id within the branch. The ledger's own date
     becomes DataRegistro and the detail date DataPagamento.
     """
-    # Null-safe matching on the id is equality on (text or '', is-null). Both
-    # the first-line aggregation and the join use these key columns, so the
-    # join reuses the aggregation's partitioning instead of shuffling again.
-    first_line = first_in_source_order(
-        _with_id_key(detail),
-        keys=["branch_code", "_id", "_id_null"],
-        values=["CodigoAluno", "Matricula", "Usuario", "Data", "Curso"],
-    ).select(
-        F.col("branch_code").alias("_d_branch"),
-        F.col("_id").alias("_d_id"),
-        F.col("_id_null").alias("_d_id_null"),
-        "CodigoAluno", "Matricula", "Usuario",
-        parse_date("Data").alias("DataPagamento"),
-        "Curso",
-        F.lit(True).alias("_matched"),
+    def first_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
+        first = first_in_source_order(lines, keys, ["CodigoAluno", "Matricula", "Usuario", "Data", "Curso"])
+        line = F.struct("CodigoAluno", "Matricula", "Usuario", parse_date("Data").alias("DataPagamento"), "Curso")
+        return first.select(*keys, line.alias("_line"))
+
+    has_id = F.col("CodigoCobranca").isNotNull()
+    by_id = first_lines(detail.where(has_id), ["branch_code", "CodigoCobranca"]).select(
+        F.col("branch_code").alias("_branch"), F.col("CodigoCobranca").alias("_id"), "_line"
+    )
+    # One line per branch answers all ledger rows without an id. These rows may be many,
+    # so in the join by id they get keys that match nothing and are dealt out evenly.
+    no_id = broadcast_if_small(
+        first_lines(detail.where(~has_id), ["branch_code"]).select(
+            F.col("branch_code").alias("_null_branch"), F.col("_line").alias("_null_line")
+        )
     )
-    typed = _with_id_key(
-        attach_branch_label(ledger, branches).select("branch_code", *_ledger_columns("DataRegistro"))
+    spread = F.concat(F.lit("\u0000"), F.xxhash64("src_file", "src_pos").cast("string"))
+    typed = attach_branch_label(ledger, branches).select(
+        "branch_code", F.coalesce("CodigoCobranca", spread).alias("_key"), *_ledger_columns("DataRegistro")
     )
-    joined = typed.join(
-        first_line,
-        (typed["branch_code"] == first_line["_d_branch"])
-        & (typed["_id"] == first_line["_d_id"])
-        & (typed["_id_null"] == first_line["_d_id_null"]),
-        "left",
+    joined = (
+        typed.join(by_id, (F.col("branch_code") == F.col("_branch")) & (F.col("_key") == F.col("_id")), "left")
+        .join(no_id, (F.col("branch_code") == F.col("_null_branch")) & ~has_id, "left")
+        .withColumn("_found", F.coalesce("_line", "_null_line"))
+        .select("*", "_found.*", F.col("_found").isNotNull().alias("_matched"))
     )
     merge = F.when(F.col("_matched"), F.lit("both")).otherwise(F.lit("left_only"))
     return joined.select(
