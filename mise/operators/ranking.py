@@ -42,11 +42,13 @@ def positions_in_sorted_groups(
         group, "_task", "_first_id",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    offsets = broadcast_if_small(offsets)
-    cond = numbered["_task"] == offsets["_task"]
-    cond = cond & numbered[group].eqNullSafe(offsets[group])
-    out = numbered.join(offsets, cond, "inner").select(
+    small = broadcast_if_small(offsets)
+    cond = numbered["_task"] == small["_task"]
+    cond = cond & numbered[group].eqNullSafe(small[group])
+    out = numbered.join(small, cond, "inner").select(
         numbered["*"],
-        (offsets["_offset"] + numbered["_id"] - offsets["_first_id"] + 1).alias(name),
-    )
-    return out.drop("_task", "_id").orderBy(F.col(group).asc_nulls_last(), F.col(name))
+        (small["_offset"] + numbered["_id"] - small["_first_id"] + 1).alias(name),
+    ).drop("_task", "_id")
+    if small is offsets:  # joined by a shuffle, which loses the order
+        return out.orderBy(F.col(group).asc_nulls_last(), F.col(name))
+    return out

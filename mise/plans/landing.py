@@ -3,14 +3,14 @@ and merging landed ledger and enrolment rows into their report tables."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mise.operators import attach_branch_label
 from mise.operators.upsert import state_transitions, upsert_latest
-from mise.schemas import REPORTS
+from mise.schemas import LEDGER_COLUMNS
 from mise.session import ensure_checkpoint_dir
-from mise.sources import batches, fs, pages
+from mise.sources import fs, landed, pages
 from mise.sources.datasets import folder_path, output_root, publish, stage_parquet
 from mise.sources.tables import Tables
 
@@ -23,66 +23,22 @@ def _version(spark: SparkSession, tables_dir: str, *tables: str) -> str:
     return fs.fingerprint(spark, Tables(spark, tables_dir).paths(*tables), salt="landing-2")
 
 
-def append_bound_rows(spark: SparkSession, bound: DataFrame, table_root: str, batch: str) -> None:
-    """Append bound rows to one table per report under table_root, each page
-    file once over all batches.
-
-    Each report table is written batch by batch (see mise.sources.batches):
-    a batch already committed is skipped, and page files bound by another
-    batch are left out.
-    """
-    todo = [r for r in REPORTS if batch not in batches.committed(spark, f"{table_root}/{r}")]
-    if not todo:
-        return
-    new = bound
-    for report in REPORTS:
-        path = f"{table_root}/{report}"
-        others = [k for k in batches.committed(spark, path) if k != batch]
-        seen = batches.read_batches(spark, path, _report_schema(report), others).select(
-            F.col("src_file").alias("page_file")
-        ).distinct()
-        new = new.join(seen, "page_file", "left_anti")
-    # Parsed once, written to each report table.
-    new = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for report in todo:
-            batches.write_batch(pages.named_rows(new, report), f"{table_root}/{report}", batch)
-    finally:
-        new.unpersist()
-
-
-def read_landed(spark: SparkSession, root: str, report: str) -> DataFrame:
-    """Rows appended so far to one report's landed table under <root>/landed."""
-    return batches.read_batches(spark, f"{root}/landed/{report}", _report_schema(report))
-
-
-def _report_schema(report: str) -> str:
-    _, columns = REPORTS[report]
-    cells = ", ".join(f"`{c}` string" for c in columns)
-    return f"{cells}, branch_code bigint, src_file string, src_pos int, landed_at timestamp_ntz"
-
-
 def ingest_landed_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bind every valid landed page (each page file once, at its earliest
     valid delivery) into report rows of text cells.
 
-    Also appends the rows to one table per report under
-    <output>/landed/<report> and writes the quarantine list, so pages that
-    cannot be bound can be fetched again. Returns the bound rows.
+    Also adds the pages that were not known yet to the log of landed pages
+    (see mise.sources.landed) under the output root: one table per report, and
+    the quarantine list, so pages that cannot be bound can be fetched again.
+    Returns the bound rows.
     """
-    landed = _landed(spark, tables_dir)
-    ensure_checkpoint_dir(spark)
-    # Parsed once: the report tables and the returned rows read the checkpoint.
-    bound = pages.bind_pages(landed).checkpoint()
-    root = output_root(spark, output_dir)
-    batch = _version(spark, tables_dir, "landed_pages")
-    append_bound_rows(spark, bound, f"{root}/landed", batch)
-    _publish_quarantine(spark, landed, root, batch)
-    return bound.select(*pages.BOUND_COLUMNS)
+    checked = landed.checked_once(_landed(spark, tables_dir))
+    landed.append(checked, output_root(spark, output_dir))
+    return pages.bind_rows(pages.first_valid(checked)).select(*pages.BOUND_COLUMNS)
 
 
-def _publish_quarantine(spark: SparkSession, landed: DataFrame, root: str, version: str) -> DataFrame:
-    folder = stage_parquet(pages.quarantine(landed), root, "quarantine", version)
+def _publish_quarantine(spark: SparkSession, landed_pages: DataFrame, root: str, version: str) -> DataFrame:
+    folder = stage_parquet(pages.quarantine(landed_pages), root, "quarantine", version)
     publish(spark, root, "quarantine", folder)
     return spark.read.parquet(folder_path(root, "quarantine", folder))
 
@@ -102,7 +58,10 @@ def fetch_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
-    return pages.named_rows(pages.bind_pages(_landed(spark, tables_dir)), report)
+    """The landed rows of one report; checkpointed, since a merge reads them several times."""
+    ensure_checkpoint_dir(spark)
+    delivered = _landed(spark, tables_dir).where(F.col("report") == report)
+    return pages.named_rows(pages.bind_pages(delivered), report).checkpoint()
 
 
 def merged_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +102,34 @@ def ledger_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How landed ledger updates change the state of payments in the ledger."""
     base = Tables(spark, tables_dir).payment_ledger
     return state_transitions(base, _candidates(spark, tables_dir, "ledger"), "CodigoCobranca", "Estado")
+
+
+def version_history(ledger: DataFrame, landed_rows: DataFrame, branches: DataFrame) -> DataFrame:
+    """Every version of each payment with the time it was valid.
+
+    Deliveries of a payment are taken in landing order. One that repeats all
+    cells of the delivery before it opens no version; a state that comes back
+    later does. Rows without a payment id are left out.
+    """
+    delivery = Window.partitionBy("branch_code", "CodigoCobranca").orderBy("landed_at", "src_file", "src_pos")
+    cells = F.struct(*LEDGER_COLUMNS)
+    rows = ledger.unionByName(landed_rows.select(*ledger.columns)).where("CodigoCobranca IS NOT NULL")
+    versions = rows.withColumn("_before", F.lag(cells).over(delivery)).where(~F.col("_before").eqNullSafe(cells))
+    until = F.lead("landed_at").over(delivery)
+    dated = versions.withColumns({
+        "version": F.row_number().over(delivery).cast("bigint"),
+        "valid_to": until,
+        "current": ~F.lead(F.lit(True), 1, False).over(delivery),
+    })
+    return attach_branch_label(dated, branches).select(
+        "Unidade", "CodigoCobranca", "version", "Estado", "Valor", "DataPagamento", "DataVencimento",
+        F.col("landed_at").alias("valid_from"), "valid_to", "current",
+    )
+
+
+def ledger_version_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the history of every payment in the ledger, for audits of past states."""
+    t = Tables(spark, tables_dir)
+    history = version_history(t.payment_ledger, _candidates(spark, tables_dir, "ledger"), t.branches)
+    return _publish_table(spark, history, tables_dir, "ledger_history", output_dir,
+                          ["payment_ledger", "landed_pages", "branches"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from mise import schemas
 from mise.plans import datasets, summaries
 from mise.session import ensure_checkpoint_dir
-from mise.sources import fs
+from mise.sources import batches, fs, landed
 from mise.sources.datasets import (
     CSV_OPTIONS,
     current_folder,
@@ -62,13 +62,21 @@ class StopRequested(RuntimeError):
 
 
 class RefreshRun:
-    """One refresh over one tables folder, publishing under one output root."""
+    """One refresh over one tables folder, publishing under one output root.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None):
+    with_landed=True merges the pages logged under the root into the tables.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                 with_landed: bool = False):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
         self.root = output_root(spark, output_dir)
-        self.run_id = fs.fingerprint(spark, self.tables.paths(*INPUT_TABLES), salt=LOGIC_VERSION)
+        self.tables = Tables(spark, tables_dir)
+        salt = LOGIC_VERSION
+        if with_landed:
+            self.tables = landed.CurrentTables(spark, tables_dir, self.root)
+            salt = ":".join([salt, *batches.committed(spark, landed.log_path(self.root))])
+        self.run_id = fs.fingerprint(spark, self.tables.paths(*INPUT_TABLES), salt=salt)
         self.journal = f"{self.root}/_runs/{self.run_id}"
 
     # -- journal -------------------------------------------------------
@@ -201,6 +209,22 @@ def refresh_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     return RefreshRun(spark, tables_dir, output_dir).run()
 
 
+def refresh_landed_reports(
+    spark: SparkSession, tables_dir: str, landed_pages: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """The nightly batch with newly landed pages carried into all datasets.
+
+    The pages not known yet are added to the log of landed pages under the
+    output root (invalid ones to its quarantine), and all eight datasets and
+    exports are published from the report tables with the whole log merged in.
+    A run without new pages changes nothing. Returns the student overview.
+    """
+    root = output_root(spark, output_dir)
+    landed.append(landed.checked_once(landed_pages), root)
+    RefreshRun(spark, tables_dir, root, with_landed=True).run()
+    return read_dataset(spark, root, "resumo_alunos_turma")
+
+
 def resume_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the nightly batch, continuing a stopped run over the same input.
 

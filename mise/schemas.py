@@ -46,6 +46,8 @@ REPORTS = {
     "enrolments": ("enrolment_report", ENROLMENT_COLUMNS),
     "attendance": ("attendance_report", ATTENDANCE_COLUMNS),
 }
+# Reports whose rows have a key within their branch: a later version replaces them.
+REPORT_KEYS = {"ledger": "CodigoCobranca", "enrolments": "Matricula"}
 REPORT_WIDTHS = {name: len(cols) for name, (_, cols) in REPORTS.items()}
 REPORT_TABLES = {table: cols for table, cols in REPORTS.values()}
 

@@ -31,7 +31,17 @@ from mise.plans import datasets
 from mise.plans.datasets import ATTENDANCE_STATUSES, PRESENT, RECENT_DAYS
 from mise.sources import batches, pages
 from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
-from mise.streaming.common import APPLIED_SCHEMA, batch_key, earlier_keys, is_done, landed_stream, run_available
+from mise.sources.landed import new_deliveries
+from mise.streaming.common import (
+    DELIVERIES,
+    FILES_PER_BATCH,
+    batch_key,
+    delivery_log,
+    is_done,
+    known_deliveries,
+    landed_stream,
+    run_available,
+)
 
 KEYS = ["Unidade", "CodigoAluno", "NomeTurma"]
 COUNTS = ["n_rows", *[f"n_{s}" for s in ATTENDANCE_STATUSES], "n_present_like"]
@@ -174,21 +184,21 @@ def apply_batch(spark: SparkSession, batch: DataFrame, branches: DataFrame, root
     applied = _path(root, "applied")
     if is_done(spark, applied, batch_id):
         return
-    batch = batch.where(F.col("report") == "attendance").persist()
+    known = known_deliveries(spark, applied, batch_id)
+    checked = pages.check_envelopes(batch.where(F.col("report") == "attendance")).drop("body").persist()
     try:
-        seen = batches.read_batches(spark, applied, APPLIED_SCHEMA, earlier_keys(spark, applied, batch_id))
-        deliveries = pages.first_valid_deliveries(batch).join(seen, "page_file", "left_anti").persist()
-        rows = pages.named_rows(pages.bind_rows(deliveries), "attendance")
+        first, _, new = new_deliveries(checked, known)
+        rows = pages.named_rows(pages.bind_rows(first), "attendance")
         _apply_rows(spark, datasets.attendance(rows, branches), root, batch_key(batch_id))
-        batches.write_batch(deliveries.select("page_file"), applied, batch_key(batch_id))
-        deliveries.unpersist()
+        log = {DELIVERIES: delivery_log(known, new, batch_id)}
+        batches.write_parts(spark, log, applied, batch_key(batch_id))
     finally:
-        batch.unpersist()
+        checked.unpersist()
 
 
 def summarise_landed_attendance(spark: SparkSession, source_dir: str, attendance_report: DataFrame,
                                 branches: DataFrame, root: str, checkpoint: str,
-                                max_files_per_trigger: int = 1, page_files: bool = False):
+                                max_files_per_trigger: int = FILES_PER_BATCH, page_files: bool = False):
     """Fold every attendance page available in source_dir into the summary,
     starting from the attendance report table and resuming from checkpoint."""
     seed(spark, attendance_report, branches, root)

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mise.sources import batches
+from mise.sources.landed import DELIVERY_SCHEMA
 from mise.sources.pages import PAGE_FILE_OPTIONS, page_file_rows
 
 LANDED_SCHEMA = (
     "page_file string, report string, branch_code bigint, fetch_no int, page_no int, "
     "page_count int, landed_at timestamp_ntz, body string"
 )
-APPLIED_SCHEMA = "page_file string"
+DELIVERIES = "deliveries"
+# Every so many micro-batches the log of deliveries is written whole, so that a batch
+# reads few files to know what was delivered before it.
+FOLD_EVERY = 16
+FILES_PER_BATCH = 1000
 
 
-def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                   page_files: bool = False) -> DataFrame:
     """Landed pages as a stream, oldest file first.
 
@@ -42,6 +47,19 @@ def earlier_keys(spark: SparkSession, path: str, batch_id: int) -> list[str]:
     return [k for k in batches.committed(spark, path) if k.isdigit() and int(k) < batch_id]
 
 
+def known_deliveries(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The deliveries that micro-batches before batch_id logged as part of the table."""
+    keys = earlier_keys(spark, path, batch_id)
+    whole = max((k for k in keys if int(k) % FOLD_EVERY == 0), default="")
+    since = [k for k in keys if k >= whole]
+    return batches.read_batches(spark, path, DELIVERY_SCHEMA, since, DELIVERIES)
+
+
+def delivery_log(known: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """What batch_id writes to its log of deliveries."""
+    return known.unionByName(new) if batch_id % FOLD_EVERY == 0 else new
+
+
 def is_done(spark: SparkSession, path: str, batch_id: int) -> bool:
     return batch_key(batch_id) in batches.committed(spark, path)
 

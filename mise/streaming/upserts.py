@@ -1,8 +1,8 @@
 """Applying landed ledger or enrolment pages to their table, batch by batch.
 
 Merge on read. A micro-batch only appends its new candidate rows (the
-bound rows of page files not applied before) to an append-only log; its
-cost grows with the batch, not with the table. The current table is the
+bound rows of page files not applied before) to an append-only log; of the
+past it reads only which page files were delivered. The current table is the
 last compacted version with the candidates logged since merged in by the
 latest-wins upsert. That merge broadcasts the winners' keys (after a size
 check) and filters the large table where it is read, so reading does not
@@ -23,7 +23,17 @@ from pyspark.sql import functions as F
 from mise.operators.upsert import upsert_latest
 from mise.sources import batches, pages
 from mise.sources.datasets import current_folder, folder_path, publish, stage_parquet
-from mise.streaming.common import batch_key, earlier_keys, is_done, landed_stream, run_available
+from mise.sources.landed import new_deliveries
+from mise.streaming.common import (
+    DELIVERIES,
+    FILES_PER_BATCH,
+    batch_key,
+    delivery_log,
+    is_done,
+    known_deliveries,
+    landed_stream,
+    run_available,
+)
 
 TABLE = "table"
 COMPACT_EVERY = 8
@@ -56,14 +66,19 @@ def read_table(spark: SparkSession, root: str, base: DataFrame, key: str) -> Dat
 
 def apply_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, root: str,
                 report: str, key: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
-    if not is_done(spark, log_path(root), batch_id):
-        rows = batch.where(F.col("report") == report)
-        applied = batches.read_batches(
-            spark, log_path(root), _log_schema(base), earlier_keys(spark, log_path(root), batch_id)
-        ).select(F.col("src_file").alias("page_file")).distinct()
-        deliveries = pages.first_valid_deliveries(rows).join(applied, "page_file", "left_anti")
-        candidates = pages.named_rows(pages.bind_rows(deliveries), report).select(*base.columns)
-        batches.write_batch(candidates, log_path(root), batch_key(batch_id))
+    log = log_path(root)
+    if not is_done(spark, log, batch_id):
+        known = known_deliveries(spark, log, batch_id)
+        checked = pages.check_envelopes(batch.where(F.col("report") == report)).drop("body").persist()
+        try:
+            first, _, new = new_deliveries(checked, known)
+            parts = {
+                batches.ROWS: pages.named_rows(pages.bind_rows(first), report).select(*base.columns),
+                DELIVERIES: delivery_log(known, new, batch_id),
+            }
+            batches.write_parts(spark, parts, log, batch_key(batch_id))
+        finally:
+            checked.unpersist()
     if (batch_id + 1) % compact_every == 0:
         compact(spark, root, base, key, batch_id)
 
@@ -79,7 +94,7 @@ def compact(spark: SparkSession, root: str, base: DataFrame, key: str, batch_id:
 
 
 def upsert_landed_pages(spark: SparkSession, source_dir: str, base: DataFrame, root: str,
-                        checkpoint: str, report: str, key: str, max_files_per_trigger: int = 1,
+                        checkpoint: str, report: str, key: str, max_files_per_trigger: int = FILES_PER_BATCH,
                         compact_every: int = COMPACT_EVERY, page_files: bool = False):
     """Apply every landed page of `report` available in source_dir to the
     table that starts as `base`, resuming from checkpoint."""

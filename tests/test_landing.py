@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mise.operators.upsert import state_transitions, upsert_latest
 from mise.plans import landing
-from mise.sources import pages
+from mise.sources import landed, pages
 from tests import brute
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -64,9 +64,9 @@ def test_ingest_appends_each_page_once(spark, out_dir):
     bound = landing.ingest_landed_pages(spark, d, out_dir)
     total = bound.count()
     landing.ingest_landed_pages(spark, d, out_dir)
-    stored = sum(landing.read_landed(spark, out_dir, r).count() for r in pages.REPORTS)
+    stored = sum(landed.read_landed(spark, out_dir, r).count() for r in pages.REPORTS)
     assert stored == total
-    ledger = landing.read_landed(spark, out_dir, "ledger")
+    ledger = landed.read_landed(spark, out_dir, "ledger")
     assert ledger.columns[:2] == ["CodigoCobranca", "Nome"]
     q = landing.quarantine_bad_pages(spark, d, out_dir)
     assert q.columns == ["page_file", "landed_at", "report", "branch_code", "reason"]
