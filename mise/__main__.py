@@ -6,8 +6,14 @@
     python -m mise upsert-ledger TABLES OUTPUT      merge landed ledger rows
     python -m mise upsert-enrolments TABLES OUTPUT  merge landed enrolment rows
     python -m mise report NAME TABLES PATH          write one report as Parquet at PATH
-    python -m mise stream-pages LANDING OUTPUT CHECKPOINT [--page-files]
+    python -m mise refresh-landed TABLES OUTPUT     refresh with all landed pages merged in
+    python -m mise stream-pages LANDING OUTPUT CHECKPOINT
                                                     bind landed pages as they arrive
+    python -m mise stream-ledger|stream-enrolments|stream-attendance
+                   LANDING OUTPUT CHECKPOINT TABLES apply them to a report table or the
+                                                    attendance summary as they arrive
+
+The stream commands take --page-files and --files-per-batch N.
 """
 
 from __future__ import annotations
@@ -17,7 +23,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from mise import schemas
 from mise.plans import attendance, enrolment, finance, identity, landing, quality, refresh, reports, risk
+from mise.sources.tables import Tables
+from mise.streaming import attendance as stream_attendance
+from mise.streaming import pages as stream_pages
+from mise.streaming import upserts
+from mise.streaming.common import FILES_PER_BATCH
 
 REPORTS = {
     f.__name__: f
@@ -48,11 +60,31 @@ REPORTS = {
 }
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the stream commands over the files that have landed."""
+    how = {"max_files_per_trigger": args.files_per_batch, "page_files": args.page_files}
+    if args.command == "stream-pages":
+        stream_pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint, **how)
+        return
+    tables = Tables(spark, args.tables)
+    if args.command == "stream-attendance":
+        stream_attendance.summarise_landed_attendance(
+            spark, args.landing, tables.attendance_report, tables.branches, args.output, args.checkpoint, **how
+        )
+        return
+    report = args.command.removeprefix("stream-")
+    table, _ = schemas.REPORTS[report]
+    upserts.upsert_landed_pages(
+        spark, args.landing, getattr(tables, table), args.output, args.checkpoint,
+        report, schemas.REPORT_KEYS[report], **how,
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mise", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ["refresh", "ingest", "upsert-ledger", "upsert-enrolments"]:
+    for name in ["refresh", "refresh-landed", "ingest", "upsert-ledger", "upsert-enrolments"]:
         p = sub.add_parser(name)
         p.add_argument("tables")
         p.add_argument("output")
@@ -64,11 +96,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name", choices=sorted(REPORTS))
     p.add_argument("tables")
     p.add_argument("path")
-    p = sub.add_parser("stream-pages")
-    p.add_argument("landing")
-    p.add_argument("output")
-    p.add_argument("checkpoint")
-    p.add_argument("--page-files", action="store_true", help="the landing folder holds JSON page files")
+    for name in ["stream-pages", "stream-ledger", "stream-enrolments", "stream-attendance"]:
+        p = sub.add_parser(name)
+        p.add_argument("landing")
+        p.add_argument("output")
+        p.add_argument("checkpoint")
+        if name != "stream-pages":
+            p.add_argument("tables")
+        p.add_argument("--page-files", action="store_true", help="the landing folder holds JSON page files")
+        p.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"mise {args.command}").getOrCreate()
@@ -84,10 +120,11 @@ def main(argv: list[str] | None = None) -> int:
         print(landing.upsert_enrolments(spark, args.tables, args.output).count(), "enrolment rows")
     elif args.command == "report":
         REPORTS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.path)
-    elif args.command == "stream-pages":
-        from mise.streaming import pages
-
-        pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint, page_files=args.page_files)
+    elif args.command == "refresh-landed":
+        pages = Tables(spark, args.tables).landed_pages
+        print(refresh.refresh_landed_reports(spark, args.tables, pages, args.output).count(), "overview rows")
+    else:
+        stream(spark, args)
     return 0
 
 

@@ -3,6 +3,7 @@ and the per-student summaries as queries of (spark, tables_dir)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from mise.sources.tables import Tables
 
 
 class Reports:
-    """Lazily typed report datasets over the tables of one folder."""
+    """Lazily typed report datasets over the tables of one folder, of all
+    branches or of some."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = Tables(spark, tables_dir, branch_codes)
 
     @cached_property
     def branches(self) -> DataFrame:
@@ -97,35 +99,50 @@ def student_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_payment_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+# The loaders take branch codes to load those branches only.
+
+
+def load_payment_ledger(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """The payment ledger typed, with branch label and payment key."""
-    r = Reports(spark, tables_dir)
+    r = Reports(spark, tables_dir, branch_codes)
     return datasets.typed_ledger(r.tables.payment_ledger, r.branches)
 
 
-def load_payment_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_payment_detail(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """Payment detail lines typed, with branch label and payment key."""
-    r = Reports(spark, tables_dir)
+    r = Reports(spark, tables_dir, branch_codes)
     return datasets.typed_detail(r.tables.payment_detail, r.branches)
 
 
-def load_debts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_debts(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """The debt report typed, interest lines included."""
-    r = Reports(spark, tables_dir)
+    r = Reports(spark, tables_dir, branch_codes)
     return datasets.typed_debts(r.tables.debt_report, r.branches)
 
 
-def load_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_receivables(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """The receivable report typed, interest lines included."""
-    r = Reports(spark, tables_dir)
+    r = Reports(spark, tables_dir, branch_codes)
     return datasets.typed_receivables(r.tables.receivable_report, r.branches)
 
 
-def load_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_enrolments(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """The enrolment report typed (the det_alunos_curso rows, not published)."""
-    return Reports(spark, tables_dir).enrolments
+    return Reports(spark, tables_dir, branch_codes).enrolments
 
 
-def load_attendance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_attendance(
+    spark: SparkSession, tables_dir: str, branch_codes: Sequence[int] | None = None
+) -> DataFrame:
     """The attendance report typed with lesson shift (acad_frequencia rows, not published)."""
-    return Reports(spark, tables_dir).attendance
+    return Reports(spark, tables_dir, branch_codes).attendance
