@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import exact_copies, mixing, near_copies, packing, queries, rules
-from mise.llm.shared import discard, shared_folder, staged_folders, stored
+from mise.llm.shared import discard, shared_folder, staged_folders, stored, with_file_row
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -63,8 +63,10 @@ def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 @stage
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of the documents, packed into sequences of 4096 tokens."""
-    return packing.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), end_id=2)
+    """The pieces of the documents, packed into sequences of 4096 tokens that keep the
+    order of the mixture."""
+    tokenizer = queries.tokenizer_file("word_bpe_49k.json")
+    return packing.pack(with_file_row(docs, "_turn"), tokenizer, end_id=2, order=F.col("_turn"))
 
 
 STAGES = [

@@ -5,6 +5,10 @@ document's pieces each belong to the class whose place they almost fill, and k
 pieces of a class make a sequence. Which sequence a piece joins follows from its
 rank in the class, so workers fill sequences without knowing of each other. A
 text longer than its best place is cut, so places are filled to within SLACK.
+
+Sequences are numbered by their first pieces, in the order of the documents. So a
+mixture of sources stays one: up to any sequence, what is packed differs from the
+documents up to there by at most one sequence per class.
 """
 
 from __future__ import annotations
@@ -15,16 +19,17 @@ from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mise.llm.shared import running_total, staged, with_row
+from mise.llm.shared import running_total, staged
 from mise.llm.tokens import ID_BYTES, word_encoder
 
 SLACK = 1 / 32  # the part of its place that a piece may leave empty
 
 _PIECE = pa.schema(
     [
+        ("_row", pa.int64()),
         ("doc_id", pa.int64()),
         ("start", pa.int64()),
         ("length", pa.int64()),
@@ -58,34 +63,34 @@ def cut(length: int, sizes: list[int]) -> Iterator[tuple[int, int]]:
 def cut_documents(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids: bool
 ) -> DataFrame:
-    """The pieces of every document, end_id appended to its ids."""
+    """The pieces of every document (_row, doc_id, text), end_id appended to its ids."""
     end = end_id.to_bytes(ID_BYTES, "little")
     sizes = places(capacity)
-    schema = _PIECE if keep_ids else _PIECE.remove(6)
+    schema = _PIECE if keep_ids else _PIECE.remove(_PIECE.get_field_index("ids"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
                 ids = encoder.encode(text.as_py()) + end
                 total, start = len(ids) // ID_BYTES, 0
                 for length, place in cut(total, sizes):
                     part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
-                    rows.append((doc_id, start, length, crc32(part), total, place, part)[: len(schema)])
+                    rows.append((row, doc_id, start, length, crc32(part), total, place, part)[: len(schema)])
                     start += length
             columns = list(zip(*rows)) or [()] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    spark_schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, place int"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    spark_schema = "_row long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, place int"
+    return docs.select("_row", F.col("doc_id").cast("long"), "text").mapInArrow(
         pieces, spark_schema + (", ids binary" if keep_ids else "")
     )
 
 
 def _first_fit(capacity: int):
     def fill(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values(["length", "_row"], ascending=[False, True])
+        pieces = pieces.sort_values(["length", "_row", "start"], ascending=[False, True, True])
         free: list[int] = []
         chosen = []
         for length in pieces["length"]:
@@ -94,53 +99,55 @@ def _first_fit(capacity: int):
                 free.append(capacity)
             free[at] -= length
             chosen.append(at)
-        return pd.DataFrame({"_row": pieces["_row"], "_bin": chosen})
+        return pieces[["_row", "start"]].assign(_nth=chosen)
 
     return fill
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, keep_ids: bool = False
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = 4096,
+    keep_ids: bool = False,
+    order: Column | None = None,
 ) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most capacity tokens.
 
     One row per piece: doc_id, start (the document's ids before it), length,
     ids_crc32, doc_tokens, sequence_id (from 0), offset in the sequence, and with
-    keep_ids the ids as little-endian unsigned 32-bit integers. An empty or missing
-    text is its end id alone; rows with equal or missing doc_ids are documents of
-    their own; other columns are ignored; no documents give no rows.
+    keep_ids the ids as little-endian unsigned 32-bit integers. order is a number by
+    `with_file_row` that gives the documents' order; without it, they are taken as
+    Spark reads them. An empty or missing text is its end id alone; rows with equal
+    or missing doc_ids are documents of their own; other columns are ignored; no
+    documents give no rows.
     """
-    rows = staged(with_row(cut_documents(docs, tokenizer, end_id, capacity, keep_ids)), "pieces")
+    row = F.monotonically_increasing_id() if order is None else order
+    numbered = docs.select(row.alias("_row"), "doc_id", "text")
+    rows = staged(cut_documents(numbered, tokenizer, end_id, capacity, keep_ids), "pieces")
+    in_order = ["_row", "start"]
     # at most one row per place size, of which there are under 2 * sqrt(capacity)
     fits = F.floor(F.lit(capacity) / F.col("place"))
     classes = rows.groupBy("place").agg(F.count("*").alias("_pieces")).withColumn("_fits", fits)
-    full = F.floor(F.col("_pieces") / F.col("_fits"))
-    earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    classes = classes.select(
-        "place",
-        "_fits",
-        (full * F.col("_fits")).alias("_in_full"),
-        F.coalesce(F.sum(full).over(earlier), F.lit(0)).alias("_first"),
-    )
-    ranked = running_total(rows, ["place"], F.lit(1), "_rank").join(F.broadcast(classes), "place")
-    whole = ranked.where("_rank < _in_full").withColumn(
-        "sequence_id", F.col("_first") + F.floor(F.col("_rank") / F.col("_fits"))
-    )
+    classes = classes.withColumn("_in_full", F.col("_pieces") - F.col("_pieces") % F.col("_fits"))
+    ranked = running_total(rows, ["place"], F.lit(1), "_rank", in_order).join(F.broadcast(classes), "place")
+    whole = ranked.where("_rank < _in_full").withColumn("_nth", F.floor(F.col("_rank") / F.col("_fits")))
     # What a class has over is less than one sequence, so these pieces are few
-    # whatever the corpus holds; they are put together by first fit.
+    # whatever the corpus holds; they are put together by first fit, as place 0.
     over = ranked.where("_rank >= _in_full")
-    bins = over.select("_row", "length").groupBy().applyInPandas(_first_fit(capacity), "_row long, _bin long")
-    after = F.coalesce(classes.select(F.max(F.col("_first") + F.col("_in_full") / F.col("_fits"))).scalar(), F.lit(0))
-    rest = over.join(bins, "_row").withColumn("sequence_id", (after + F.col("_bin"))).drop("_bin")
-    before = Window.partitionBy("sequence_id").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    return (
-        whole.unionByName(rest)
-        .withColumn("sequence_id", F.col("sequence_id").cast("long"))
-        .select(
-            *names,
-            "sequence_id",
-            F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
-            *(["ids"] if keep_ids else []),
-        )
+    bins = over.select(*in_order, "length").groupBy().applyInPandas(
+        _first_fit(capacity), "_row long, start long, _nth long"
+    )
+    rest = over.join(bins, in_order).withColumn("place", F.lit(0))
+    pieces = whole.unionByName(rest)
+    sequence = ["place", "_nth"]
+    firsts = pieces.groupBy(*sequence).agg(F.min(F.struct(*in_order)).alias("first"))
+    firsts = staged(firsts.select(*sequence, "first.*"), "sequences")
+    ids = running_total(firsts, [], F.lit(1), "sequence_id", in_order).select(*sequence, "sequence_id")
+    before = Window.partitionBy(*sequence).orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.join(ids, sequence).select(
+        *["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
+        F.col("sequence_id").cast("long").alias("sequence_id"),
+        F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
+        *(["ids"] if keep_ids else []),
     )

@@ -54,21 +54,34 @@ def with_row(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def with_file_row(df: DataFrame, name: str = "_row") -> DataFrame:
+    """df, as read from files, with a distinct number per row that follows the files'
+    names and the rows in them. Spark itself reads large files first.
+
+    The number's upper bits are the file, see `running_total`.
+    """
+    path = F.col("_metadata.file_path").alias("_file")
+    files = df.select(path).distinct().withColumn("_nth", F.row_number().over(Window.orderBy("_file")))
+    rows = df.select("*", path, F.col("_metadata.row_index").alias("_index"))
+    number = F.shiftleft(F.col("_nth").cast("long"), 33) + F.col("_index")
+    return rows.join(F.broadcast(files), "_file").withColumn(name, number).drop("_file", "_nth", "_index")
+
+
 def running_total(
-    rows: DataFrame, group: Sequence[str], size: Column, name: str, row: str = "_row"
+    rows: DataFrame, group: Sequence[str], size: Column, name: str, order: Sequence[str] = ("_row",)
 ) -> DataFrame:
     """Add column `name`: the sum of `size` over the group's earlier rows.
 
-    rows is a staged table with a `with_row` number, which gives the order; group
-    columns hold no nulls. A group may hold most of the rows: each task's share
+    rows is a staged table; the order columns tell its rows apart, and the first of
+    them is a number by `with_row` or `with_file_row`. Group columns hold no nulls. A group may hold most of the rows: each task's share
     of it is summed apart, and only the shares' totals meet in one place.
     """
     keys = [*group, "_share"]
-    shares = rows.withColumns({"_share": F.shiftright(row, 33), "_size": size})
+    shares = rows.withColumns({"_share": F.shiftright(order[0], 33), "_size": size})
     totals = shares.groupBy(*keys).agg(F.sum("_size").alias("_before"))
     earlier = Window.partitionBy(*group).orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_before", F.coalesce(F.sum("_before").over(earlier), F.lit(0)))
-    above = Window.partitionBy(*keys).orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("_size").over(above), F.lit(0))
     return (
         shares.join(totals, keys)

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mise.llm.id_files import pack_block, read_ids, unpack_block, write_ids
 from mise.llm.lengths import at_limits, length_histogram, token_counts
+from mise.llm.mixing import mixed
 from mise.llm.packing import cut, pack, places
-from mise.llm.shared import shared_folder
+from mise.llm.shared import shared_folder, stored, with_file_row
 from mise.llm.tokens import WordEncoder
 
 FILES = {n: os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json")}
@@ -65,6 +67,24 @@ def test_pack_places_every_id_once(spark):
     assert pack(_docs(spark, []), FILES["word_bpe_49k.json"], 2).count() == 0
 
 
+def test_sequences_keep_the_mixture(spark):
+    # Source "long" fills whole sequences, source "short" an eighth of one.
+    rows = [(i, "word " * 639, "long") for i in range(60)] + [(i, "word " * 7, "short") for i in range(60, 5380)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("long", 0.5), ("short", 0.5)], "source string, weight double")
+    # files of unequal sizes, which Spark reads largest first
+    order = mixed(docs, targets, block_bytes=4000).coalesce(1).withColumn("at", F.monotonically_increasing_id())
+    files = stored(order.repartitionByRange(5, F.sqrt("at")).sortWithinPartitions("at"), shared_folder(spark, "test-mixed"))
+    numbered = with_file_row(files, "_turn")
+    assert [r["at"] for r in numbered.orderBy("_turn").collect()] == list(range(len(rows)))
+    pieces = pack(numbered, FILES["word_bpe_49k.json"], 2, capacity=64, order=F.col("_turn")).collect()
+    tokens = Counter()
+    tenth = (max(r.sequence_id for r in pieces) + 1) / 10
+    for r in pieces:
+        tokens[r.sequence_id // tenth, r.doc_id < 60] += r.length
+    assert all(0.4 < tokens[run, True] / (tokens[run, True] + tokens[run, False]) < 0.6 for run in range(10))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(1, 20_000), st.sampled_from([64, 100, 4096]))
 def test_pieces_fill_their_places(length, capacity):
