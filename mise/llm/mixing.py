@@ -6,86 +6,73 @@ start, the one due first goes next. While all sources last, none is ever a whole
 block ahead of its weight or behind it. A source that runs out leaves its turns to
 the others.
 
-Weights are rounded to 1 / TURNS, so the schedule repeats after TURNS blocks: it is
-worked out once for one cycle, and every block finds its turn by arithmetic.
+The bound holds for any number of sources and any length, as weights are reckoned
+with as exact fractions. The driver puts the blocks in order; it sees the sources'
+sizes only, and a block stands for BLOCK_BYTES of text.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.shared import running_total, staged, with_row
 
-TURNS = 1_000
 BLOCK_BYTES = 1 << 18
-
-
-def turns_of(weights: Mapping[str, float], turns: int = TURNS) -> dict[str, int]:
-    """Turns per cycle: proportional to the weights, at least one each, by largest
-    remainder. There are at most `turns` sources."""
-    total = sum(weights.values())
-    spare = turns - len(weights)
-    exact = {s: w / total * turns for s, w in weights.items()}
-    above = {s: max(x - 1, 0) for s, x in exact.items()}
-    scale = spare / (sum(above.values()) or 1)
-    shares = {s: 1 + a * scale for s, a in above.items()}
-    given = {s: int(x) for s, x in shares.items()}
-    by_rest = sorted(shares, key=lambda s: (given[s] - shares[s], s))
-    for source in by_rest[: turns - sum(given.values())]:
-        given[source] += 1
-    return given
-
-
-def cycle(given: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """One cycle as (source, its block, turn): earliest deadline first."""
-    turns = sum(given.values())
-    waiting = [(0, source, 0) for source in sorted(given)]
-    ready: list[tuple[int, str, int]] = []
-    plan = []
-    for turn in range(turns):
+AT_ONCE = 500_000  # blocks whose turns are in memory together
+UNTARGETED = 1 / 1_000  # what all sources without a target weigh together, to the others' 1
+
+_TURN = pa.schema(
+    [("source", pa.string())]
+    + [(name, pa.int64()) for name in ("stream", "block", "release", "deadline", "turn")]
+)
+
+
+def turns(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """The turns of all blocks as (stream, block, release, deadline, turn), where stream
+    i has weights[i] and blocks[i]: earliest deadline first."""
+    ratios = [float(w).as_integer_ratio() for w in weights]
+    # denominators are powers of two, so the largest is a multiple of each
+    scale = max((below for _, below in ratios), default=1)
+    parts = [above * (scale // below) for above, below in ratios]
+    total = sum(parts)
+    waiting = [(0, stream, 0) for stream, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int, int, int]] = []
+    turn = 0
+    while waiting or ready:
+        if not ready:
+            turn = max(turn, waiting[0][0])
         while waiting and waiting[0][0] <= turn:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-((block + 1) * turns // -given[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        plan.append((source, block, turn))
-        if block + 1 < given[source]:
-            heapq.heappush(waiting, ((block + 1) * turns // given[source], source, block + 1))
-    return plan
-
-
-def _streams(rows: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sources with a stream of their own (source, stream, per_cycle) and the
-    turns of one cycle (stream, k, turn).
-
-    Sources whose weight is at most one turn, or that have none, share stream 0. So
-    fewer than TURNS weights reach the driver, however many sources there are.
-    """
-    spark = rows.sparkSession
-    total = targets.agg(F.sum("weight")).first()[0] or 0.0
-    large = targets.where(F.col("weight") * TURNS > total).select("source", "weight").collect()
-    weights = {str(i + 1): float(r["weight"]) for i, r in enumerate(sorted(large))}
-    if not weights or not rows.where(~F.col("source").isin([r["source"] for r in large])).isEmpty():
-        weights["0"] = max(total - sum(weights.values()), total / TURNS) or 1.0
-    given = turns_of(weights)
-    names = [[int(i), r["source"], given[i]] for i, r in zip(weights, sorted(large))]
-    turns = [[int(s), k, t] for s, k, t in cycle(given)]
-
-    def table(rows: list, fields: str) -> DataFrame:
-        # a literal table: Spark reads it in the JVM
-        columns = [c.split() for c in fields.split(", ")]
-        text = json.dumps([dict(zip((n for n, _ in columns), row)) for row in rows])
-        kind = "array<struct<" + ", ".join(f"{n}: {t}" for n, t in columns) + ">>"
-        return spark.range(1).select(F.inline(F.from_json(F.lit(text), kind)))
-
-    return (
-        table(names, "stream long, source string, per_cycle long"),
-        table(turns, "stream long, k long, turn long"),
-    )
+            release, stream, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-((block + 1) * total // -parts[stream]), stream, block, release))
+        deadline, stream, block, release = heapq.heappop(ready)
+        yield stream, block, release, deadline, turn
+        if block + 1 < blocks[stream]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[stream], stream, block + 1))
+        turn += 1
+
+
+def _block_turns(rows: DataFrame, targets: DataFrame, block_bytes: int) -> DataFrame:
+    """The turn of every block: source, stream, block, release, deadline, turn."""
+    blocks = F.ceil(F.sum("size") / F.lit(block_bytes)).alias("blocks")
+    sources = rows.groupBy("source").agg(blocks).join(targets.select("source", "weight"), "source", "left")
+    found = sorted((r["source"], r["blocks"], r["weight"]) for r in sources.collect())
+    known = float(sum(w for *_, w in found if w is not None)) or 1.0
+    others = known * UNTARGETED / max(sum(w is None for *_, w in found), 1)
+    planned = turns([others if w is None else w for *_, w in found], [n for _, n, _ in found])
+    parts = []
+    while (some := list(islice(planned, AT_ONCE))) or not parts:
+        streams, *numbers = zip(*some) if some else [()] * 5
+        columns = [[found[s][0] for s in streams], streams, *numbers]
+        table = pa.table([pa.array(c, f.type) for c, f in zip(columns, _TURN)], schema=_TURN)
+        parts.append(staged(rows.sparkSession.createDataFrame(table), "turns"))
+    return reduce(DataFrame.union, parts)
 
 
 def natural_weights(docs: DataFrame, exponent: float, text: str = "text", source: str = "source") -> DataFrame:
@@ -98,23 +85,10 @@ def natural_weights(docs: DataFrame, exponent: float, text: str = "text", source
 
 
 def _scheduled(rows: DataFrame, targets: DataFrame, block_bytes: int) -> DataFrame:
-    """rows (source, size, _row, ...) with block, release, deadline and turn."""
-    sources, turns = _streams(rows, targets)
-    # both tables have at most TURNS rows
-    named = rows.join(F.broadcast(sources.drop("per_cycle")), "source", "left").fillna(0, ["stream"])
-    placed = running_total(named, ["stream"], F.col("size"), "_start")
-    per_cycle = turns.groupBy("stream").agg(F.count("*").alias("_n"))
-    block = F.floor(F.col("_start") / F.lit(block_bytes))
-    placed = placed.withColumn("block", block).join(F.broadcast(per_cycle), "stream")
-    placed = placed.withColumn("k", F.col("block") % F.col("_n")).join(F.broadcast(turns), ["stream", "k"])
-    cycles = F.floor(F.col("block") / F.col("_n"))
-    return placed.withColumns(
-        {
-            "turn": cycles * TURNS + F.col("turn"),
-            "release": F.floor(F.col("block") * TURNS / F.col("_n")),
-            "deadline": F.ceil((F.col("block") + 1) * TURNS / F.col("_n")),
-        }
-    ).drop("k", "_n", "_start")
+    """rows (source, size, _row, ...) with stream, block, release, deadline and turn."""
+    placed = running_total(rows, ["source"], F.col("size"), "_start")
+    placed = placed.withColumn("block", F.floor(F.col("_start") / F.lit(block_bytes))).drop("_start")
+    return placed.join(_block_turns(rows, targets, block_bytes), ["source", "block"])
 
 
 def _sized(text: str, source: str) -> dict[str, Column]:
@@ -131,8 +105,8 @@ def schedule(
     docs has doc_id, text and source; targets has source and weight, over zero.
     Documents keep their order within a source. size is the text's bytes and one
     more. A missing text counts as empty and a missing source as the source named
-    "". A source without a target shares the turns of the smallest ones. Repeated
-    rows are scheduled each; no documents give no rows.
+    "". Sources without a target share a thousandth of the turns. stream numbers the
+    sources by name. Repeated rows are scheduled each; no documents give no rows.
     """
     sized = _sized("text", "source")
     rows = staged(with_row(docs.select("doc_id", *[c.alias(n) for n, c in sized.items()])), "mixing")

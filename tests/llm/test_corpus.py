@@ -1,6 +1,8 @@
 """Rules, shards, mixing, page texts and secrets on small made-up rows."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import islice
 from zlib import crc32
 
 import pytest
@@ -53,16 +55,27 @@ def test_shards_are_stable_and_gapless(spark):
     assert shards.assign_shards(docs.limit(0), [1.0, 1.0]).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 2}, {"a": 1, "b": 1e-9}, {str(i): i + 1 for i in range(40)}])
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 5, "b": 3, "c": 2}, {"a": 1, "b": 1e-9}, {str(i): i + 1 for i in range(40)}, {"a": 0.0487, "b": 0.9513}],
+)
 def test_no_source_strays_a_block_from_its_weight(weights):
-    given = mixing.turns_of(weights)
-    plan = mixing.cycle(given)
-    assert sum(given.values()) == mixing.TURNS == len(plan)
+    total = sum(map(Fraction, weights.values()))
+    shares = [Fraction(w) / total for w in weights.values()]
     done = Counter()
-    for turn, (source, block, at) in enumerate(plan):
-        assert (block, at) == (done[source], turn)
+    for turn, (source, block, release, deadline, at) in enumerate(islice(mixing.turns([*weights.values()], [10**6] * len(weights)), 9000)):
+        assert (block, at) == (done[source], turn) and release <= turn < deadline
         done[source] += 1
-        assert all(abs(done[s] - n * (turn + 1) / mixing.TURNS) < 1 for s, n in given.items())
+        assert all(abs(done[s] - share * (turn + 1)) < 1 for s, share in enumerate(shares))
+
+
+def test_many_equal_sources_take_turns(spark):
+    # 2,000 sources one after the other, three blocks each
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('x', 99) AS text", "string(id div 3) AS source")
+    targets = docs.select("source", F.lit(0.1).alias("weight")).distinct()
+    plan = sorted(mixing.schedule(docs, targets, block_bytes=100).collect(), key=lambda r: r.turn)
+    assert [r.turn for r in plan] == list(range(6000))
+    assert all(len({r.source for r in plan[i : i + 2000]}) == 2000 for i in (0, 2000, 4000))
 
 
 def test_mixture_keeps_every_document(spark):
