@@ -34,9 +34,12 @@ _FURNITURE_ROLES = frozenset(
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer"
     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies"
-    r"|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
+    r"|respond|share|sharing|(?<!no-)sidebar|social|sponsor\w*|subscribe|toolbar"
+    r"|(?<!elementor-)widgets?)(?=$|[\s_-])",  # Elementor calls every paragraph's box a widget
     re.IGNORECASE,
 )
+_COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.IGNORECASE)
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # an open element of the first kind ends where one of the others starts
 _ENDS_BEFORE = {
     "p": _BLOCKS,
@@ -50,7 +53,7 @@ _ENDS_BEFORE = {
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density", "doubt")
 
     def __init__(self, tag: str, parent: _Node | None) -> None:
         self.tag, self.parent = tag, parent
@@ -59,6 +62,7 @@ class _Node:
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
+        self.doubt = ""  # why it may be furniture: "form", "named" or "comments"
 
 
 class _Page(HTMLParser):
@@ -67,19 +71,23 @@ class _Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = _Node("html", None)
-        self.skipped: list[str] = []  # open tags inside furniture, itself first
+        self.furniture: set[int] = set()  # nodes that are furniture whatever they hold
         self.feed(html)
         self.close()
+        _prune(self.root, self.furniture)
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _FURNITURE:
-            return True
+    def _judge(self, node: _Node, attrs: list[tuple[str, str | None]]) -> None:
+        tag = node.tag
         inside = self._enclosing(frozenset(["article", "main"]))
-        if tag == "header":
-            return inside is None
-        if tag in ("html", "body", "main", "article") or tag in _HEADINGS:
-            return tag == "article" and inside is not None and _named_furniture(attrs)
-        return _named_furniture(attrs)
+        if tag == "header" and inside is None or tag in _FURNITURE and tag != "form":
+            self.furniture.add(id(node))
+        elif tag == "form":
+            node.doubt = "form"
+        elif tag in ("html", "body", "main") or tag in _HEADINGS or tag == "article" and inside is None:
+            return
+        if _named_furniture(attrs):
+            named = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
+            node.doubt = "comments" if _COMMENTS.search(named) else node.doubt or "named"
 
     def _enclosing(self, tags: frozenset[str]) -> _Node | None:
         node: _Node | None = self.open
@@ -87,11 +95,14 @@ class _Page(HTMLParser):
             node = node.parent
         return node
 
+    def _end_head(self) -> None:
+        head = self._enclosing(frozenset(["head", *_IN_HEAD]))
+        if head is not None and head.tag == "head" and head.parent is not None:
+            self.open = head.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag not in _VOID:
-                self.skipped.append(tag)
-            return
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in _BLOCKS:
             for ended in ("p", "li", "dt", "dd", "td", "th", "tr"):
                 if tag in _ENDS_BEFORE[ended]:
@@ -99,28 +110,56 @@ class _Page(HTMLParser):
                     node = self._enclosing(stop)
                     if node is not None and node.tag == ended and node.parent is not None:
                         self.open = node.parent
-        if self._is_furniture(tag, attrs):
-            if tag not in _VOID:
-                self.skipped.append(tag)
-            return
         node = _Node(tag, self.open)
+        self._judge(node, attrs)
         self.open.children.append(node)
         self.open.parts.append(node)
         if tag not in _VOID:
             self.open = node
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag in self.skipped:
-                del self.skipped[len(self.skipped) - 1 - self.skipped[::-1].index(tag) :]
-            return
         node = self._enclosing(frozenset([tag]))
         if node is not None and node.parent is not None:
             self.open = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.open.parts.append(data)
+        if data.strip():
+            self._end_head()
+        self.open.parts.append(data)
+
+
+def _remove(nodes: list[_Node], gone: set[int]) -> None:
+    for node in nodes:
+        if any(id(c) in gone for c in node.children):
+            node.children = [c for c in node.children if id(c) not in gone]
+            node.parts = [p for p in node.parts if isinstance(p, str) or id(p) not in gone]
+
+
+def _prune(root: _Node, furniture: set[int]) -> None:
+    """Remove furniture. A form, or an element with a name like furniture's, stays if
+    it holds the page's article or most of its text outside links."""
+    _remove(_in_order(root), furniture)
+    nodes = _in_order(root)
+    if not any(n.doubt for n in nodes):
+        return
+    plain: dict[int, int] = {}
+    holds: dict[int, set[str]] = {}
+    for node in reversed(nodes):
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        plain[id(node)] = 0 if node.tag == "a" else own + sum(plain[id(c)] for c in node.children)
+        holds[id(node)] = {c.tag for c in node.children if c.tag in ("article", "main", "h1") and not c.doubt}
+        holds[id(node)].update(*(holds[id(c)] for c in node.children))
+    clear = [root]  # what no doubtful element holds
+    for node in clear:
+        clear.extend(c for c in node.children if not c.doubt)
+    wanted = {"main"} if any(n.tag in ("article", "main") for n in clear) else {"article", "main"}
+    gone = set()
+    for node in nodes:
+        if node.doubt:
+            most = 2 * plain[id(node)] > plain[id(root)] and (node.doubt != "comments" or "h1" in holds[id(node)])
+            if not most and not holds[id(node)] & wanted:
+                gone.add(id(node))
+    _remove(nodes, gone)
 
 
 def _named_furniture(attrs: list[tuple[str, str | None]]) -> bool:

@@ -109,6 +109,24 @@ def test_page_text_is_the_article_alone(shell):
     assert main_text(page).split("\n") == want
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<head><title>T</title><body>{}",
+        "<body><div><p class=notice>Note{}</div>",
+        "<body><ul><li class=menu>Home<li>{}</ul>",
+        "<table><tr><td class=menu>Home<td>{}</table>",
+        "<div class=content-sidebar-wrap><main>{}</main></div>",
+        "<div class='site-content no-sidebar'>{}</div>",
+        "<form id=aspnetForm><div>{}</div></form>",
+        "<div class='elementor-widget elementor-widget-text-editor'>{}</div>" * 3,
+    ],
+)
+def test_article_outlives_furniture(page):
+    text = main_text(page.replace("{}", "".join(f"<p>{p}</p>" for p in PARAGRAPHS)))
+    assert text.split("\n") == [p.replace("&amp;", "&") for p in PARAGRAPHS] * page.count("{}")
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain", "<p>a<b>b<p>c", "<", "</p></div>x", "<nav>only a menu</nav>", "<p>" * 3000 + "deep"]
     pages = spark.createDataFrame([(i, None, h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, n_chars int")
