@@ -197,12 +197,42 @@ def _set_densities(nodes: list[_Node]) -> None:
     whole = nodes[0]
     shared = whole.link_chars / max(whole.chars, 1)
     for node in nodes:
-        if node.chars:
-            links, link_tags = max(node.link_chars, 1), max(node.link_tags, 1)
-            plain = max(node.chars - node.link_chars, 1)
-            base = log(node.chars / plain * node.link_chars + shared * node.chars + e)
-            odds = node.chars / links * node.tags / link_tags
-            node.density = node.chars / node.tags * log(max(odds, 1.0) + e - 1) / log(base + e - 1)
+        node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, shared)
+
+
+def _density(chars: int, tags: int, link_chars: int, link_tags: int, shared: float) -> float:
+    if not chars:
+        return 0.0
+    base = log(chars / max(chars - link_chars, 1) * link_chars + shared * chars + e)
+    odds = chars / max(link_chars, 1) * tags / max(link_tags, 1)
+    return chars / tags * log(max(odds, 1.0) + e - 1) / log(base + e - 1)
+
+
+def _with_runs(node: _Node, apart: set[int], shared: float) -> list[_Node]:
+    """The node's children, with each run of bare text and inline elements as one. The
+    nodes in apart belong to no run."""
+    found: list[_Node] = []
+    run: _Node | None = None
+    for part in node.parts:
+        if isinstance(part, _Node) and (part.tag in _BLOCKS or id(part) in apart):
+            found.append(part)
+            run = None
+            continue
+        if run is None:
+            run = _Node("", node)
+            found.append(run)
+        run.parts.append(part)
+        if isinstance(part, str):
+            run.chars += len(part.strip())
+        else:
+            run.chars += part.chars
+            run.tags += part.tags
+            run.link_chars += part.link_chars
+            run.link_tags += part.link_tags
+    for run in found:
+        if not run.tag:
+            run.density = _density(run.chars, run.tags, run.link_chars, run.link_tags, shared)
+    return found
 
 
 def _blocks(node: _Node, blocks: list[list[str]]) -> None:
@@ -241,11 +271,13 @@ def main_text(html: str | None) -> str:
     else:
         threshold = min(n.density for n in path)
         on_path = {id(n) for n in path[1:]}
+        apart = {id(n) for n in path}
+        shared = root.link_chars / max(root.chars, 1)
         todo = [root]
         while todo:
             node = todo.pop()
             if id(node) in on_path:
-                todo += node.children[::-1]
+                todo += _with_runs(node, apart, shared)[::-1]
             elif node is best or node.tag in _HEADINGS or node.density >= threshold:
                 blocks.append([])
                 _blocks(node, blocks)

@@ -1,5 +1,6 @@
 """Rules, shards, mixing, page texts and secrets on small made-up rows."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import islice
@@ -127,6 +128,13 @@ def test_article_outlives_furniture(page):
     assert text.split("\n") == [p.replace("&amp;", "&") for p in PARAGRAPHS] * page.count("{}")
 
 
+def test_bare_text_beside_the_best_block_stays():
+    lead = "A lead paragraph as bare text, with <b>bold</b> words in it, tells at some length what all of this is about."
+    page = f"<body><div>{lead}<br><div>{''.join(f'<p>{p}</p>' for p in PARAGRAPHS)}</div></div><div><a href=x>Home</a> | <a href=y>News</a></div>"
+    want = [re.sub("<.*?>", "", lead), *(p.replace("&amp;", "&") for p in PARAGRAPHS)]
+    assert main_text(page).split("\n") == want
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain", "<p>a<b>b<p>c", "<", "</p></div>x", "<nav>only a menu</nav>", "<p>" * 3000 + "deep"]
     pages = spark.createDataFrame([(i, None, h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, n_chars int")
