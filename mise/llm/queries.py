@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mise.llm import (
     exact_copies,
     id_files,
+    languages,
     lengths,
     main_text,
     mixing,
@@ -92,3 +93,13 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~rules.passes(failures, "base")).alias("base_failed"),
         rules.passes(failures, POLICY).alias("kept"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its language, by a network that learned from the labels of four
+    fifths of the documents; the others are held out to measure it."""
+    docs = documents(spark, tables_dir).select("doc_id", "text", "lang")
+    fifth = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = docs.withColumn("held_out", F.coalesce(fifth, F.lit(True)))
+    net = languages.fit(docs.where("NOT held_out"))
+    return languages.identify(docs, net).select("doc_id", "held_out", "lang_pred", "score")
