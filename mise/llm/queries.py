@@ -22,6 +22,7 @@ from mise.llm import (
     near_copies,
     packing,
     rules,
+    search,
     shards,
 )
 from mise.llm.shared import shared_folder
@@ -103,3 +104,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(fifth, F.lit(True)))
     net = languages.fit(docs.where("NOT held_out"))
     return languages.identify(docs, net).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item the 20 documents that are most like it in words."""
+    return search.search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
