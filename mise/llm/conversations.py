@@ -22,7 +22,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -152,13 +152,6 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 1000) -> Iter
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*part), schema.types)], schema=schema)
 
 
-def _fault(seen_before: Column) -> Column:
-    """A turn's first fault, by its place in FAULTS."""
-    said = F.rtrim("text", F.lit(_SPACE))
-    ended = F.right(said, F.lit(1)).isin(".", "!", "?")
-    return F.when(said == "", 1).when(seen_before, 2).when(~ended, 3).otherwise(0)
-
-
 def audits(
     turns: DataFrame, conv: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
@@ -173,14 +166,17 @@ def audits(
     columns are ignored. No rows give no rows. An audit has a letter per turn, so a
     conversation's turns, a byte each, pass through one task; their texts do not.
     """
-    named = _named(turns, conv, turn, role, text)
+    said, initial = F.rtrim("text", F.lit(_SPACE)), F.left("role", F.lit(1))
+    judged = _named(turns, conv, turn, role, text).select(
+        "conv", "turn", "role", "start", "digest",
+        (said == "").alias("blank"),
+        F.right(said, F.lit(1)).isin(".", "!", "?").alias("ended"),
+        F.coalesce(*[F.when(initial == x, F.lit(i)) for i, x in enumerate(INITIALS) if i], F.lit(0)).alias("initial"),
+    )  # texts stay behind
     earlier = Window.partitionBy("conv", "digest").orderBy(F.asc_nulls_first("turn"))
-    judged = named.withColumn("seen", F.row_number().over(earlier) > 1).select(
-        "conv", "turn", "role", "start", "digest", _fault(F.col("seen")).alias("fault")
-    )
-    initial = F.left("role", F.lit(1))
-    place = F.coalesce(*[F.when(initial == x, F.lit(i)) for i, x in enumerate(INITIALS) if i], F.lit(0))
-    coded = judged.withColumn("code", F.col("fault") * 4 + place)
+    judged = judged.withColumn("seen", F.row_number().over(earlier) > 1)
+    fault = F.when(F.col("blank"), 1).when(F.col("seen"), 2).when(~F.col("ended"), 3).otherwise(0)
+    coded = judged.withColumn("code", fault * 4 + F.col("initial"))
     ordered = _in_order(coded).select("conv", "turn", "code")
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
