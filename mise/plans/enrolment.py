@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mise.functions import parse_date
 from mise.operators import attach_branch_label, count_where, first_in_source_order
 from mise.plans import datasets, summaries
 from mise.plans.reports import Reports
@@ -12,7 +13,6 @@ from mise.schemas import ENROLMENT_COLUMNS
 from mise.sources.tables import Tables
 
 
-
 def _enabled():
     """Estado starts with 'hab', ignoring case; a null state is not enabled."""
     return F.coalesce(F.col("Estado").rlike(summaries.ENABLED_STATE), F.lit(False))
@@ -156,3 +156,33 @@ def enrolment_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFra
         "Unidade", "cohort_month", "month_no", "enrolled", retained.alias("retained"),
         (retained / F.col("enrolled")).alias("rate"),
     )
+
+
+def overlapping_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of enrolments of one student that run at the same time, and for how long.
+
+    An enrolment runs from DataMatricula up to the day before DataBaixa, without one it
+    still runs; its first row counts. The earlier of a pair comes first. An overlap of two
+    that still run has no end. Pairs are looked for within a student only, and of those
+    only the ones that overlap leave the join.
+    """
+    t = Tables(spark, tables_dir)
+    first = first_in_source_order(
+        t.enrolment_report, ["branch_code", "Matricula"], ["CodigoAluno", "Curso", "DataMatricula", "DataBaixa"]
+    )
+    runs = attach_branch_label(first, t.branches).select(
+        "Unidade", "CodigoAluno", "Matricula", "Curso",
+        parse_date("DataMatricula").alias("start"), parse_date("DataBaixa").alias("until"),
+    ).where("start IS NOT NULL AND (until IS NULL OR until > start)")
+    a, b = runs.alias("a"), runs.alias("b")
+    earlier = F.struct("a.start", "a.Matricula") < F.struct("b.start", "b.Matricula")
+    still_on = F.col("a.until").isNull() | (F.col("a.until") > F.col("b.start"))
+    same = F.col("a.Unidade").eqNullSafe(F.col("b.Unidade")) & F.col("a.CodigoAluno").eqNullSafe(F.col("b.CodigoAluno"))
+    both_until = F.least("a.until", "b.until")  # of two ends the earlier, of one that one
+    return a.join(b, same & earlier & still_on).select(
+        "a.Unidade", "a.CodigoAluno",
+        F.col("a.Matricula").alias("Matricula_1"), F.col("a.Curso").alias("Curso_1"),
+        F.col("b.Matricula").alias("Matricula_2"), F.col("b.Curso").alias("Curso_2"),
+        F.col("b.start").alias("overlap_from"), both_until.alias("overlap_to"),
+        F.date_diff(both_until, "b.start").alias("days"),
+    )

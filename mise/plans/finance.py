@@ -35,7 +35,7 @@ def newest_first_order() -> list:
     descending; then other ids by text, descending, null last; ties (equal
     values such as '7' and '007') in source order."""
     ident = F.col("CodigoCobranca")
-    is_number = F.coalesce(ident.rlike("^[0-9]+$"), F.lit(False))
+    is_number = F.coalesce(ident.rlike(r"^[0-9]+\z"), F.lit(False))
     # Digit strings compare by value as (length without leading zeros, digits),
     # which holds for ids of any length.
     digits = F.when(is_number, F.regexp_replace(ident, "^0+", ""))
@@ -399,3 +399,24 @@ def payment_amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
         "Unidade", "CodigoCobranca", "Estado", "ledger_amount", "lines", "lines_amount",
         (F.col("ledger_amount") - F.col("lines_amount")).cast(MONEY).alias("difference"),
     )
+
+
+def largest_debtors_by_course(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k students with the largest debt per branch and course, interest left out.
+
+    Equal debts go by student code; a missing course is one of its own. Every task keeps
+    only its own k largest debts of a course before they meet.
+    """
+    owed = Reports(spark, tables_dir).debts.where("Unidade IS NOT NULL").select(
+        "Unidade", "Curso", "CodigoAluno", "DataVencimento",
+        parse_money_strict("ValorDivida", "debt ValorDivida").alias("owed"),
+    )
+    debts = owed.groupBy("Unidade", "Curso", "CodigoAluno").agg(
+        F.sum("owed").cast(MONEY).alias("amount"),
+        F.count(F.lit(1)).alias("charges"),
+        F.min("DataVencimento").alias("oldest_due"),
+    ).where("amount > 0")
+    largest = Window.partitionBy("Unidade", "Curso").orderBy(F.desc("amount"), "CodigoAluno")
+    return debts.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= k).select(
+        "Unidade", "Curso", "rank", "CodigoAluno", "amount", "charges", "oldest_due"
+    )
