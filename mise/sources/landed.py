@@ -14,6 +14,8 @@ known and never read the rows bound before.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +84,9 @@ def append(checked: DataFrame, root: str) -> bool:
     return True
 
 
-def read_landed(spark: SparkSession, root: str, report: str) -> DataFrame:
-    """All rows of one report bound so far."""
-    return batches.read_batches(spark, log_path(root), report_schema(report), part=report)
+def read_landed(spark: SparkSession, root: str, report: str, keys: Iterable[str] | None = None) -> DataFrame:
+    """The rows of one report bound so far, or in some batches only."""
+    return batches.read_batches(spark, log_path(root), report_schema(report), keys, part=report)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +95,8 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 class CurrentTables(Tables):
-    """The report tables of a folder with everything in the log merged in.
+    """The report tables of a folder with everything in the log merged in, or only
+    the batches in `keys`.
 
     Ledger and enrolment rows replace older versions of their payment or
     enrolment; the other reports have no key, and their rows are added. The
@@ -101,15 +104,16 @@ class CurrentTables(Tables):
     not matter in how many runs the pages arrived.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str, keys: Iterable[str] | None = None):
         super().__init__(spark, tables_dir)
         self.root = root
+        self.keys = keys
 
     def __getattr__(self, name: str) -> DataFrame:
         table = super().__getattr__(name)
         report = next((r for r, (t, _) in REPORTS.items() if t == name), None)
         if report is None:
             return table
-        rows = read_landed(self.spark, self.root, report).select(*table.columns)
+        rows = read_landed(self.spark, self.root, report, self.keys).select(*table.columns)
         key = REPORT_KEYS.get(report)
         return upsert_latest(table, rows, key) if key else table.unionByName(rows)
