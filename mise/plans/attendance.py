@@ -23,12 +23,17 @@ def _kitchen():
     return F.col("SalaAula").contains(KITCHEN_ROOM)
 
 
-def attendance_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kitchen attendance rate per branch and class."""
-    att = Reports(spark, tables_dir).attendance.where(
+def _class_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kitchen attendance of a named class with a known status."""
+    return Reports(spark, tables_dir).attendance.where(
         _kitchen() & F.col("NomeTurma").isNotNull()
         & F.col("Presente").isin("Presente", "Ausente", "Justificado")
     )
+
+
+def attendance_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kitchen attendance rate per branch and class."""
+    att = _class_marks(spark, tables_dir)
     agg = att.groupBy("Unidade", "NomeTurma").agg(
         F.count(F.lit(1)).alias("marked"),
         count_where(_status_is("Presente")).alias("present"),
@@ -209,3 +214,40 @@ def attendance_without_enrolment(spark: SparkSession, tables_dir: str) -> DataFr
         "Unidade", "CodigoAluno", "NomeTurma", "marks", "first_lesson", "last_lesson",
         F.coalesce(F.col("known_student"), F.lit(False)).alias("known_student"),
     )
+
+
+def attendance_breaks(spark: SparkSession, tables_dir: str, min_strength: float = 10.83) -> DataFrame:
+    """Classes whose attendance changed for good, and the lesson date from which it did.
+
+    Every date of a class splits its marks in two. The break is the date whose two rates
+    differ most, measured by the chi-squared statistic; 10.83 is exceeded by chance once in
+    a thousand splits. Marks are counted per date first, so a class has a row per date in
+    the running sums.
+    """
+    class_ = ["Unidade", "NomeTurma"]
+    days = _class_marks(spark, tables_dir).where("DataAula IS NOT NULL").groupBy(*class_, "DataAula").agg(
+        F.count(F.lit(1)).alias("marks"), count_where(_status_is("Presente")).alias("present")
+    )
+    earlier = Window.partitionBy(*class_).orderBy("DataAula").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*class_)
+    splits = days.select(
+        *class_, "DataAula",
+        F.sum("marks").over(earlier).alias("m1"), F.sum("present").over(earlier).alias("p1"),
+        F.sum("marks").over(whole).alias("m"), F.sum("present").over(whole).alias("p"),
+    ).where("m1 IS NOT NULL AND p > 0 AND p < m").selectExpr("*", "m - m1 AS m2", "p - p1 AS p2")
+    number = {c: F.col(c).cast("double") for c in ("m", "m1", "m2", "p")}
+    apart = (F.col("p1") * F.col("m2") - F.col("p2") * F.col("m1")).cast("double")
+    # m and p are the same for all dates of a class, so they don't decide between them
+    contrast = apart * apart / (number["m1"] * number["m2"])
+    strength = contrast * number["m"] / (number["p"] * (number["m"] - number["p"]))
+    dated = F.struct("DataAula", "m1", "m2", "p1", "p2", strength.alias("strength"))
+    best = splits.groupBy(*class_).agg(F.min_by(dated, F.struct(-contrast, "DataAula")).alias("b"))
+    return best.where(F.col("b.strength") >= min_strength).select(
+        *class_,
+        F.col("b.DataAula").alias("break_on"),
+        F.col("b.m1").alias("marks_before"),
+        F.col("b.m2").alias("marks_after"),
+        (F.col("b.p1") / F.col("b.m1")).alias("rate_before"),
+        (F.col("b.p2") / F.col("b.m2")).alias("rate_after"),
+        "b.strength",
+    )
