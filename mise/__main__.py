@@ -10,8 +10,9 @@
     python -m mise stream-pages LANDING OUTPUT CHECKPOINT
                                                     bind landed pages as they arrive
     python -m mise stream-ledger|stream-enrolments|stream-attendance
-                   LANDING OUTPUT CHECKPOINT TABLES apply them to a report table or the
-                                                    attendance summary as they arrive
+                   LANDING OUTPUT CHECKPOINT TABLES bind the pages of a report, and publish
+                                                    its current table, or the attendance
+                                                    summary, under OUTPUT
 
 The stream commands take --page-files and --files-per-batch N.
 """
@@ -25,10 +26,9 @@ from pyspark.sql import SparkSession
 
 from mise import schemas
 from mise.plans import attendance, enrolment, finance, identity, landing, quality, refresh, reports, risk
+from mise.sources.datasets import publish, stage_parquet
 from mise.sources.tables import Tables
-from mise.streaming import attendance as stream_attendance
 from mise.streaming import pages as stream_pages
-from mise.streaming import upserts
 from mise.streaming.common import FILES_PER_BATCH
 
 REPORTS = {
@@ -63,21 +63,19 @@ REPORTS = {
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the stream commands over the files that have landed."""
     how = {"max_files_per_trigger": args.files_per_batch, "page_files": args.page_files}
-    if args.command == "stream-pages":
+    report = args.command.removeprefix("stream-")
+    if report == "pages":
         stream_pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint, **how)
         return
+    stream_pages.bind_landed_pages(spark, args.landing, args.output, args.checkpoint, report=report, **how)
     tables = Tables(spark, args.tables)
-    if args.command == "stream-attendance":
-        stream_attendance.summarise_landed_attendance(
-            spark, args.landing, tables.attendance_report, tables.branches, args.output, args.checkpoint, **how
-        )
-        return
-    report = args.command.removeprefix("stream-")
-    table, _ = schemas.REPORTS[report]
-    upserts.upsert_landed_pages(
-        spark, args.landing, getattr(tables, table), args.output, args.checkpoint,
-        report, schemas.REPORT_KEYS[report], **how,
-    )
+    name, _ = schemas.REPORTS[report]
+    if report == "attendance":
+        name = "frequencia_sum"
+        current = stream_pages.read_attendance_summary(spark, args.output, tables.attendance_report, tables.branches)
+    else:
+        current = stream_pages.read_report(spark, args.output, getattr(tables, name), report)
+    publish(spark, args.output, name, stage_parquet(current, args.output, name, "current"))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -1,10 +1,6 @@
-"""Incremental jobs that apply landed report pages as they arrive.
+"""Jobs that follow landed report pages as they arrive.
 
-Each job reads a folder of landed-page Parquet files as a Structured
-Streaming source and handles every micro-batch in foreachBatch. Progress is
-kept in the query's checkpoint folder, so a stopped job resumes after its
-last committed batch. Every write of a batch is keyed by the batch id (a
-committed batch of an append-only table, see mise.sources.batches, or a new
-table version published atomically), so a batch replayed after a failure
-adds nothing twice and never removes what was written before.
+Each job reads a folder of landed pages as a Structured Streaming source. Progress and
+the names of delivered pages are kept in the query's checkpoint folder, results in plain
+Parquet, so a stopped job resumes after its last micro-batch without loss or repeats.
 """

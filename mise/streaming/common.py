@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mise.sources import batches
-from mise.sources.landed import DELIVERY_SCHEMA
 from mise.sources.pages import PAGE_FILE_OPTIONS, page_file_rows
 
 LANDED_SCHEMA = (
     "page_file string, report string, branch_code bigint, fetch_no int, page_no int, "
     "page_count int, landed_at timestamp_ntz, body string"
 )
-DELIVERIES = "deliveries"
-# Every so many micro-batches the log of deliveries is written whole, so that a batch
-# reads few files to know what was delivered before it.
-FOLD_EVERY = 16
 FILES_PER_BATCH = 1000
+# How long a page file is remembered, in landing time.
+REMEMBERED_DAYS = 90
+
+_DELIVERY = "page_file string, report string, branch_code bigint, landed_at timestamp_ntz, rows string"
 
 
 def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
@@ -38,36 +41,44 @@ def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return reader.schema(LANDED_SCHEMA).parquet(source_dir)
 
 
-def batch_key(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def earlier_keys(spark: SparkSession, path: str, batch_id: int) -> list[str]:
-    """Committed micro-batch keys of the table before batch_id."""
-    return [k for k in batches.committed(spark, path) if k.isdigit() and int(k) < batch_id]
-
+def _first_delivery(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest delivery of a page file that was not delivered before."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(deliveries)
+    if not state.exists:
+        yield rows.nsmallest(1, "landed_at")[["page_file", "report", "branch_code", "landed_at", "rows"]]
+        state.update((True,))
+    landed_ms = int(rows["landed_at"].max().timestamp() * 1000)
+    state.setTimeoutTimestamp(max(landed_ms, state.getCurrentWatermarkMs()) + 1)
 
-def known_deliveries(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The deliveries that micro-batches before batch_id logged as part of the table."""
-    keys = earlier_keys(spark, path, batch_id)
-    whole = max((k for k in keys if int(k) % FOLD_EVERY == 0), default="")
-    since = [k for k in keys if k >= whole]
-    return batches.read_batches(spark, path, DELIVERY_SCHEMA, since, DELIVERIES)
 
+def first_deliveries(valid: DataFrame) -> DataFrame:
+    """The earliest delivery of each page file of a stream of valid pages, with the same
+    columns: page_file, report, branch_code, landed_at and `rows`, any text.
 
-def delivery_log(known: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-    """What batch_id writes to its log of deliveries."""
-    return known.unionByName(new) if batch_id % FOLD_EVERY == 0 else new
-
+    Structured Streaming's state remembers the page files, each for REMEMBERED_DAYS of
+    landing time, so it stays bounded and survives restarts. Pages are expected to land
+    in order, give or take that time; one that comes later still is not read.
+    """
+    arrived = F.col("landed_at").cast("timestamp")
+    dated = valid.withColumn("arrived", arrived).withWatermark("arrived", f"{REMEMBERED_DAYS} days")
+    return dated.groupBy("page_file").applyInPandasWithState(
+        _first_delivery, _DELIVERY, "delivered boolean", "append", GroupStateTimeout.EventTimeTimeout
+    )
 
-def is_done(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return batch_key(batch_id) in batches.committed(spark, path)
 
+def append_available(rows: DataFrame, path: str, checkpoint: str, *partitions: str) -> StreamingQuery:
+    """Append a stream's rows to plain Parquet until every file available now is
+    processed, in several micro-batches; a later call resumes from the checkpoint.
 
-def run_available(query_builder, checkpoint: str) -> StreamingQuery:
-    """Start a query that processes every file available now, in several
-    micro-batches, and stops; a later call resumes from the checkpoint."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    Spark's file sink shows each micro-batch once, whatever is stopped or repeated.
+    """
+    writer: DataStreamWriter = rows.writeStream.format("parquet").outputMode("append").option("path", path)
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

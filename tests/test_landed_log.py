@@ -10,7 +10,6 @@ from mise.plans import changes, landing, refresh
 from mise.sources import landed, pages
 from mise.sources.datasets import read_dataset
 from mise.streaming.common import LANDED_SCHEMA
-from mise.streaming.pages import bind_batch, read_bound
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
@@ -29,9 +28,6 @@ def test_a_page_without_rows_is_remembered(spark, out_dir):
     assert not landed.append(landed.checked_once(empty), out_dir)
     assert not landed.append(landed.checked_once(late), out_dir)
     assert landed.read_landed(spark, out_dir, "debts").count() == 0
-    bind_batch(spark, empty, f"{out_dir}/stream", 0)
-    bind_batch(spark, late, f"{out_dir}/stream", 1)
-    assert read_bound(spark, f"{out_dir}/stream").count() == 0
 
 
 def test_a_refused_page_counts_once_it_is_valid(spark, out_dir):

@@ -1,5 +1,4 @@
-"""Streaming jobs: batches in landing order, a restart, a replayed batch and
-a re-delivered page file."""
+"""Streaming jobs: batches in landing order, a restart and a re-delivered page file."""
 
 import datetime as dt
 import tempfile
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from mise.operators.upsert import upsert_latest
 from mise.sources import pages
 from mise.streaming import pages as pages_stream
-from mise.streaming import upserts
 from mise.streaming.common import LANDED_SCHEMA
 from tests.conftest import data_dir
 
@@ -51,24 +49,26 @@ def test_ledger_stream_latest_wins_and_redelivery_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="mise-stream-")
     base = spark.createDataFrame([], spark.read.parquet(f"{data_dir('sf0.001')}/payment_ledger.parquet").schema)
     batches = made_up_ledger_pages(spark)
-    land(spark, spark.createDataFrame(batches[0], LANDED_SCHEMA), f"{root}/in", "a0")
-    upserts.upsert_landed_pages(spark, f"{root}/in", base, f"{root}/out", f"{root}/ck", "ledger", "CodigoCobranca")
-    for i, b in enumerate(batches[1:], 1):
+    for i, b in enumerate(batches):
         land(spark, spark.createDataFrame(b, LANDED_SCHEMA), f"{root}/in", f"a{i}")
-    upserts.upsert_landed_pages(spark, f"{root}/in", base, f"{root}/out", f"{root}/ck", "ledger", "CodigoCobranca")
-    table = {r["CodigoCobranca"]: r["Estado"]
-             for r in upserts.read_table(spark, f"{root}/out", base, "CodigoCobranca").collect()}
-    assert table == {"1": "confirmado", "2": "confirmado"}
-    # Compacting, then replaying the last batch, leaves the table as it is.
-    upserts.compact(spark, f"{root}/out", base, "CodigoCobranca", 2)
-    upserts.apply_batch(spark, spark.createDataFrame(batches[2], LANDED_SCHEMA), base, f"{root}/out",
-                        "ledger", "CodigoCobranca", 2)
-    again = {r["CodigoCobranca"]: r["Estado"]
-             for r in upserts.read_table(spark, f"{root}/out", base, "CodigoCobranca").collect()}
-    assert again == table
-
-
-def test_bind_stream_with_restart_and_replay(spark):
+        if i != 1:
+            pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck", 1, report="ledger")
+    table = [(r["CodigoCobranca"], r["Estado"]) for r in pages_stream.read_report(spark, f"{root}/out", base, "ledger").collect()]
+    assert sorted(table) == [("1", "confirmado"), ("2", "confirmado")]
+    assert pages_stream.read_quarantine(spark, f"{root}/out").count() == 1
+
+
+def test_a_page_without_rows_is_remembered(spark):
+    """Made-up page that is empty at first and has a row when delivered again."""
+    root = tempfile.mkdtemp(prefix="mise-stream-")
+    for day, body in enumerate(['{"aaData": []}', '{"aaData": [["7"]]}'], 1):
+        page = ("debts/branch=1/run=1/page-00001.json", "debts", 1, 1, 1, 1, dt.datetime(2024, 7, day), body)
+        land(spark, spark.createDataFrame([page], LANDED_SCHEMA), f"{root}/in", f"a{day}")
+        pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    assert pages_stream.read_bound(spark, f"{root}/out").count() == 0
+
+
+def test_bind_stream_with_restart(spark):
     d = data_dir("sf0.01")
     landed = spark.read.parquet(f"{d}/landed_pages.parquet")
     root = tempfile.mkdtemp(prefix="mise-stream-")
@@ -80,9 +80,6 @@ def test_bind_stream_with_restart_and_replay(spark):
     pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
     want = rows(pages.bind_pages(landed).select(*pages.BOUND_COLUMNS))
     assert rows(pages_stream.read_bound(spark, f"{root}/out")) == want
-    # Replaying the second batch rewrites its own partition only.
-    pages_stream.bind_batch(spark, landed.where(t > cut), f"{root}/out", 1)
-    assert rows(pages_stream.read_bound(spark, f"{root}/out")) == want
     q = pages_stream.read_quarantine(spark, f"{root}/out")
     assert q.count() == pages.quarantine(landed).count()
 
@@ -107,7 +104,6 @@ def test_attendance_summary_follows_a_late_anchor(spark):
     their recent counts, as a one-off summary over all rows would show."""
     from mise import schemas
     from mise.plans import datasets
-    from mise.streaming import attendance as live
     from tests import golden
 
     base = golden.attendance(spark)
@@ -120,14 +116,15 @@ def test_attendance_summary_follows_a_late_anchor(spark):
              dt.datetime(2019, 7, 1), body)]
     root = tempfile.mkdtemp(prefix="mise-live-")
     land(spark, spark.createDataFrame(page, LANDED_SCHEMA), f"{root}/in", "a0")
-    live.summarise_landed_attendance(spark, f"{root}/in", base, branches, f"{root}/out", f"{root}/ck")
-    got = rows(live.read_summary(spark, f"{root}/out").select(*schemas.ATTENDANCE_SUMMARY_COLUMNS))
+    pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck", report="attendance")
+    summary = pages_stream.read_attendance_summary(spark, f"{root}/out", base, branches)
+    got = rows(summary.select(*schemas.ATTENDANCE_SUMMARY_COLUMNS))
     landed = pages.named_rows(pages.bind_pages(spark.createDataFrame(page, LANDED_SCHEMA)), "attendance")
     every = base.unionByName(landed.select(*base.columns))
     want = rows(datasets.attendance_summary(datasets.attendance(every, branches)))
     assert got == want
     recent = {(r["CodigoAluno"], r["NomeTurma"]): r["Presente_30"]
-              for r in live.read_summary(spark, f"{root}/out").collect()}
+              for r in summary.collect()}
     assert recent[("10", "T1")] is None and recent[("99", "T9")] == 1
 
 
