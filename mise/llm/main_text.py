@@ -9,6 +9,7 @@ to the body belongs to the article too.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -62,7 +63,8 @@ class _Node:
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = 0.0
-        self.doubt = ""  # why it may be furniture: "form", "named" or "comments"
+        # why it may be furniture: "form", "named", "comments", or "part" of a longer name
+        self.doubt = ""
 
 
 class _Page(HTMLParser):
@@ -70,7 +72,9 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = _Node("html", None)
+        self.root = _Node("html", None)
+        self.open = [self.root]  # open elements, each inside the one before
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # in `open`, by tag
         self.furniture: set[int] = set()  # nodes that are furniture whatever they hold
         self.feed(html)
         self.close()
@@ -87,18 +91,24 @@ class _Page(HTMLParser):
             return
         if _named_furniture(attrs):
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
-            node.doubt = "comments" if _COMMENTS.search(named) else node.doubt or "named"
+            whole = _named_furniture([(name, value) for name, value in attrs if name == "role"]) or any(
+                _FURNITURE_NAMES.fullmatch(name) for name in named.split()
+            )
+            node.doubt = "comments" if _COMMENTS.search(named) else node.doubt or ("named" if whole else "part")
 
-    def _enclosing(self, tags: frozenset[str]) -> _Node | None:
-        node: _Node | None = self.open
-        while node is not None and node.tag not in tags:
-            node = node.parent
-        return node
+    def _enclosing(self, tags: frozenset[str]) -> int | None:
+        """The place of the innermost open element with one of the tags."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=None)
+
+    def _close(self, place: int | None) -> None:
+        """Close the element at a place, and all inside it."""
+        while place is not None and len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _end_head(self) -> None:
         head = self._enclosing(frozenset(["head", *_IN_HEAD]))
-        if head is not None and head.tag == "head" and head.parent is not None:
-            self.open = head.parent
+        if head is not None and self.open[head].tag == "head":
+            self._close(head)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD:
@@ -106,26 +116,24 @@ class _Page(HTMLParser):
         if tag in _BLOCKS:
             for ended in ("p", "li", "dt", "dd", "td", "th", "tr"):
                 if tag in _ENDS_BEFORE[ended]:
-                    stop = frozenset([ended, "table", "ul", "ol", "dl"])
-                    node = self._enclosing(stop)
-                    if node is not None and node.tag == ended and node.parent is not None:
-                        self.open = node.parent
-        node = _Node(tag, self.open)
+                    place = self._enclosing(frozenset([ended, "table", "ul", "ol", "dl"]))
+                    if place is not None and self.open[place].tag == ended:
+                        self._close(place)
+        node = _Node(tag, self.open[-1])
         self._judge(node, attrs)
-        self.open.children.append(node)
-        self.open.parts.append(node)
+        node.parent.children.append(node)
+        node.parent.parts.append(node)
         if tag not in _VOID:
-            self.open = node
+            self.places[tag].append(len(self.open))
+            self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        node = self._enclosing(frozenset([tag]))
-        if node is not None and node.parent is not None:
-            self.open = node.parent
+        self._close(self._enclosing(frozenset([tag])))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self._end_head()
-        self.open.parts.append(data)
+        self.open[-1].parts.append(data)
 
 
 def _remove(nodes: list[_Node], gone: set[int]) -> None:
@@ -137,7 +145,9 @@ def _remove(nodes: list[_Node], gone: set[int]) -> None:
 
 def _prune(root: _Node, furniture: set[int]) -> None:
     """Remove furniture. A form, or an element with a name like furniture's, stays if
-    it holds the page's article or most of its text outside links."""
+    it holds the page's article or most of its text outside links. One whose name only
+    has a part like furniture's, such as social-history, also stays inside an article
+    if it is as dense as the article is."""
     _remove(_in_order(root), furniture)
     nodes = _in_order(root)
     if not any(n.doubt for n in nodes):
@@ -154,7 +164,14 @@ def _prune(root: _Node, furniture: set[int]) -> None:
         clear.extend(c for c in node.children if not c.doubt)
     wanted = {"main"} if any(n.tag in ("article", "main") for n in clear) else {"article", "main"}
     gone = set()
+    _set_densities(nodes)
+    article: dict[int, _Node | None] = {id(root): None}  # each node's innermost article
     for node in nodes:
+        around = node if node.tag in ("article", "main") else article[id(node)]
+        article.update((id(c), around) for c in node.children)
+        inside = article[id(node)]
+        if node.doubt == "part" and inside is not None and node.density >= inside.density:
+            continue
         if node.doubt:
             most = 2 * plain[id(node)] > plain[id(root)] and (node.doubt != "comments" or "h1" in holds[id(node)])
             if not most and not holds[id(node)] & wanted:
@@ -187,6 +204,7 @@ def _set_densities(nodes: list[_Node]) -> None:
     """Characters per tag, raised or lowered by how much of both is in links."""
     for node in reversed(nodes):
         node.chars = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.tags, node.link_chars, node.link_tags = 1, 0, 0
         for child in node.children:
             node.chars += child.chars
             node.tags += child.tags

@@ -159,3 +159,71 @@ def test_forest_tells_credentials_from_look_alikes(spark):
     assert len(got) == 200
     assert sum(r.is_secret == (r.doc_id % 2 == 0) for r in got) >= 190
     assert secret_scan.scan(docs.limit(0), spark.createDataFrame(rows, schema)).count() == 0
+
+
+def plain_candidates(text):
+    """The candidates of a text, word by word."""
+    quotes = "\"'“”‘’"
+    found = set()
+    for word in re.findall(r"[\w+/.$#%-]+", text):
+        word = word.rstrip(".?")
+        if len(word) >= 16 and re.fullmatch("[A-Za-z0-9+/_.$#%-]+", word) and re.search("[0-9]|[a-z][A-Z]", word):
+            found.add(word)
+    given = rf"(?i:password|passwd|pwd|secret|token|key)[{quotes}\])]*\s*[:=]+\s*[{quotes}(\[]*([^\s{quotes}&,;<>()\[\]]+)"
+    for value in [*re.findall(given, text), *re.findall(r""":([^\s:@/"']+)@""", text)]:
+        found.add(value.rstrip(".?"))
+    return found - {""}
+
+
+def test_candidates_are_found_whatever_is_around_them(spark):
+    """Made-up credentials in the places where they turn up."""
+    key = "9f86d081884c7d659a2feaa0"
+    texts = {
+        f"see http://example.org/?token={key}&page=2 now": {key},
+        "db://admin:s3cr3t!x@db.example.org": {"s3cr3t!x"},
+        "password = hunter2Secret": {"hunter2Secret"},
+        f"a key in “{key}” quotes": {key},
+        f"is it {key}? or {key[::-1]}.": {key, key[::-1]},
+        '{"api_key": "ab", "Password":"p@ss*word~1"}': {"ab", "p@ss*word~1"},
+        "the key idea of a secret garden, at 10:30, é": set(),
+        "": set(),
+    }
+    docs = spark.createDataFrame([(t, None) for t in texts], "text string, source string").withColumn("id", F.col("text"))
+    got = defaultdict(set)
+    for r in secret_scan.candidates(docs).collect():
+        got[r.id].add(r.candidate)
+    for text, want in texts.items():
+        assert got[text] == want == plain_candidates(text)
+
+
+def test_candidates_equal_a_plain_search(spark):
+    from mise.llm import queries
+    from tests.conftest import data_dir
+
+    docs = queries.documents(spark, data_dir("sf0.01")).select("doc_id", "text", "source")
+    got = defaultdict(set)
+    for r in secret_scan.candidates(docs).collect():
+        got[r.doc_id].add(r.candidate)
+    want = {r.doc_id: found for r in docs.collect() if (found := plain_candidates(r.text))}
+    assert got == want and want
+
+
+def test_names_that_only_contain_a_furniture_word_keep_their_text():
+    body = "<p>" + "Plain prose of the article goes on and on. " * 5 + "</p>"
+    page = (
+        f"<body><article>{body}<section id='social-history'><p>{'How they lived together. ' * 8}</p></section>"
+        f"<p class='share-price'>{'The price per share rose again. ' * 8}</p>"
+        "<div class='share-links'><a href=x>Post</a> <a href=y>Mail</a></div><div class='notice'>We moved.</div>"
+        f"<div class='comments-area'><p>{'I disagree with all of this. ' * 9}</p></div></article></body>"
+    )
+    text = main_text(page)
+    assert "lived together" in text and "rose again" in text
+    assert not any(gone in text for gone in ("Mail", "We moved", "disagree"))
+
+
+def test_unclosed_tags_take_linear_time():
+    from time import process_time
+
+    began = process_time()
+    assert main_text("<body>" + "<font>a" * 100_000).count("a") == 100_000
+    assert process_time() - began < 30
