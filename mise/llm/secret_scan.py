@@ -1,8 +1,9 @@
 """Credentials in texts: a wide pattern, and a random forest that removes its
 false positives.
 
-Any long run of letters and digits that is not a plain word is a candidate. Most
-are harmless: identifiers, checksums, card numbers. The forest learns from labelled
+Any long run of letters and digits that is not a plain word is a candidate, and so is
+any value, however short, that is given to a password, secret, token or key or stands
+between a user's name and a host. Most are harmless: identifiers, checksums, card numbers. The forest learns from labelled
 findings how a credential differs: in its length, in how often it changes between
 letters and digits, in how much of it reads like the corpus's own words, and in the
 words around it and the path (here the source) of the text.
@@ -20,11 +21,20 @@ from pyspark.sql import functions as F
 from mise.llm.shared import staged
 
 LEAST_LENGTH = 16
-BETWEEN_WORDS = r"""[\s"'`=:,;<>(){}\[\]|!]+"""
 # letters and digits with the signs of common encodings; a digit, or a capital after
 # a small letter, tells a candidate from a plain word
 CANDIDATE = rf"^(?=.*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_.$#%-]{{{LEAST_LENGTH},}}$"
 
+# Two marks are put before values whose place gives them away.
+GIVEN, LOGIN = "\x01", "\x02"
+GIVEN_AFTER = r"""(?i)(?:password|passwd|pwd|secret|token|key)["'\u201d\u2019\])]*\s*[:=]+\s*["'\u201c\u2018(\[]*(?=\S)"""
+LOGIN_AFTER = rf""":(?=[^\s:@/"'{GIVEN}]+@)"""
+WORD = (
+    rf"""{GIVEN}[^\s"'\u201c\u201d\u2018\u2019&,;<>()\[\]{GIVEN}{LOGIN}]+|{LOGIN}[^\s@]+"""
+    r"|[\p{L}\p{M}\p{N}+/_.$#%-]+"
+)
+SENTENCE_END = ".?"  # not part of a candidate at its end
+
 DICTIONARY_COUNT = 5  # a word belongs to the dictionary from this many uses on
 MAX_FINDINGS = 50_000  # labelled findings that the forest is fitted on
 NEIGHBOUR_FEATURES = 256
@@ -39,16 +49,29 @@ def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> Dat
     """docs without text and path, with a row per candidate: place (its word number),
     candidate, path, and near (its neighbours, marked by position)."""
     others = [c for c in docs.columns if c not in (text, path)]
-    words = F.split(F.coalesce(F.col(text), F.lit("")), BETWEEN_WORDS)
-    numbered = F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("word")))
+    marked = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), GIVEN_AFTER, f"$0{GIVEN}")
+    marked = F.regexp_replace(marked, LOGIN_AFTER, f":{LOGIN}")
+    words = F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))
+    marks = F.lit(GIVEN + LOGIN)
+
+    def told(word: Column) -> Column:
+        return word.startswith(GIVEN) | word.startswith(LOGIN)
+
+    numbered = F.transform(
+        "words",
+        lambda w, i: F.struct(
+            i.alias("place"), F.rtrim(F.ltrim(w, marks), F.lit(SENTENCE_END)).alias("word"), told(w).alias("told")
+        ),
+    )
     long = F.filter(
-        numbered, lambda x: (F.length(x["word"]) >= LEAST_LENGTH) & x["word"].rlike(CANDIDATE)
+        numbered,
+        lambda x: (x["told"] & (x["word"] != "")) | (F.length(x["word"]) >= LEAST_LENGTH) & x["word"].rlike(CANDIDATE),
     )
 
     def around(place: Column) -> Column:
         def word(step: int) -> Column:
             found = F.when(place + step >= 0, F.get("words", place + F.lit(step)))
-            return F.concat(F.lit(f"{step} "), F.lower(F.coalesce(found, F.lit(""))))
+            return F.concat(F.lit(f"{step} "), F.lower(F.ltrim(F.coalesce(found, F.lit("")), marks)))
 
         return F.array(word(-2), word(-1), word(1))
 
@@ -90,7 +113,7 @@ def features(found: DataFrame, parts: DataFrame) -> DataFrame:
         "hex_only": F.col("candidate").rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double"),
     }
     # Each different candidate is compared with the dictionary once.
-    at = F.sequence(F.lit(1), length - 2)
+    at = F.sequence(F.lit(1), F.greatest(length - 2, F.lit(1)))  # short ones have one part
     own = F.transform(at, lambda i: F.substr(F.lower("candidate"), i, F.lit(3)))
     each = found.select("candidate").distinct().select("candidate", F.explode(F.array_distinct(own)).alias("part"))
     covered = (
