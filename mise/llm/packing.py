@@ -130,7 +130,8 @@ def pack(
     fits = F.floor(F.lit(capacity) / F.col("place"))
     classes = rows.groupBy("place").agg(F.count("*").alias("_pieces")).withColumn("_fits", fits)
     classes = classes.withColumn("_in_full", F.col("_pieces") - F.col("_pieces") % F.col("_fits"))
-    ranked = running_total(rows, ["place"], F.lit(1), "_rank", in_order).join(F.broadcast(classes), "place")
+    # ids are the bulk of a piece, so they wait in the staged table until all is placed
+    ranked = running_total(rows.drop("ids"), ["place"], F.lit(1), "_rank", in_order).join(F.broadcast(classes), "place")
     whole = ranked.where("_rank < _in_full").withColumn("_nth", F.floor(F.col("_rank") / F.col("_fits")))
     # What a class has over is less than one sequence, so these pieces are few
     # whatever the corpus holds; they are put together by first fit, as place 0.
@@ -145,9 +146,13 @@ def pack(
     firsts = staged(firsts.select(*sequence, "first.*"), "sequences")
     ids = running_total(firsts, [], F.lit(1), "sequence_id", in_order).select(*sequence, "sequence_id")
     before = Window.partitionBy(*sequence).orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
-    return pieces.join(ids, sequence).select(
-        *["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
-        F.col("sequence_id").cast("long").alias("sequence_id"),
-        F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"),
-        *(["ids"] if keep_ids else []),
+    placed = pieces.join(ids, sequence).withColumns(
+        {
+            "sequence_id": F.col("sequence_id").cast("long"),
+            "offset": F.coalesce(F.sum("length").over(before), F.lit(0)),
+        }
     )
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if keep_ids:
+        return placed.join(rows.select(*in_order, "ids"), in_order).select(*columns, "ids")
+    return placed.select(*columns)

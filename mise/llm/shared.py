@@ -3,7 +3,9 @@ positions within very large groups."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +25,28 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-staged_folders: list[str] = []  # what `staged` wrote in this process and is still there
+class StagedTables:
+    """The tables that `staged` wrote while this was collecting, in one thread."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+
+    @contextmanager
+    def collect(self) -> Iterator[None]:
+        outer = _collecting.set(self._folders)
+        try:
+            yield
+        finally:
+            _collecting.reset(outer)
+
+    def discard(self, spark: SparkSession) -> None:
+        """Delete them. Results that were built on them must have been written by then."""
+        while self._folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop())
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+_collecting: ContextVar[list[str] | None] = ContextVar("collecting", default=None)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -33,19 +56,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     did it, and each reads only the columns it needs.
     """
     folder = shared_folder(df.sparkSession, name)
-    staged_folders.append(folder)
+    folders = _collecting.get()
+    if folders is not None:
+        folders.append(folder)
     return stored(df, folder)
 
 
-def discard(spark: SparkSession, folders: list[str]) -> None:
-    """Delete tables that `staged` wrote in this process. Results that were built on
-    them must have been written by then."""
-    for folder in [f for f in folders if f in staged_folders]:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-        staged_folders.remove(folder)
-
-
 def with_row(df: DataFrame, name: str = "_row") -> DataFrame:
     """df with a distinct number per row; stage the result before using it twice.
 
