@@ -3,22 +3,29 @@
 Every stage reads what the one before it wrote, and first discards the tables that the
 one before it staged. All but the last return the columns of `documents`; the last
 returns the packed pieces.
+
+Documents that are missing, empty or short fail the quality rules. Of equal or nearly
+equal documents one stays. Repeated rows are copies, and missing ids or sources change
+nothing. Texts of any length are used whole. Columns that the table has besides its own
+are kept up to the last stage. No documents give no pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import exact_copies, mixing, near_copies, packing, queries, rules
-from mise.llm.shared import discard, shared_folder, staged_folders, stored, with_file_row
+from mise.llm.shared import StagedTables, shared_folder, stored, with_file_row
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_left: list[str] = []  # tables that the last stage staged
+# tables that this thread's last stage staged
+_left: ContextVar[StagedTables | None] = ContextVar("left", default=None)
 
 
 def stage(work: Stage) -> Stage:
@@ -27,11 +34,12 @@ def stage(work: Stage) -> Stage:
 
     @wraps(work)
     def after_last(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-        discard(spark, _left)
-        known = len(staged_folders)
-        result = work(spark, docs, tables_dir)
-        _left[:] = staged_folders[known:]
-        return result
+        if last := _left.get():
+            last.discard(spark)
+        tables = StagedTables()
+        _left.set(tables)
+        with tables.collect():
+            return work(spark, docs, tables_dir)
 
     return after_last
 
@@ -63,10 +71,10 @@ def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 @stage
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of the documents, packed into sequences of 4096 tokens that keep the
-    order of the mixture."""
+    """The pieces of the documents with their token ids, packed into sequences of 4096
+    tokens that keep the order of the mixture."""
     tokenizer = queries.tokenizer_file("word_bpe_49k.json")
-    return packing.pack(with_file_row(docs, "_turn"), tokenizer, end_id=2, order=F.col("_turn"))
+    return packing.pack(with_file_row(docs, "_turn"), tokenizer, end_id=2, keep_ids=True, order=F.col("_turn"))
 
 
 STAGES = [
