@@ -3,6 +3,8 @@ load, rooms, students at risk, absence streaks and distinct-student sketches."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,10 +109,12 @@ def kitchen_room_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def attendance_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def attendance_status_pivot(
+    spark: SparkSession, tables_dir: str, statuses: Sequence[str] = STATUSES
+) -> DataFrame:
     """Per student and class, how often each attendance status was marked.
 
-    The three statuses that reports define have a column each, lessons without a
+    The named statuses, by default the three that reports define, have a column each, lessons without a
     status are counted in `sem_status`, and every other text, however many there are,
     in the map `outros` from text to count.
     """
@@ -120,13 +124,13 @@ def attendance_status_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     status = F.col("Presente")
     counted = att.groupBy(*keys, "Presente").agg(F.count("*").alias("n"))
-    other = F.when(status.isNotNull() & ~status.isin(*STATUSES), F.struct("Presente", "n"))
+    other = F.when(status.isNotNull() & ~status.isin(*statuses), F.struct("Presente", "n"))
 
     def total(of: Column) -> Column:
         return F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0))
 
     return counted.groupBy(*keys).agg(
-        *[total(status == s).alias(s) for s in STATUSES],
+        *[total(status == s).alias(s) for s in statuses],
         total(status.isNull()).alias("sem_status"),
         F.map_from_entries(F.collect_list(other)).alias("outros"),
     )

@@ -101,3 +101,15 @@ def test_a_planted_break_is_found(spark, out_dir):
     golden.branches(spark).write.parquet(f"{out_dir}/branches.parquet")
     (found,) = attendance.attendance_breaks(spark, out_dir).collect()
     assert found.break_on == dt.date(2023, 5, 3) and found.rate_before > 0.8 > 0.4 > found.rate_after
+
+
+def test_named_statuses_have_columns(spark):
+    usual = attendance.attendance_status_pivot(spark, data_dir("odd"))
+    named = attendance.attendance_status_pivot(spark, data_dir("odd"), ["Presente (reposição)", "Presente"])
+    assert named.columns[3:] == ["Presente (reposição)", "Presente", "sem_status", "outros"]
+    key = ["Unidade", "CodigoAluno", "NomeTurma"]
+    got = {tuple(r[c] for c in key): r for r in named.collect()}
+    for r in usual.collect():
+        n = got[tuple(r[c] for c in key)]
+        assert n["Presente (reposição)"] == r.outros.get("Presente (reposição)", 0) and n.Presente == r.Presente
+        assert n.outros.get("Ausente", 0) == r.Ausente
