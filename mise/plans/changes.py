@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise import schemas
-from mise.sources.datasets import current_folder, folder_path, output_root
+from mise.sources.datasets import current_folder, output_root, read_version
 
 # Moves for every student whenever a newer lesson is recorded anywhere.
 NOT_COMPARED = {"UltimaFreqLancada"}
@@ -47,7 +47,7 @@ def refresh_change_report(
     root = output_root(spark, output_dir)
 
     def changes(name: str, now: str) -> DataFrame:
-        versions = [spark.read.parquet(folder_path(root, name, f)) for f in (earlier[name], now)]
+        versions = [read_version(spark, root, name, f) for f in (earlier[name], now)]
         return row_changes(*versions).select(F.lit(name).alias("dataset"), "*")
 
     current = published_versions(spark, root)

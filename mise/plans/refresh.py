@@ -30,18 +30,21 @@ from mise.session import ensure_checkpoint_dir
 from mise.sources import batches, fs, landed
 from mise.sources.datasets import (
     CSV_OPTIONS,
+    branch_folders,
+    branch_key,
     current_folder,
     folder_path,
     output_root,
     publish,
     read_dataset,
+    read_version,
     stage_csv,
     stage_parquet,
 )
 from mise.sources.tables import Tables
 
 # Bump when the meaning of a dataset changes, so old journals are not reused.
-LOGIC_VERSION = "3"
+LOGIC_VERSION = "4"
 INPUT_TABLES = [
     "branches", "payment_ledger", "payment_detail", "debt_report",
     "receivable_report", "enrolment_report", "attendance_report",
@@ -119,7 +122,7 @@ class RefreshRun:
         marker = self._marker(name)
         if fs.exists(self.spark, marker):
             return fs.read_text(self.spark, marker).strip()
-        folder = stage_parquet(self.compute(name), self.root, name, self.run_id)
+        folder = stage_parquet(self.compute(name), self.root, name, self.run_id, branch="Unidade")
         fs.write_text_new(self.spark, marker, folder)
         # The first recorded folder wins if two runs of the same input raced.
         return fs.read_text(self.spark, marker).strip()
@@ -137,7 +140,7 @@ class RefreshRun:
 
     def read(self, name: str) -> DataFrame:
         """This run's version of a dataset, read back from its Parquet files."""
-        return self.spark.read.parquet(folder_path(self.root, name, self.staged(name)))
+        return read_version(self.spark, self.root, name, self.staged(name))
 
     def read_export(self, name: str) -> DataFrame:
         path = folder_path(self.root, name, self.staged_export(name), export=True)
@@ -200,7 +203,7 @@ def publish_one(spark: SparkSession, tables_dir: str, name: str, output_dir: str
     export = run.staged_export(name)
     publish(spark, run.root, name, folder)
     publish(spark, run.root, name, export, export=True)
-    return spark.read.parquet(folder_path(run.root, name, folder))
+    return read_version(spark, run.root, name, folder)
 
 
 def refresh_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -296,17 +299,20 @@ def refresh_branch_subset(
     """Refresh the eight datasets for some branches only.
 
     Report tables are read for the chosen branches alone (the branch filter
-    reaches the Parquet scan). The rows of other branches are taken
-    unchanged from each dataset's current published version. Table-wide
-    anchors (latest lesson, latest overdue date) are still computed over all
-    branches, so the refreshed rows equal those of a full refresh. By
-    default the chosen branches are those with landed pages. Everything is
-    staged before anything is published, as in a full refresh. While a dataset
-    has no published version to keep other branches' rows from, all branches are
-    refreshed. Returns one row per dataset with its row and column counts.
+    reaches the Parquet scan), and only these branches' rows are written: the
+    new version of a dataset takes the other branches' folders as the version
+    before left them. Only the CSV exports, one listing of all branches each,
+    are written in full. Table-wide anchors (latest lesson, latest overdue
+    date) are still computed over all branches, so the refreshed rows equal
+    those of a full refresh. By default the chosen branches are those with
+    landed pages. Everything is staged before anything is published, as in a
+    full refresh. While a dataset has no version written by branch, all branches
+    are refreshed. Returns one row per dataset with its row and column counts.
     """
     root = output_root(spark, output_dir)
-    if any(current_folder(spark, root, name) is None for name in schemas.DATASETS):
+    published = {name: current_folder(spark, root, name) for name in schemas.DATASETS}
+    before = {name: f and branch_folders(spark, root, name, f) for name, f in published.items()}
+    if None in before.values():
         return refresh_reports(spark, tables_dir, output_dir)
     t = Tables(spark, tables_dir)
     if branch_codes is None:
@@ -328,16 +334,16 @@ def refresh_branch_subset(
     cutoff = summaries.latest_due(datasets.debts(t.debt_report, t.branches))
     staged: dict[str, str] = {}
 
+    # one short text per branch folder
+    replaced = {r[0] for r in labels.select(branch_key(F.col("Unidade"))).collect()}
+
     def stage(name: str, fresh: DataFrame) -> None:
-        merged = fresh.select(*schemas.DATASETS[name])
-        previous = read_dataset(spark, root, name)
-        kept = previous.join(labels, "Unidade", "left_anti")
-        merged = kept.select(*schemas.DATASETS[name]).unionByName(merged)
-        staged[name] = stage_parquet(merged, root, name, version)
+        kept = [f for key, folders in before[name].items() if key not in replaced for f in folders]
+        rows = fresh.select(*schemas.DATASETS[name])
+        staged[name] = stage_parquet(rows, root, name, version, branch="Unidade", kept=kept)
 
     def fresh_rows(name: str) -> DataFrame:
-        rows = spark.read.parquet(folder_path(root, name, staged[name]))
-        return rows.join(labels, "Unidade", "left_semi")
+        return read_version(spark, root, name, staged[name]).join(labels, "Unidade", "left_semi")
 
     exports: dict[str, str] = {}
     builders = {
@@ -357,7 +363,7 @@ def refresh_branch_subset(
     def stage_with_export(name: str) -> None:
         stage(name, builders[name]())
         exports[name] = stage_csv(
-            spark.read.parquet(folder_path(root, name, staged[name])), root, name, version,
+            read_version(spark, root, name, staged[name]), root, name, version,
             drop=schemas.EXPORT_DROPS.get(name, ()), order=schemas.EXPORT_ORDER.get(name, ()),
         )
 
@@ -369,7 +375,7 @@ def refresh_branch_subset(
         publish(spark, root, name, staged[name])
         publish(spark, root, name, exports[name], export=True)
     rows = [
-        (name, spark.read.parquet(folder_path(root, name, staged[name])).count(), len(schemas.DATASETS[name]))
+        (name, read_version(spark, root, name, staged[name]).count(), len(schemas.DATASETS[name]))
         for name in schemas.DATASETS
     ]
     return spark.createDataFrame(rows, RESULT_SCHEMA)

@@ -21,7 +21,7 @@ from mise.plans import datasets, summaries
 from mise.plans.refresh import RefreshRun
 from mise.session import ensure_checkpoint_dir
 from mise.sources import batches, fs, landed
-from mise.sources.datasets import current_folder, folder_path, output_root, publish, stage_csv, stage_parquet
+from mise.sources.datasets import current_folder, output_root, publish, read_version, stage_csv, stage_parquet
 from mise.sources.tables import Tables
 
 OVERVIEW = "resumo_alunos_turma"
@@ -148,7 +148,7 @@ def refresh_touched_students(
     if not fs.exists(spark, _merged_marker(root, version)):
         fs.write_text_new(spark, _merged_marker(root, version), "\n".join(batches.committed(spark, log)))
     merged = fs.read_text(spark, _merged_marker(root, version)).split()
-    old = spark.read.parquet(folder_path(root, OVERVIEW, current))
+    old = read_version(spark, root, OVERVIEW, current)
 
     landed.append(landed.checked_once(landed_pages), root)
     known = list(batches.committed(spark, log))
@@ -164,8 +164,8 @@ def refresh_touched_students(
     lesson = F.when(F.col("UltimaFreqLancada").isNotNull(), F.lit(now.lesson).cast("date"))
     others = _matching(old, students, "left_anti").withColumn("UltimaFreqLancada", lesson)
     version = RefreshRun(spark, tables_dir, root, with_landed=True).run_id
-    folder = stage_parquet(others.unionByName(overview_of(after, students, now)), root, OVERVIEW, version)
-    new = spark.read.parquet(folder_path(root, OVERVIEW, folder))
+    folder = stage_parquet(others.unionByName(overview_of(after, students, now)), root, OVERVIEW, version, branch="Unidade")
+    new = read_version(spark, root, OVERVIEW, folder)
     export = stage_csv(new, root, OVERVIEW, version, order=schemas.EXPORT_ORDER[OVERVIEW])
     if not fs.exists(spark, _merged_marker(root, version)):
         fs.write_text_new(spark, _merged_marker(root, version), "\n".join(known))

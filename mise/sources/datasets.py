@@ -12,21 +12,30 @@ take the newest pointer. A reader therefore sees either the previous complete
 version or the new complete one, never a partial write, on any file system
 the cluster uses. Older versions are kept; removing them is left to the
 owner's retention policy.
+
+A dataset may be written by branch: each branch's rows then lie in a folder of their
+own, and the file _branches in the version's folder lists the folders that make up the
+version. Those of branches that a write leaves alone stay where an earlier version put
+them. `read_version` reads either layout.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mise.sources import fs
 
+BRANCH_KEY = "branch"
+BRANCH_LIST = "_branches"
 OUTPUT_DIR_CONF = "spark.mise.outputDir"
 CSV_OPTIONS = {
     "header": "true",
@@ -66,13 +75,55 @@ def _dataset_dir(root: str, name: str, export: bool) -> str:
     return f"{root}/exports/{name}" if export else f"{root}/{name}"
 
 
-def stage_parquet(df: DataFrame, root: str, name: str, version: str) -> str:
-    """Write df to a fresh folder of the dataset; returns the folder name."""
+def stage_parquet(df: DataFrame, root: str, name: str, version: str, branch: str | None = None,
+                  kept: Sequence[str] = ()) -> str:
+    """Write df to a fresh folder of the dataset; returns the folder name.
+
+    With `branch`, the column that names a row's branch, df is written by branch, and
+    the branch folders in `kept` (see branch_folders) belong to the new version too.
+    Spark evens out the files' sizes: a large branch gets many files, a small one few.
+    """
     folder = f"{version}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{_dataset_dir(root, name, False)}/{folder}")
+    path = folder_path(root, name, folder)
+    if branch is None:
+        df.write.mode("errorifexists").parquet(path)
+        return folder
+    keyed = df.withColumn(BRANCH_KEY, branch_key(F.col(branch))).hint("rebalance", BRANCH_KEY)
+    keyed.write.mode("errorifexists").partitionBy(BRANCH_KEY).parquet(path)
+    spark = df.sparkSession
+    written = [f"{folder}/{n}" for n in fs.list_names(spark, path) if n.startswith(f"{BRANCH_KEY}=")]
+    fs.write_text_new(spark, f"{path}/{BRANCH_LIST}", "\n".join([df.schema.json(), *kept, *written]))
     return folder
 
 
+def branch_key(branch: Column) -> Column:
+    """What a branch's folder is called; any label makes a valid folder name."""
+    return F.md5(branch)
+
+
+def branch_folders(spark: SparkSession, root: str, name: str, folder: str) -> dict[str, list[str]] | None:
+    """The folders that make up a version, by branch key; None if it was not written by branch."""
+    listed = f"{folder_path(root, name, folder)}/{BRANCH_LIST}"
+    if not fs.exists(spark, listed):
+        return None
+    found: dict[str, list[str]] = {}
+    for part in fs.read_text(spark, listed).split("\n")[1:]:
+        found.setdefault(part.rsplit("=", 1)[1], []).append(part)
+    return found
+
+
+def read_version(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
+    """The rows of one version of a dataset."""
+    parts = branch_folders(spark, root, name, folder)
+    path = folder_path(root, name, folder)
+    if parts is None:
+        return spark.read.parquet(path)
+    schema = StructType.fromJson(json.loads(fs.read_text(spark, f"{path}/{BRANCH_LIST}").split("\n")[0]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[folder_path(root, name, p) for ps in parts.values() for p in ps])
+
+
 def stage_csv(df: DataFrame, root: str, name: str, version: str, drop: Sequence[str] = (),
               order: Sequence[str] = ()) -> str:
     """Write the CSV export of df (header row, doubled quotes) to a fresh folder.
@@ -131,7 +182,7 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     folder = current_folder(spark, root, name)
     if folder is None:
         raise FileNotFoundError(f"dataset {name} has not been published under {root}")
-    return spark.read.parquet(folder_path(root, name, folder))
+    return read_version(spark, root, name, folder)
 
 
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:

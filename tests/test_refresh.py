@@ -109,6 +109,14 @@ def test_branch_subset_equals_full_refresh_rows(spark, tables, out_dir):
     assert published(spark, out_dir) == published(spark, full_root)
 
 
+def test_branch_subset_writes_only_the_chosen_branch(spark, tables, out_dir):
+    refresh.refresh_reports(spark, tables, out_dir)
+    refresh.refresh_branch_subset(spark, tables, [1], out_dir)
+    for name in schemas.DATASETS:
+        written = spark.read.parquet(f"{out_dir}/{name}/{current_folder(spark, out_dir, name)}")
+        assert {r["Unidade"] for r in written.select("Unidade").distinct().collect()} == {"N"}, name
+
+
 def test_summary_exports_are_in_key_order(spark, tables, out_dir):
     refresh.refresh_reports(spark, tables, out_dir)
     run = refresh.RefreshRun(spark, tables, out_dir)

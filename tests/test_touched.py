@@ -62,7 +62,7 @@ def test_equals_a_full_refresh(spark, out_dir, scale):
 def test_a_stopped_run_is_made_up_for(spark, out_dir, monkeypatch):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/landed_pages.parquet")
 
-    def stop(*_):
+    def stop(*_, **__):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
