@@ -32,8 +32,8 @@ from mise.operators.components import connected_components
 
 WORDS = 5  # words in a shingle
 THRESHOLD = 0.8
-TOLERANCE = 1e-4
-BAND_VALUES, BANDS = 4, 14  # a pair at the threshold shares a band with probability 0.9994
+TOLERANCE = 1e-5
+BAND_VALUES, BANDS = 4, 18  # a pair at the threshold shares a band with probability 0.9999
 STEP, STEPS = 16, 4  # further values are compared in STEPS steps of STEP
 BLOCK_SETS = 512
 SLICE_WORDS = 1 << 18  # texts are worked on together up to this many words

@@ -49,17 +49,22 @@ class StagedTables:
 _collecting: ContextVar[list[str] | None] = ContextVar("collecting", default=None)
 
 
+def staging_folder(spark: SparkSession, name: str) -> str:
+    """A fresh shared folder for tables that only this run needs."""
+    folder = shared_folder(spark, name)
+    folders = _collecting.get()
+    if folders is not None:
+        folders.append(folder)
+    return folder
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """df written to a shared table and read from there.
 
     Later steps then neither repeat the work nor depend on the executors that
     did it, and each reads only the columns it needs.
     """
-    folder = shared_folder(df.sparkSession, name)
-    folders = _collecting.get()
-    if folders is not None:
-        folders.append(folder)
-    return stored(df, folder)
+    return stored(df, staging_folder(df.sparkSession, name))
 
 
 def with_row(df: DataFrame, name: str = "_row") -> DataFrame:

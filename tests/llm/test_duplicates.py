@@ -3,7 +3,7 @@
 import re
 from hashlib import sha256
 
-from mise.llm.exact_copies import directory, find_copies, without_copies
+from mise.llm.exact_copies import directory, find_copies, find_known, owners, without_copies, write_index
 from mise.llm.near_copies import find_near_copies, least_matches, without_near_copies
 
 SCHEMA = "doc_id long, text string, row string, hash string, doc string"
@@ -41,6 +41,29 @@ def test_directory_splits_only_overfull_buckets():
     assert directory(np.array([9, 1, 1, 1]), 4).tolist() == [0, 1, 2, 2]
 
 
+def test_tasks_own_ranges_of_whole_buckets():
+    import numpy as np
+
+    counts = np.array([3, 0, 5, 9, 1, 1, 0, 5])
+    buckets = directory(counts, 6)
+    owner = owners(buckets, counts, 4)
+    assert owner.tolist() == sorted(owner) and 0 <= owner.min() and owner.max() < 4
+    assert all(len(set(owner[buckets == b])) == 1 for b in set(buckets))
+    assert owners(np.zeros(4, "i8"), np.zeros(4, "i8"), 3).tolist() == [0] * 4
+
+
+def test_later_documents_are_looked_up_in_the_index(spark, tmp_path):
+    first = [(i, f"text {i % 400}") for i in range(1000)] + [(None, "no id"), (7000, None), (7001, " ")]
+    write_index(_docs(spark, first), f"{tmp_path}/index", bucket_texts=16)
+    assert spark.read.parquet(f"{tmp_path}/index/directory").select("bucket").distinct().count() > 20
+    later = [(1, "text  5"), (2, "text 5"), (3, "text 400"), (4, "noid"), (5, ""), (None, "te xt399")]
+    got = {r.doc_id: (r.known_id, r.n_known) for r in find_known(_docs(spark, later), f"{tmp_path}/index").collect()}
+    assert got == {1: (5, 3), 2: (5, 3), 3: (None, 0), 4: (None, 1), 5: (7001, 2), None: (399, 2)}
+    assert find_known(_docs(spark, []), f"{tmp_path}/index").count() == 0
+    write_index(_docs(spark, []), f"{tmp_path}/none")
+    assert {r.n_known for r in find_known(_docs(spark, later), f"{tmp_path}/none").collect()} == {0}
+
+
 def test_no_documents(spark):
     none = _docs(spark, [])
     assert find_copies(none).count() == without_copies(none).count() == 0
