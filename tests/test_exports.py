@@ -16,6 +16,14 @@ def test_export_keeps_blanks_quotes_and_line_breaks(spark, out_dir):
     assert [got[str(i)] for i in range(len(names))] == names
 
 
+def test_exports_are_compressed(spark, out_dir):
+    df = spark.range(0, 20000, 1, 1).select("id", F.lit("Cozinha Pedagógica, 14:00 às 17:30").alias("lesson"))
+    folder = datasets.folder_path(out_dir, "lessons", datasets.stage_csv(df, out_dir, "lessons", "v1"), export=True)
+    size = sum(r.length for r in spark.read.format("binaryFile").load(folder).select("length").collect())
+    assert size < 20000 * len("Cozinha")
+    assert spark.read.options(**datasets.CSV_OPTIONS).csv(folder).count() == 20000
+
+
 def test_every_attendance_status_is_counted(spark):
     d = data_dir("odd")
     pivot = attendance.attendance_status_pivot(spark, d).select(
