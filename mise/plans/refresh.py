@@ -14,6 +14,9 @@ Consequences:
 - Derived datasets (enrolment flow, attendance summary, student overview)
   are built from the staged datasets of the same run, read back from
   Parquet, so the raw reports are parsed once.
+- Debts, receivables and attendance only gain rows when pages land. If the published
+  version was made from the same tables, the new one lists its folders and adds the
+  rows of the new pages.
 """
 
 from __future__ import annotations
@@ -56,6 +59,15 @@ DEPENDENCY_LEVELS = [
     ["matr_baixas_ativos", "frequencia_sum"],
     ["resumo_alunos_turma"],
 ]
+# Datasets with one row per row of a report whose rows are never replaced: the report's
+# name in the log of landed pages, and how its rows become the dataset's.
+GROWING = {
+    "dividas": ("debts", datasets.debts),
+    "cobros": ("receivables", datasets.receivables),
+    "acad_frequencia": ("attendance", datasets.attendance),
+}
+# A dataset with a branch in this many folders is written anew, so that files stay large.
+MOST_FOLDERS = 30
 # Datasets staged at once: the widest level.
 STAGING_THREADS = max(len(level) for level in DEPENDENCY_LEVELS)
 
@@ -75,11 +87,13 @@ class RefreshRun:
         self.spark = spark
         self.root = output_root(spark, output_dir)
         self.tables = Tables(spark, tables_dir)
-        salt = LOGIC_VERSION
+        self.landed: list[str] = []  # the batches of landed pages merged into the tables
         if with_landed:
-            self.tables = landed.CurrentTables(spark, tables_dir, self.root)
-            salt = ":".join([salt, *batches.committed(spark, landed.log_path(self.root))])
-        self.run_id = fs.fingerprint(spark, self.tables.paths(*INPUT_TABLES), salt=salt)
+            self.landed = list(batches.committed(spark, landed.log_path(self.root)))
+            self.tables = landed.CurrentTables(spark, tables_dir, self.root, self.landed)
+        files = self.tables.paths(*INPUT_TABLES)
+        self.tables_id = fs.fingerprint(spark, files, salt=LOGIC_VERSION)
+        self.run_id = fs.fingerprint(spark, files, salt=":".join([LOGIC_VERSION, *self.landed]))
         self.journal = f"{self.root}/_runs/{self.run_id}"
 
     # -- journal -------------------------------------------------------
@@ -117,12 +131,33 @@ class RefreshRun:
             )
         raise KeyError(name)
 
+    def _grown(self, name: str) -> tuple[DataFrame, list[str]] | None:
+        """The rows that the published version of a growing dataset lacks, and its folders;
+        None if it was not made from the same tables and some of the same landed pages."""
+        current = current_folder(self.spark, self.root, name)
+        if name not in GROWING or current is None:
+            return None
+        inputs = f"{self.root}/_runs/{current.rsplit('-', 1)[0]}/.inputs"
+        if not fs.exists(self.spark, inputs):
+            return None
+        tables_id, *known = fs.read_text(self.spark, inputs).split("\n")
+        parts = branch_folders(self.spark, self.root, name, current)
+        if tables_id != self.tables_id or not set(known) <= set(self.landed) or parts is None:
+            return None
+        if any(len(folders) >= MOST_FOLDERS for folders in parts.values()):
+            return None
+        report, typed = GROWING[name]
+        rows = landed.read_landed(self.spark, self.root, report, set(self.landed) - set(known))
+        return typed(rows, self.tables.branches), [f for folders in parts.values() for f in folders]
+
     def staged(self, name: str) -> str:
         """Folder of this run's version of the dataset, writing it if needed."""
         marker = self._marker(name)
         if fs.exists(self.spark, marker):
             return fs.read_text(self.spark, marker).strip()
-        folder = stage_parquet(self.compute(name), self.root, name, self.run_id, branch="Unidade")
+        rows, kept = self._grown(name) or (self.compute(name), [])
+        folder = stage_parquet(rows, self.root, name, self.run_id, branch="Unidade", kept=kept)
+        fs.write_text_new(self.spark, f"{self.journal}/.inputs", "\n".join([self.tables_id, *self.landed]))
         fs.write_text_new(self.spark, marker, folder)
         # The first recorded folder wins if two runs of the same input raced.
         return fs.read_text(self.spark, marker).strip()
