@@ -7,6 +7,7 @@ from mise.operators.core import (
     count_where,
     first_in_source_order,
     not_equal_keep_null,
+    spread_by,
     sum_or_zero,
 )
 
@@ -16,5 +17,6 @@ __all__ = [
     "count_where",
     "first_in_source_order",
     "not_equal_keep_null",
+    "spread_by",
     "sum_or_zero",
 ]

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mise.operators.core import spread_by
+
 
 def spend_in_order(credits: DataFrame, charges: DataFrame, party: Sequence[str]) -> DataFrame:
     """One row (*party, credit, charge, amount) per credit and charge that meet.
@@ -26,7 +28,7 @@ def spend_in_order(credits: DataFrame, charges: DataFrame, party: Sequence[str])
         charges.select(*party, "amount", "charge"), allowMissingColumns=True
     )
     is_credit = F.col("credit").isNotNull()
-    side = items.repartition(*party).withColumn("_credit", is_credit)
+    side = spread_by(items, party).withColumn("_credit", is_credit)
     list_so_far = Window.partitionBy(*party, "_credit").orderBy("credit", "charge")
     placed = side.withColumn(
         "_from", F.sum("amount").over(list_so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("amount")

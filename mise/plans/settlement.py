@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mise.functions import parse_date, parse_date_strict, parse_money_strict
-from mise.operators import attach_branch_label, first_in_source_order, not_equal_keep_null, sum_or_zero
+from mise.operators import attach_branch_label, first_in_source_order, not_equal_keep_null, spread_by, sum_or_zero
 from mise.operators.allocation import spend_in_order
 from mise.plans.datasets import INTEREST_CONCEPT, PRESENT, attendance
 from mise.plans.summaries import CONFIRMED, STUDENT
@@ -78,7 +78,7 @@ def lesson_payment_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
         *STUDENT, parse_date("Data").alias("day"), parse_money_strict("Valor", "ledger Valor").alias("paid"),
         F.lit(False).alias("is_lesson"),
     ).where("Unidade IS NOT NULL AND day IS NOT NULL")
-    events = lessons.unionByName(payments, allowMissingColumns=True).repartition(*STUDENT)
+    events = spread_by(lessons.unionByName(payments, allowMissingColumns=True), STUDENT)
     days = events.groupBy(*STUDENT, "day", "is_lesson", *lesson).agg(
         F.max("present").alias("present"), sum_or_zero("paid", MONEY).alias("paid")
     )

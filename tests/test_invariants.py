@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from mise.plans import attendance, datasets, enrolment, finance, quality, reports, summaries
+from mise.plans import attendance, datasets, enrolment, finance, quality, reports, settlement, summaries
 from mise.plans.reports import Reports
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -86,3 +86,8 @@ def test_branch_partitioned_tables_give_the_same_results(spark):
     assert rows_of_spark(partitioned, flat.columns) == rows_of_spark(flat)
     plan = plan_text(Reports(spark, folder).tables.debt_report.where(F.col("branch_code") == 1054))
     assert "PartitionFilters: [isnotnull(branch_code" in plan
+
+
+def test_lessons_are_spread_over_all_partitions(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert settlement.lesson_payment_standing(spark, data_dir("sf0.001")).rdd.getNumPartitions() == partitions
