@@ -26,6 +26,7 @@ from mise.llm.shared import running_total, staged
 from mise.llm.tokens import ID_BYTES, word_encoder
 
 SLACK = 1 / 32  # the part of its place that a piece may leave empty
+HELD_BYTES = 4 << 20  # about as much text or ids a worker holds at once
 
 _PIECE = pa.schema(
     [
@@ -68,19 +69,27 @@ def cut_documents(
     sizes = places(capacity)
     schema = _PIECE if keep_ids else _PIECE.remove(_PIECE.get_field_index("ids"))
 
+    def passed_on(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(schema)
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            rows = []
-            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                ids = encoder.encode(text.as_py()) + end
+            rows, held = [], 0
+            texts = encoder.encode_all(batch.column(2), HELD_BYTES)
+            for row, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns[:2]), texts):
+                ids += end
                 total, start = len(ids) // ID_BYTES, 0
                 for length, place in cut(total, sizes):
                     part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     rows.append((row, doc_id, start, length, crc32(part), total, place, part)[: len(schema)])
                     start += length
-            columns = list(zip(*rows)) or [()] * len(schema)
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+                held += len(ids)
+                if held >= HELD_BYTES:
+                    yield passed_on(rows)
+                    rows, held = [], 0
+            yield passed_on(rows)
 
     spark_schema = "_row long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, place int"
     return docs.select("_row", F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -3,7 +3,8 @@
 Encoding is by far the most expensive step of these operators, and running text
 repeats its words. A byte-pair encoder never merges across the start of a white
 space, so a text is encoded word by word and each worker keeps the ids of words
-it has met. The result equals encoding the whole text at once.
+it has met. The result equals encoding the whole text at once. Arrow finds the
+distinct words of many texts at once, so Python handles each of them only once.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
@@ -70,7 +74,9 @@ class WordEncoder(dict):
                 word = word.lower()
             else:
                 word = self._normalizer.normalize_str(word)
-        piece = lead + word.encode().decode("latin-1").translate(self._letters)
+        if not word.isascii():  # ASCII letters stand for themselves
+            word = word.encode().decode("latin-1").translate(self._letters)
+        piece = lead + word
         return array("I", [t.id for t in self._model.tokenize(piece)]).tobytes()
 
     def _mark_ids(self, marks: str) -> bytes:
@@ -83,28 +89,29 @@ class WordEncoder(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
-            ids = self._letter_ids(word, self._lead)
-        elif not word or word[-1].isspace() or word[0].isspace() and word[0] != "\n":
-            raise _Irregular
-        else:
-            letters = word.rstrip(punctuation)
-            if letters != word and letters.isalpha():
-                return self[letters] + self._mark_ids(word[len(letters) :])
-            if word[0] != "\n":
-                ids = self._ids(" " + word)
-            elif word[1].isspace():
-                raise _Irregular
-            elif letters[1:].isalpha():
-                ids = self._break + self._letter_ids(letters[1:], "")
-                ids += self._mark_ids(word[len(letters) :]) if letters != word else b""
-            else:
-                ids = self._ids(word)
+        ids = self._word_ids(word)
         if len(self) >= self._max_words:
             self.clear()
         self[word] = ids
         return ids
 
+    def _word_ids(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._letter_ids(word, self._lead)
+        if not word or word[-1].isspace() or word[0].isspace() and word[0] != "\n":
+            raise _Irregular
+        letters = word.rstrip(punctuation)
+        marks = self._mark_ids(word[len(letters) :]) if letters != word else b""
+        if marks and letters.isalpha():
+            return (self.get(letters) or self._letter_ids(letters, self._lead)) + marks
+        if word[0] != "\n":
+            return self._ids(" " + word)
+        if word[1].isspace():
+            raise _Irregular
+        if letters[1:].isalpha():
+            return self._break + self._letter_ids(letters[1:], "") + marks
+        return self._ids(word)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text; none for an empty or missing one."""
         if not text:
@@ -119,6 +126,37 @@ class WordEncoder(dict):
             return self._ids(text)
         return b"".join(map(self._ids, _RUNS.findall(text)))
 
+    def encode_all(self, texts: pa.Array, part_bytes: int = 24 << 20) -> Iterator[bytes]:
+        """What `encode` gives for each text of a column.
+
+        About part_bytes of text are split into words at once: more find more repeated
+        words, and take several times as much memory.
+        """
+        rows = max(1, len(texts) * part_bytes // max(1, texts.nbytes))
+        for start in range(0, len(texts), rows):
+            yield from self._encode_part(texts.slice(start, rows))
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " \n"), " ")
+        starts = words.offsets.to_numpy()
+        distinct = words.values.dictionary_encode()
+        which = distinct.indices.to_numpy()
+        known, irregular = [], np.zeros(len(distinct.dictionary), bool)
+        for i, (word, n) in enumerate(zip(distinct.dictionary.to_pylist(), np.bincount(which).tolist())):
+            try:  # most distinct words are rare, so only those that repeat are kept
+                known.append(self[word] if n > 1 else self.get(word) or self._word_ids(word))
+            except _Irregular:
+                known.append(b"")
+                irregular[i] = True
+        ids = pa.array(known, pa.large_binary()).take(distinct.indices)
+        ends = np.frombuffer(ids.buffers()[1], "<i8")
+        data = memoryview(ids.buffers()[2])
+        # a text's first word has no space before it
+        firsts = words.values.take(pa.array(starts[:-1])).to_pylist()
+        odd = np.logical_or.reduceat(irregular[which], starts[:-1]).tolist()
+        for i, (first, begin, end) in enumerate(zip(firsts, ends[starts[:-1] + 1].tolist(), ends[starts[1:]].tolist())):
+            yield self.encode(texts[i].as_py()) if odd[i] else self._ids(first) + data[begin:end]
+
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:

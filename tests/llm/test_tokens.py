@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from tokenizers import Tokenizer
 
+from mise.llm import packing
 from mise.llm.id_files import pack_block, read_ids, unpack_block, write_ids
 from mise.llm.lengths import at_limits, length_histogram, token_counts
 from mise.llm.mixing import mixed
@@ -42,6 +45,33 @@ def test_words_encode_like_whole_texts(name, text):
     assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.text(st.sampled_from(" \n\t\x1cabZé'.,!-1Σß中"), max_size=20), max_size=8), st.sampled_from([1, 40, 10**6]))
+def test_columns_encode_like_their_texts(name, texts, part_bytes):
+    words, whole = ENCODERS[name]
+    column = pa.array(["cut off", *texts], pa.string()).slice(1)
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(column, part_bytes)]
+    assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_words_met_once_are_not_kept():
+    words = WordEncoder(FILES["byte_bpe_50k.json"])
+    list(words.encode_all(pa.array(["a twice rare", "b twice seldom"])))
+    assert set(words) == {"twice"}
+
+
+def test_workers_pass_ids_on_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(packing, "HELD_BYTES", 1000)
+    found = {}
+    docs = spark.createDataFrame([(i, i, "word " * 100) for i in range(50)], "_row long, doc_id long, text string")
+    monkeypatch.setattr(DataFrame, "mapInArrow", lambda df, work, schema: found.update(work=work))
+    packing.cut_documents(docs, FILES["word_bpe_49k.json"], 2, 4096, keep_ids=True)
+    batch = pa.record_batch({"_row": range(50), "doc_id": range(50), "text": ["word " * 100] * 50})
+    sizes = [b.num_rows for b in found["work"]([batch])]
+    assert sum(sizes) == 50 and max(sizes) <= 3
+
+
 def test_pack_places_every_id_once(spark):
     rows = pack(_docs(spark), FILES["word_bpe_49k.json"], 2, capacity=256, keep_ids=True).collect()
     sequences, found = defaultdict(list), Counter()
