@@ -55,7 +55,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     distance = (ids - np.uint32(least)).astype("<u4")
     width = int(np.percentile(distance, FITTING, method="higher")).bit_length()
     far = np.flatnonzero(distance >> np.uint32(width)) if width < 32 else np.empty(0, "i8")
-    each = np.unpackbits(distance.view("u1").reshape(-1, ID_BYTES), axis=1, bitorder="little")
+    low = distance.view("u1").reshape(-1, ID_BYTES)[:, : (width + 7) // 8]
+    each = np.unpackbits(low, axis=1, bitorder="little")
     packed = np.packbits(each[:, :width], bitorder="little").tobytes()
     exceptions = far.astype("<u4").tobytes() + distance[far].tobytes()
     return _HEAD.pack(least, len(ids), width, len(far)) + packed + exceptions
@@ -67,9 +68,10 @@ def unpack_block(data: bytes | memoryview, at: int = 0) -> np.ndarray:
     at += _HEAD.size
     size = (n * width + 7) // 8
     near = np.frombuffer(data, "u1", size, at)
-    each = np.zeros((n, 8 * ID_BYTES), "u1")
-    each[:, :width] = np.unpackbits(near, count=n * width, bitorder="little").reshape(n, width)
-    distance = np.packbits(each, axis=1, bitorder="little").view("<u4").ravel()
+    each = np.unpackbits(near, count=n * width, bitorder="little").reshape(n, width)
+    low = np.zeros((n, ID_BYTES), "u1")
+    low[:, : (width + 7) // 8] = np.packbits(each, axis=1, bitorder="little")
+    distance = low.view("<u4").ravel()
     places = np.frombuffer(data, "<u4", n_far, at + size)
     distance[places] = np.frombuffer(data, "<u4", n_far, at + size + ID_BYTES * n_far)
     return distance + np.uint32(least)
@@ -96,9 +98,9 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None
         encoder, task = word_encoder(tokenizer), TaskContext.get().partitionId()
         first, size, doc_ids, texts = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // ID_BYTES
                 if size >= CHUNK_IDS:
                     yield _chunk(task, first, doc_ids, texts)

@@ -23,7 +23,7 @@ def token_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            counts = [len(encoder.encode(t.as_py())) // ID_BYTES for t in batch.column(0)]
+            counts = [len(ids) // ID_BYTES for ids in encoder.encode_all(batch.column(0))]
             yield pa.record_batch([pa.array(counts, pa.int64())], names=["n_tokens"])
 
     return docs.select(text).mapInArrow(count, "n_tokens long")

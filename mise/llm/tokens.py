@@ -126,7 +126,7 @@ class WordEncoder(dict):
             return self._ids(text)
         return b"".join(map(self._ids, _RUNS.findall(text)))
 
-    def encode_all(self, texts: pa.Array, part_bytes: int = 24 << 20) -> Iterator[bytes]:
+    def encode_all(self, texts: pa.Array, part_bytes: int = 8 << 20) -> Iterator[bytes]:
         """What `encode` gives for each text of a column.
 
         About part_bytes of text are split into words at once: more find more repeated
@@ -136,19 +136,24 @@ class WordEncoder(dict):
         for start in range(0, len(texts), rows):
             yield from self._encode_part(texts.slice(start, rows))
 
-    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
-        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " \n"), " ")
-        starts = words.offsets.to_numpy()
-        distinct = words.values.dictionary_encode()
-        which = distinct.indices.to_numpy()
-        known, irregular = [], np.zeros(len(distinct.dictionary), bool)
-        for i, (word, n) in enumerate(zip(distinct.dictionary.to_pylist(), np.bincount(which).tolist())):
+    def _encode_words(self, words: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The ids of distinct words, and which of them are irregular."""
+        known, irregular = [], np.zeros(len(words), bool)
+        for i, (word, n) in enumerate(zip(words.to_pylist(), counts.tolist())):
             try:  # most distinct words are rare, so only those that repeat are kept
                 known.append(self[word] if n > 1 else self.get(word) or self._word_ids(word))
             except _Irregular:
                 known.append(b"")
                 irregular[i] = True
-        ids = pa.array(known, pa.large_binary()).take(distinct.indices)
+        return pa.array(known, pa.large_binary()), irregular
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " \n"), " ")
+        starts = words.offsets.to_numpy()
+        distinct = words.values.dictionary_encode()
+        which = distinct.indices.to_numpy()
+        known, irregular = self._encode_words(distinct.dictionary, np.bincount(which))
+        ids = known.take(distinct.indices)
         ends = np.frombuffer(ids.buffers()[1], "<i8")
         data = memoryview(ids.buffers()[2])
         # a text's first word has no space before it
