@@ -68,6 +68,17 @@ def test_a_page_without_rows_is_remembered(spark):
     assert pages_stream.read_bound(spark, f"{root}/out").count() == 0
 
 
+def test_the_earliest_valid_delivery_of_a_batch_counts(spark):
+    """Made-up deliveries of one page in a single file, the earliest in the middle."""
+    root = tempfile.mkdtemp(prefix="mise-stream-")
+    deliveries = [(5, '{"aaData": [["late"]]}'), (2, '{"aaData": [["first"]]}'), (1, "<html>"), (9, '{"aaData": [["last"]]}')]
+    page = ("debts/branch=1/run=1/page-00001.json", "debts", 1, 1, 1, 1)
+    landed = [(*page, dt.datetime(2024, 7, day), body) for day, body in deliveries]
+    land(spark, spark.createDataFrame(landed, LANDED_SCHEMA), f"{root}/in", "a")
+    pages_stream.bind_landed_pages(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    assert [r["cells"][0] for r in pages_stream.read_bound(spark, f"{root}/out").collect()] == ["first"]
+
+
 def test_bind_stream_with_restart(spark):
     d = data_dir("sf0.01")
     landed = spark.read.parquet(f"{d}/landed_pages.parquet")
