@@ -42,12 +42,12 @@ def write_text_new(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        # Already there (a repeated step): keep it and drop our temporary copy.
+    if fs.exists(p) or not fs.rename(tmp, p):
+        # Already there (a repeated step, or another thread was first): keep it and drop
+        # our temporary copy.
         fs.delete(tmp, False)
-        return
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not create {path}")
+        if not fs.exists(p):
+            raise OSError(f"could not create {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -57,3 +57,14 @@ def test_malformed_ledger_date_fails_payments(spark):
     df = datasets.payments(ledger, golden.detail(spark), golden.branches(spark))
     with pytest.raises(PySparkException):
         df.collect()
+
+
+def test_threads_may_write_the_same_marker_at_once(spark, out_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from mise.sources import fs
+
+    with ThreadPoolExecutor(8) as pool:
+        for n in range(40):
+            list(pool.map(lambda _: fs.write_text_new(spark, f"{out_dir}/{n}", "same"), range(8)))
+    assert fs.list_names(spark, out_dir) == sorted(str(n) for n in range(40))
